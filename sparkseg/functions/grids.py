@@ -55,46 +55,82 @@ def permute(values: Column, n_cells: Column, channels: int, source_cell) -> Colu
     )
 
 
-def flip_horizontal(values: Column, h: Column, w: Column, channels: int = 1) -> Column:
-    """Value at (x, y) moves to (w-1-x, y)."""
-    return permute(values, h * w, channels, lambda p: F.floor(p / w).cast("int") * w + (w - 1 - p % w))
+def flip_h_source(h: Column, w: Column):
+    """Source cell of output cell p for a left-right mirror of an h x w grid."""
+    return lambda p: F.floor(p / w).cast("int") * w + (w - 1 - p % w)
 
 
-def flip_vertical(values: Column, h: Column, w: Column, channels: int = 1) -> Column:
-    """Value at (x, y) moves to (x, h-1-y)."""
-    return permute(values, h * w, channels, lambda p: (h - 1 - F.floor(p / w).cast("int")) * w + p % w)
+def flip_v_source(h: Column, w: Column):
+    """Source cell of output cell p for a top-bottom mirror of an h x w grid."""
+    return lambda p: (h - 1 - F.floor(p / w).cast("int")) * w + p % w
 
 
-def rotate_quarter(values: Column, h: Column, w: Column, k: Column, channels: int = 1) -> Column:
-    """``k`` anticlockwise quarter turns (k in 0..3).
+def rotate_source(h: Column, w: Column, k: Column):
+    """Source cell of output cell p after k anticlockwise quarter turns of an h x w grid.
 
     One turn sends (x, y) of an h x w grid to (y, w-1-x) of a w x h grid.
-    Output cell p = (x', y') of the turned grid reads the source cell given
-    by the inverse map of each k.
     """
+
     def src(p):
-        # output grid sizes: (h, w) for even k, (w, h) for odd k
         ow = F.when(k % 2 == 0, w).otherwise(h)
         yo = F.floor(p / ow).cast("int")
         xo = p % ow
-        # k=1: out (x', y') = (y, w-1-x)  => x = w-1-y', y = x'
-        # k=2: out = (w-1-x, h-1-y)       => x = w-1-x', y = h-1-y'
-        # k=3: out (x', y') = (h-1-y, x)  => x = y', y = h-1-x'
-        x = (
-            F.when(k == 0, xo)
-            .when(k == 1, w - 1 - yo)
-            .when(k == 2, w - 1 - xo)
-            .otherwise(yo)
-        )
-        y = (
-            F.when(k == 0, yo)
-            .when(k == 1, xo)
-            .when(k == 2, h - 1 - yo)
-            .otherwise(h - 1 - xo)
-        )
+        x = F.when(k == 0, xo).when(k == 1, w - 1 - yo).when(k == 2, w - 1 - xo).otherwise(yo)
+        y = F.when(k == 0, yo).when(k == 1, xo).when(k == 2, h - 1 - yo).otherwise(h - 1 - xo)
         return y * w + x
 
-    return permute(values, h * w, channels, src)
+    return src
+
+
+def flip_horizontal(values: Column, h: Column, w: Column, channels: int = 1) -> Column:
+    """Value at (x, y) moves to (w-1-x, y)."""
+    return permute(values, h * w, channels, flip_h_source(h, w))
+
+
+def flip_vertical(values: Column, h: Column, w: Column, channels: int = 1) -> Column:
+    """Value at (x, y) moves to (x, h-1-y)."""
+    return permute(values, h * w, channels, flip_v_source(h, w))
+
+
+def rotate_quarter(values: Column, h: Column, w: Column, k: Column, channels: int = 1) -> Column:
+    """``k`` anticlockwise quarter turns (k in 0..3)."""
+    return permute(values, h * w, channels, rotate_source(h, w, k))
+
+
+def symmetry(values: Column, h: Column, w: Column, variant: Column, channels: int = 1) -> Column:
+    """One of the eight flip-and-turn symmetries in a single pass.
+
+    Variant v mirrors left to right when ``v >= 4`` and then applies
+    ``v mod 4`` quarter turns.
+    """
+    rot = rotate_source(h, w, variant % 4)
+    flip = flip_h_source(h, w)
+    return permute(values, h * w, channels, lambda p: F.when(variant >= 4, flip(rot(p))).otherwise(rot(p)))
+
+
+def unsymmetry(values: Column, h: Column, w: Column, variant: Column, channels: int = 1) -> Column:
+    """Inverse of :func:`symmetry`: maps a variant's grid back to the original orientation.
+
+    ``h`` and ``w`` are the original grid's size. Output cell q of the
+    original reads the variant cell that q was sent to.
+    """
+    k = variant % 4
+    oh = F.when(k % 2 == 0, h).otherwise(w)
+    ow = F.when(k % 2 == 0, w).otherwise(h)
+
+    def forward(q):
+        # after the optional mirror, cell q = (x, y) of the h x w grid
+        y0 = F.floor(q / w).cast("int")
+        x0 = q % w
+        x = F.when(variant >= 4, w - 1 - x0).otherwise(x0)
+        y = y0
+        # k turns: (x, y) -> (y, w-1-x) -> (h-1-y, w-1-x)... written per k
+        xt = F.when(k == 0, x).when(k == 1, y).when(k == 2, w - 1 - x).otherwise(h - 1 - y)
+        yt = F.when(k == 0, y).when(k == 1, w - 1 - x).when(k == 2, h - 1 - y).otherwise(x)
+        return yt * ow + xt
+
+    del oh
+    return permute(values, h * w, channels, forward)
 
 
 def turned_size(h: Column, w: Column, k: Column):
