@@ -28,6 +28,12 @@ def has_nan(logits: Column) -> Column:
     return F.exists(logits, lambda z: F.isnan(z))
 
 
+def is_positive(z: Column) -> Column:
+    """A logit predicts foreground when strictly above 0. Spark orders NaN above
+    every number, so ``NaN > 0`` is true; NaN is excluded explicitly."""
+    return (z > 0) & ~F.isnan(z)
+
+
 def is_valid(df_logits: Column = None) -> Column:
     """Right number of cells and no NaN."""
     logits = F.col("logits") if df_logits is None else df_logits
@@ -57,17 +63,17 @@ def check_shapes(preds: DataFrame, models: DataFrame) -> DataFrame:
 
 def threshold_logits(preds: DataFrame) -> DataFrame:
     """Binary mask per output: 1 where the logit is strictly positive (NaN gives 0)."""
-    mask = F.transform("logits", lambda z: F.when(z > 0, 1).otherwise(0).cast("tinyint"))
+    mask = F.transform("logits", lambda z: F.when(is_positive(z), 1).otherwise(0).cast("tinyint"))
     return preds.select(
         "prediction_id",
         mask.alias("mask"),
-        F.size(F.filter("logits", lambda z: z > 0)).cast("int").alias("foreground"),
+        F.size(F.filter("logits", is_positive)).cast("int").alias("foreground"),
     )
 
 
 def mask_values(preds: DataFrame) -> DataFrame:
     """Distinct values of the thresholded masks with their cell counts."""
-    ones = F.size(F.filter("logits", lambda z: z > 0)).cast("bigint")
+    ones = F.size(F.filter("logits", is_positive)).cast("bigint")
     per_row = preds.select(ones.alias("ones"), (F.size("logits") - ones).alias("zeros"))
     totals = per_row.agg(F.sum("zeros").alias("z"), F.sum("ones").alias("o"))
     return totals.select(

@@ -55,9 +55,16 @@ def rank_rows(
     earlier = Window.partitionBy(*within).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     counts = counts.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
     counts = counts.drop("_n")
+    # the group columns are joined null-safely: rows whose group is null form a group too
+    counts = counts.select(
+        F.col("_pid").alias("_cpid"), *[F.col(c).alias(f"_c{i}") for i, c in enumerate(within)], "_first", "_before"
+    )
     if few_groups:
         counts = F.broadcast(counts)
-    ranked = ordered.join(counts, ["_pid", *within])
+    cond = [ordered["_pid"] == counts["_cpid"]] + [
+        ordered[c].eqNullSafe(counts[f"_c{i}"]) for i, c in enumerate(within)
+    ]
+    ranked = ordered.join(counts, cond).drop("_cpid", *[f"_c{i}" for i in range(len(within))])
     return ranked.withColumn(
         name, (F.col("_before") + F.col("_local") - F.col("_first") + 1).cast("bigint")
     ).drop("_pid", "_local", "_first", "_before")
