@@ -97,13 +97,23 @@ def latest_per_image_model(preds: DataFrame, columns: list[str] | None = None) -
     )
 
 
+# Largest model registry read to the driver as a literal list (a registry is a handful of rows).
+MAX_REGISTERED_MODELS = 1000
+
+
 def registry_ids(models: DataFrame) -> Column:
     """The registered model ids as a literal array.
 
     The registry is a small fixed table (a handful of models), so its ids are
     read once and every image is paired with each of them in place.
     """
-    ids = sorted(r["model_id"] for r in models.select("model_id").collect())
+    found = models.select("model_id").distinct().limit(MAX_REGISTERED_MODELS + 1).collect()
+    if len(found) > MAX_REGISTERED_MODELS:
+        raise ValueError(
+            f"the model registry holds more than {MAX_REGISTERED_MODELS} models; "
+            "pair images with models through a join instead"
+        )
+    ids = sorted(r["model_id"] for r in found)
     return F.array(*[F.lit(i).cast("bigint") for i in ids]) if ids else F.array().cast("array<bigint>")
 
 
@@ -127,7 +137,8 @@ def pair_predictions(image_ids: DataFrame, preds: DataFrame, models: DataFrame)
 def prediction_coverage(image_ids: DataFrame, preds: DataFrame, models: DataFrame) -> DataFrame:
     """Per registered model: labelled images, scored images, rows, invalid,
     unlabelled and rescored counts."""
-    labelled_n = image_ids.count()
+    # a scalar subquery: counted when the job runs, not while the plan is built
+    labelled_n = image_ids.agg(F.count(F.lit(1))).scalar()
     flagged = preds.select(
         "image_id", "model_id", (~is_valid()).alias("_invalid")
     ).join(image_ids.withColumn("_lab", F.lit(True)), "image_id", "left")
@@ -146,7 +157,7 @@ def prediction_coverage(image_ids: DataFrame, preds: DataFrame, models: DataFram
     out = models.select("model_id").join(per_model, "model_id", "left")
     return out.select(
         "model_id",
-        F.lit(labelled_n).cast("bigint").alias("labelled"),
+        labelled_n.cast("bigint").alias("labelled"),
         *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ["scored", "rows", "invalid", "unlabelled", "rescored"]],
     )
 
