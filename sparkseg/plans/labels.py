@@ -21,6 +21,31 @@ SCENE_ROOT = "file:/data/harbour-scenes/train"
 LOOKUP_IDS = ("4ca7b3f57.jpg", "no-such-scene.jpg")
 
 
+def flag_ships(spark: SparkSession, root: str) -> DataFrame:
+    """Every label row with ``has_ship``: its RLE holds at least one token."""
+    return L.with_flags(read_labels(spark, root)).select(
+        "image_id", "encoded_pixels", F.col("is_ship").alias("has_ship")
+    )
+
+
+def ship_indicator(spark: SparkSession, root: str) -> DataFrame:
+    """Every label row as ``(image_id, ship_count)``: 1 for a ship row, 0 for an empty row.
+
+    The RLE itself is dropped, so summing ``ship_count`` per image counts its ships.
+    """
+    flagged = L.with_flags(read_labels(spark, root))
+    return flagged.select("image_id", F.col("is_ship").cast("int").alias("ship_count"))
+
+
+def validate_rles(spark: SparkSession, root: str) -> DataFrame:
+    """Every label row with the first problem found in it, or ``ok``; nothing is written.
+
+    Statuses, in the order they are tested: ``null_id``, ``empty``,
+    ``not_integer``, ``odd_tokens``, ``bad_length``, ``out_of_bounds``, ``ok``.
+    """
+    return L.validate_labels(read_labels(spark, root))
+
+
 def build_manifest(spark: SparkSession, root: str) -> DataFrame:
     """One row per labelled image with its sorted ship RLEs and presence flag."""
     return L.build_manifest(read_labels(spark, root))

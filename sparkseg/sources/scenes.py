@@ -156,14 +156,20 @@ def _bgr_to_rgb(batches):
         )
 
 
-def read_image_folder(spark: SparkSession, folder: str) -> DataFrame:
+def read_image_folder(spark: SparkSession, folder: str, recursive: bool = False) -> DataFrame:
     """Decode a folder of JPEG or PNG files with Spark's image source, as RGB bytes.
 
     Spark's source stores pixels as BGR(A) or grey; this reorders them to
     RGB, repeats grey in three channels and drops alpha. Files that do not
-    decode are left out. Returns ``(path, image_id, height, width, channels, data)``.
+    decode are left out; ``recursive`` also reads subfolders. Returns
+    ``(path, image_id, height, width, channels, data)``.
     """
-    images = spark.read.format("image").option("dropInvalid", True).load(folder)
+    images = (
+        spark.read.format("image")
+        .option("dropInvalid", True)
+        .option("recursiveFileLookup", str(recursive).lower())
+        .load(folder)
+    )
     img = F.col("image")
     flat = images.select(
         img["origin"].alias("path"),
