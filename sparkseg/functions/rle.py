@@ -9,7 +9,7 @@ generation or the JVM's lambda evaluator and never calls Python.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Side of the label canvas in pixels; labels are drawn on a 768 x 768 grid.
@@ -70,15 +70,18 @@ def pairs(toks: Column, total: int) -> Column:
     ).otherwise(F.array().cast("array<struct<start:bigint,length:bigint>>"))
 
 
-def runs(rle: Column, height: int = CANVAS_SIZE, width: int = CANVAS_SIZE) -> Column:
-    """Half-open position intervals ``array<struct<lo, hi>>`` covered by one RLE.
+def runs_from_tokens(toks: Column, height: int = CANVAS_SIZE, width: int = CANVAS_SIZE) -> Column:
+    """Half-open position intervals ``array<struct<lo, hi>>`` from an RLE's token array.
+
+    ``toks`` should be a column reference (see :func:`with_tokens`): the
+    expression reads it once per token pair inside array lambdas, and Spark
+    evaluates an outer expression referenced in a lambda again on every call.
 
     A row with a non-integer token covers nothing. Pairs with a start below 1,
     a length below 1 or a start past the canvas are dropped; a run past the
     end of the canvas is clipped. Runs are neither merged nor sorted.
     """
     total = height * width
-    toks = tokens(rle)
     valid = F.filter(
         pairs(toks, total),
         lambda p: (p["start"] >= 1) & (p["length"] >= 1) & (p["start"] - 1 < total),
@@ -95,10 +98,11 @@ def runs(rle: Column, height: int = CANVAS_SIZE, width: int = CANVAS_SIZE) -> Co
     )
 
 
-def status(image_id: Column, rle: Column, height: int = CANVAS_SIZE, width: int = CANVAS_SIZE) -> Column:
-    """Validation status of one label row; see :data:`STATUSES` for the order."""
+def status_from_tokens(
+    image_id: Column, toks: Column, height: int = CANVAS_SIZE, width: int = CANVAS_SIZE
+) -> Column:
+    """Validation status of one label row from its token array; see :data:`STATUSES` for the order."""
     total = height * width
-    toks = tokens(rle)
     ps = pairs(toks, total)
     return (
         F.when(image_id.isNull(), "null_id")
@@ -112,3 +116,15 @@ def status(image_id: Column, rle: Column, height: int = CANVAS_SIZE, width: int
         )
         .otherwise("ok")
     )
+
+
+TOKENS = "_tokens"
+
+
+def with_tokens(df: DataFrame, rle: str = "encoded_pixels", name: str = TOKENS) -> DataFrame:
+    """Add the RLE's token array as a column, so later expressions read it instead of re-splitting.
+
+    The extra projection is kept apart from its consumers: Spark does not
+    inline an expensive expression into a projection that uses it more than once.
+    """
+    return df.withColumn(name, tokens(F.col(rle)))

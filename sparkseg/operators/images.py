@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from sparkseg.functions import draws as D
 from sparkseg.functions import grids as G
+from sparkseg.functions import png
 from sparkseg.functions import raster as X
 from sparkseg.operators import labels as L
 from sparkseg.operators import masks as M
@@ -105,19 +106,65 @@ def attach_images(labels: DataFrame, files: DataFrame) -> DataFrame:
 # ------------------------------------------------------------- Arrow kernels
 
 
+def arrow_rows(batch: pa.RecordBatch):
+    """Rows of an Arrow batch as dicts. Array columns come as NumPy views over
+    the batch's buffers (no per-element Python objects); a null array is None."""
+    getters = {}
+    for name, col in zip(batch.schema.names, batch.columns):
+        if pa.types.is_list(col.type):
+            valid = None if col.null_count == 0 else col.is_valid().to_numpy(zero_copy_only=False)
+            getters[name] = (col.offsets.to_numpy(), col.values.to_numpy(zero_copy_only=False), valid)
+        else:
+            getters[name] = col.to_pylist()
+    for i in range(batch.num_rows):
+        row = {}
+        for name, g in getters.items():
+            if isinstance(g, tuple):
+                offsets, values, valid = g
+                row[name] = None if valid is not None and not valid[i] else values[offsets[i]:offsets[i + 1]]
+            else:
+                row[name] = g[i]
+        yield row
+
+
+def _list_array(items: list, type_: pa.DataType) -> pa.Array:
+    """An Arrow list array from NumPy arrays (or None), built from one concatenated buffer."""
+    dtype = type_.value_type.to_pandas_dtype()
+    lengths = np.fromiter((0 if x is None else len(x) for x in items), dtype=np.int64, count=len(items))
+    offsets = np.zeros(len(items) + 1, dtype=np.int32)
+    np.cumsum(lengths, out=offsets[1:])
+    parts = [np.asarray(x, dtype=dtype).reshape(-1) for x in items if x is not None]
+    values = np.concatenate(parts) if parts else np.empty(0, dtype=dtype)
+    nulls = [x is None for x in items]
+    mask = pa.array(nulls, pa.bool_()) if any(nulls) else None
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values, type=type_.value_type), mask=mask)
+
+
+def arrow_batch(cols: dict, fields: list[pa.Field]) -> pa.RecordBatch:
+    """A record batch from per-column Python lists; array columns may hold NumPy arrays."""
+    arrays = [
+        _list_array(cols[f.name], f.type) if pa.types.is_list(f.type) else pa.array(cols[f.name], type=f.type)
+        for f in fields
+    ]
+    return pa.RecordBatch.from_arrays(arrays, schema=pa.schema(fields))
+
+
 def _map_images(df: DataFrame, fn, out_ddl: str, out_fields: list[pa.Field]) -> DataFrame:
-    """Run ``fn(row) -> dict`` over each row in Arrow batches, building ``out_fields``."""
-    schema = pa.schema(out_fields)
+    """Run ``fn(row) -> dict`` over each row in Arrow batches, building ``out_fields``.
+
+    ``fn`` returns ``None`` to drop a row.
+    """
 
     def run(batches):
         for batch in batches:
-            rows = batch.to_pylist()
             cols = {f.name: [] for f in out_fields}
-            for row in rows:
+            for row in arrow_rows(batch):
                 out = fn(row)
+                if out is None:
+                    continue
                 for name in cols:
                     cols[name].append(out[name])
-            yield pa.RecordBatch.from_pydict(cols, schema=schema)
+            yield arrow_batch(cols, out_fields)
 
     return df.mapInArrow(run, out_ddl)
 
@@ -188,30 +235,57 @@ def _with_grid_truth(decoded: DataFrame, labels: DataFrame, h, w) -> DataFrame:
     return joined.drop("_h", "_w")
 
 
+def decode_resized(files: DataFrame, target: int = 32) -> DataFrame:
+    """Decode and resize in one pass: ``(path, image_id, pixels)`` of every decodable file.
+
+    ``pixels`` is the bilinear ``target`` x ``target`` resize divided by 255,
+    row-major and channel-last. A full-size raster never leaves the Python
+    worker; only the small sample does.
+    """
+
+    def fn(row):
+        try:
+            _, rgb = png.decode(row["content"] or b"")
+        except png.DecodeError:
+            return None
+        img = X.bilinear(rgb, target, target) / 255.0
+        return {"path": row["path"], "image_id": row["image_id"], "pixels": img.astype(np.float32).reshape(-1)}
+
+    return _map_images(
+        S.spread(files.select("path", file_name().alias("image_id"), "content")),
+        fn,
+        "path string, image_id string, pixels array<float>",
+        [pa.field("path", pa.string()), pa.field("image_id", pa.string()), pa.field("pixels", _F32)],
+    )
+
+
 def build_samples(labels: DataFrame, files: DataFrame, target: int = 32) -> DataFrame:
     """Model-ready samples of labelled scenes: resized normalised pixels and the resized mask.
 
-    Only files named after a labelled image are decoded. The mask of a
-    target cell is the label mask at the cell's centre.
+    Only files named after a labelled image are decoded, and each is resized
+    in the same pass, so the join with the masks shuffles ``target`` x
+    ``target`` samples rather than full rasters. The mask of a target cell is
+    the label mask at the cell's centre.
     """
-    decoded = S.scenes(labelled_files(files, labels))
-    with_truth = _with_grid_truth(decoded, labels, target, target)
+    small = decode_resized(labelled_files(files, labels), target)
+    ids = labels.where(F.col("image_id").isNotNull()).select("image_id").distinct()
+    grids = ids.select("image_id", F.lit(target).alias("h"), F.lit(target).alias("w"))
+    truth = M.grid_truth(labels, grids).select("image_id", "truth")
+    with_truth = small.join(truth, "image_id", "left")
 
     def fn(row):
-        img = X.bilinear(_image(row), target, target) / 255.0
-        mask = X.mask_from_cells(row["truth"], target, target)
         return {
             "image_id": row["image_id"],
             "path": row["path"],
             "height": target,
             "width": target,
             "channels": 3,
-            "pixels": img.astype(np.float32).reshape(-1),
-            "mask": mask.reshape(-1),
+            "pixels": row["pixels"],
+            "mask": X.mask_from_cells(row["truth"], target, target).reshape(-1),
         }
 
     return _map_images(
-        with_truth.select("image_id", "path", "height", "width", "data", "truth"),
+        with_truth.select("image_id", "path", "pixels", "truth"),
         fn,
         "image_id string, path string, height int, width int, channels int, pixels array<float>, mask array<tinyint>",
         [
@@ -464,12 +538,10 @@ def unsymmetry(a: np.ndarray, variant: int) -> np.ndarray:
 def tta_variants(samples: DataFrame) -> DataFrame:
     """The eight flip-and-turn variants of every sample (variant 0 is the sample)."""
     fields = [pa.field("path", pa.string()), pa.field("variant", pa.int32()), pa.field("pixels", _F32), pa.field("mask", _I8)]
-    schema = pa.schema(fields)
-
     def run(batches):
         for batch in batches:
             cols = {f.name: [] for f in fields}
-            for row in batch.to_pylist():
+            for row in arrow_rows(batch):
                 h, w = row["height"], row["width"]
                 img = np.asarray(row["pixels"], dtype=np.float32).reshape(h, w, 3)
                 mask = np.asarray(row["mask"], dtype=np.int8).reshape(h, w)
@@ -478,7 +550,7 @@ def tta_variants(samples: DataFrame) -> DataFrame:
                     cols["variant"].append(v)
                     cols["pixels"].append(np.ascontiguousarray(symmetry(img, v)).reshape(-1))
                     cols["mask"].append(np.ascontiguousarray(symmetry(mask, v)).reshape(-1))
-            yield pa.RecordBatch.from_pydict(cols, schema=schema)
+            yield arrow_batch(cols, fields)
 
     return samples.select("path", "height", "width", "pixels", "mask").mapInArrow(
         run, "path string, variant int, pixels array<float>, mask array<tinyint>"
@@ -494,19 +566,17 @@ def tta_merge(variants: DataFrame) -> DataFrame:
     NaN cells stay NaN.
     """
     fields = [pa.field("prediction_id", pa.int64()), pa.field("variant", pa.int32()), pa.field("back", pa.list_(pa.float64()))]
-    schema = pa.schema(fields)
-
     def run(batches):
         for batch in batches:
             cols = {f.name: [] for f in fields}
-            for row in batch.to_pylist():
+            for row in arrow_rows(batch):
                 h, w, v = row["height"], row["width"], row["variant"]
                 oh, ow = (h, w) if v % 2 == 0 else (w, h)
                 grid = np.asarray(row["logits"], dtype=np.float64).reshape(oh, ow)
                 cols["prediction_id"].append(row["prediction_id"])
                 cols["variant"].append(v)
                 cols["back"].append(np.ascontiguousarray(unsymmetry(grid, v)).reshape(-1))
-            yield pa.RecordBatch.from_pydict(cols, schema=schema)
+            yield arrow_batch(cols, fields)
 
     restored = variants.select("prediction_id", "height", "width", "variant", "logits").mapInArrow(
         run, "prediction_id bigint, variant int, back array<double>"

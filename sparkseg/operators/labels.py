@@ -145,10 +145,10 @@ def contradictory_labels(labels: DataFrame) -> DataFrame:
 
 def validate_labels(labels: DataFrame) -> DataFrame:
     """Every label row with its validation ``status`` and ``has_ship`` flag."""
-    return labels.select(
+    return R.with_tokens(labels).select(
         "image_id",
         "encoded_pixels",
-        R.status(F.col("image_id"), F.col("encoded_pixels")).alias("status"),
+        R.status_from_tokens(F.col("image_id"), F.col(R.TOKENS)).alias("status"),
         R.has_tokens(F.col("encoded_pixels")).alias("has_ship"),
     )
 

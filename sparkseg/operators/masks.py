@@ -34,8 +34,9 @@ def explode_runs(
     df: DataFrame, keys: Sequence[str], height: int = H, width: int = H
 ) -> DataFrame:
     """One ``(keys..., lo, hi)`` row per valid run of ``encoded_pixels``."""
-    return df.select(
-        *keys, F.explode(R.runs(F.col("encoded_pixels"), height, width)).alias("r")
+    tokenised = R.with_tokens(df.select(*keys, "encoded_pixels")).drop("encoded_pixels")
+    return tokenised.select(
+        *keys, F.explode(R.runs_from_tokens(F.col(R.TOKENS), height, width)).alias("r")
     ).select(*keys, F.col("r.lo").alias("lo"), F.col("r.hi").alias("hi"))
 
 
