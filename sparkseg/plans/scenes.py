@@ -65,7 +65,7 @@ def ingest_scene_files(spark: SparkSession, root: str, target: str | None = None
     Both are replaced on a rerun. Returns the image table.
     """
     files = read_scene_files(spark, root)
-    decoded = S.decode_scenes(files).join(files.select("path", "modification_time"), "path")
+    decoded = S.decode_scenes(files)
     # decode once, write both outputs from the stored result
     staged = write_table(decoded, "scene_decode", None if target is None else f"{target}/_staged")
     base = staged.rsplit("/", 1)[0] if target is None else target

@@ -45,12 +45,18 @@ def _ddl(fields) -> str:
     return ", ".join(f"{f.name} {_DDL[f.name]}" for f in fields)
 
 
-def _decoder(with_data: bool):
+def _decoder(with_data: bool, carry: list[str] = ()):
+    """The ``mapInArrow`` body and its output DDL.
+
+    Each input row gives exactly one output row, in order, so the ``carry``
+    columns are passed through as the input's own Arrow arrays.
+    """
     fields = PROBE_FIELDS + ([DATA_FIELD] if with_data else [])
     schema = pa.schema(fields)
 
     def run(batches):
         for batch in batches:
+            carried = [batch.column(name) for name in carry]
             cols = {f.name: [] for f in fields}
             paths = batch.column("path").to_pylist()
             lengths = batch.column("length").to_pylist()
@@ -80,7 +86,12 @@ def _decoder(with_data: bool):
                 }
                 for name in cols:
                     cols[name].append(row[name])
-            yield pa.RecordBatch.from_pydict(cols, schema=schema)
+            decoded = pa.RecordBatch.from_pydict(cols, schema=schema)
+            if carried:
+                decoded = pa.RecordBatch.from_arrays(
+                    decoded.columns + carried, names=decoded.schema.names + list(carry)
+                )
+            yield decoded
 
     return run, _ddl(fields)
 
@@ -106,10 +117,13 @@ def decode_scenes(files: DataFrame, with_data: bool = True) -> DataFrame:
     ``height*width*3`` bytes, row-major and channel-last, RGB. ``kind`` is the
     stored colour layout (``grey``, ``grey_alpha``, ``rgb``, ``rgba``) or
     ``undecodable``; ``reason`` is ``empty`` or ``undecodable`` for files that
-    are not complete images.
+    are not complete images. A ``modification_time`` column of the listing
+    is carried through.
     """
-    run, ddl = _decoder(with_data)
-    decoded = spread(files.select("path", "length", "content")).mapInArrow(run, ddl)
+    carry = ["modification_time"] if "modification_time" in files.columns else []
+    run, ddl = _decoder(with_data, carry)
+    ddl += "".join(f", {name} timestamp" for name in carry)
+    decoded = spread(files.select("path", "length", "content", *carry)).mapInArrow(run, ddl)
     decoded = decoded.withColumn("decoded", F.col("kind") != "undecodable")
     cols = [
         "path",
@@ -126,7 +140,7 @@ def decode_scenes(files: DataFrame, with_data: bool = True) -> DataFrame:
     ]
     if with_data:
         cols.append("data")
-    return decoded.select(*cols)
+    return decoded.select(*cols, *carry)
 
 
 def scenes(files: DataFrame) -> DataFrame:
