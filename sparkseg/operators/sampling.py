@@ -148,16 +148,23 @@ def train_val_plan(
     Validation keeps all its images, unbalanced. Train keeps its ship images
     and exactly as many of its empty images. Rows are ranked inside each
     split in a random order and cut into batches.
+
+    One ranking serves both the split and the balancing: each class is put
+    in a uniformly random order, its first images go to validation, and the
+    empty images that follow them in that order are the ones train keeps.
+    Images after a uniformly random prefix are themselves a uniformly random
+    sequence, so the kept empty images are a uniform choice.
     """
     ships, empties = class_sizes(images)
     q_ship, q_empty = stratified_quotas(ships, empties, fraction)
-    split = _split_by_quotas(images, q_ship, q_empty, seed)
     s, e = ships - q_ship, empties - q_empty
     if e < s:
         raise ValueError(f"cannot balance the train split: {s} ship images but {e} empty ones")
-    train_empty = split.where((F.col("split") == "train") & ~F.col("has_ship"))
-    keep_empty = _rank_in_class(train_empty, seed, "balance", within=()).where(F.col("_r") <= s).drop("_r")
-    kept = split.where((F.col("split") == "validation") | F.col("has_ship")).unionByName(keep_empty)
+    ranked = _rank_in_class(images, seed, "split")
+    quota = F.when(F.col("has_ship"), F.lit(q_ship)).otherwise(F.lit(q_empty))
+    kept = ranked.where(F.col("has_ship") | (F.col("_r") <= q_empty + s)).select(
+        "image_id", "has_ship", F.when(F.col("_r") <= quota, "validation").otherwise("train").alias("split")
+    )
     keyed = kept.withColumn("_k", D.key(seed, f"shuffle:{epoch}", F.col("image_id")))
     ranked = rank_rows(keyed, ["_k", "image_id"], within=["split"], name="_r")
     return ranked.select("image_id", "has_ship", "split", *batch_columns(F.col("_r"), batch_size))
