@@ -186,15 +186,22 @@ def grid_cells(
 
 
 def grid_truth(
-    labels: DataFrame, grids: DataFrame, height: int = H, width: int = H
+    labels: DataFrame, grids: DataFrame, height: int = H, width: int = H, only_gridded: bool = False
 ) -> DataFrame:
     """``(image_id, h, w, truth)``: sorted foreground cell indexes per image and grid.
 
     Only images with at least one foreground cell on that grid get a row;
     callers left-join and treat a missing row as an empty mask. A row holds
     at most h*w indexes, however many ships the image has.
+
+    With ``only_gridded`` the label rows are first cut down to the images
+    that have a grid, so that when few images are scored the interval
+    union does not run over the whole label table.
     """
-    pieces = column_pieces(label_runs(labels, height, width), ["image_id"], height)
+    ships = ship_rows(labels)
+    if only_gridded:
+        ships = ships.join(grids.select("image_id").distinct(), "image_id", "left_semi")
+    pieces = column_pieces(explode_runs(ships, ["image_id"], height, width), ["image_id"], height)
     cells = grid_cells(pieces, grids, height, width)
     return cells.groupBy("image_id", "h", "w").agg(F.array_sort(F.collect_list("idx")).alias("truth"))
 

@@ -94,7 +94,7 @@ def attach_truth(preds: DataFrame, labels: DataFrame) -> DataFrame:
     """
     valid = preds.where(P.is_valid()).join(labelled_ids(labels), "image_id", "left_semi")
     grids = valid.select("image_id", F.col("height").alias("h"), F.col("width").alias("w"))
-    truth = M.grid_truth(labels, grids).withColumnRenamed("h", "height").withColumnRenamed("w", "width")
+    truth = M.grid_truth(labels, grids, only_gridded=True).withColumnRenamed("h", "height").withColumnRenamed("w", "width")
     out = valid.join(truth, ["image_id", "height", "width"], "left")
     return out.withColumn("truth", F.coalesce("truth", F.array().cast("array<int>")))
 
