@@ -300,6 +300,24 @@ def build_samples(labels: DataFrame, files: DataFrame, target: int = 32) -> Data
     )
 
 
+def check_sample_shapes(samples: DataFrame, channels: int = 3) -> DataFrame:
+    """Every sample with whether its arrays fit its declared size.
+
+    ``pixels`` must hold ``height*width*channels`` values and ``mask``
+    ``height*width``; ``ok`` is false otherwise, so a trainer can drop or
+    stop on bad rows before they reach a model.
+    """
+    cells = F.col("height") * F.col("width")
+    return samples.select(
+        "path",
+        "height",
+        "width",
+        F.size("pixels").alias("pixel_values"),
+        F.size("mask").alias("mask_values"),
+        ((F.size("pixels") == cells * channels) & (F.size("mask") == cells)).alias("ok"),
+    )
+
+
 def overlay_masks_uint8(labels: DataFrame, files: DataFrame, colour=(255, 0, 0)) -> DataFrame:
     """8-bit review images at native size: ``(3*colour + 7*v) div 10`` on ship pixels."""
     decoded = S.scenes(labelled_files(files, labels))

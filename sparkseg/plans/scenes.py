@@ -101,6 +101,11 @@ def build_samples(spark: SparkSession, root: str, target: int = 32) -> DataFrame
     return samples(spark, root, target)
 
 
+def check_sample_shapes(spark: SparkSession, root: str) -> DataFrame:
+    """Every model-ready sample with whether its pixel and mask arrays fit its size."""
+    return I.check_sample_shapes(samples(spark, root))
+
+
 def overlay_masks_uint8(spark: SparkSession, root: str) -> DataFrame:
     """8-bit review images with 30% red over ship pixels."""
     return I.overlay_masks_uint8(read_labels(spark, root), read_scene_files(spark, root))

@@ -159,3 +159,13 @@ def test_flip_draws_are_balanced_and_reproducible(spark, medium):
     assert first == again
     share = sum(first.values()) / len(first)
     assert 0.35 < share < 0.65
+
+
+def test_sample_shapes(spark, samples):
+    assert all(r["ok"] for r in I.check_sample_shapes(samples).collect())
+    # made up for the test: a sample whose mask lost a cell
+    bad = spark.createDataFrame(
+        [("p", 2, 2, [0.0] * 12, [0, 1, 0])], "path string, height int, width int, pixels array<float>, mask array<tinyint>"
+    )
+    row = I.check_sample_shapes(bad).first()
+    assert (row["pixel_values"], row["mask_values"], row["ok"]) == (12, 3, False)
