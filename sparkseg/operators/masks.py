@@ -6,10 +6,10 @@ rows of half-open position intervals ``[lo, hi)`` and every mask operation
 from the intervals, so the cost follows the number of runs, not pixels.
 
 Skew: one image may hold a large share of all runs. The union is therefore
-computed per (image, canvas column): runs are cut at column ends, duplicate
-starts are pre-aggregated before the shuffle (at most ``height`` rows remain
-per image and column), islands are found per column, and only the pieces that
-touch a column end (at most two per column) are merged per image.
+computed per (image, canvas column): runs are cut at column ends and
+shuffled once by (image, column), so a hot image is spread over up to 768
+groups; islands are found per column, and only the pieces that touch a
+column end (at most two per column) are merged per image.
 """
 
 from __future__ import annotations
@@ -75,11 +75,11 @@ def column_pieces(runs: DataFrame, keys: Sequence[str], height: int = H) -> Data
         F.greatest(F.col("lo"), F.col("col") * height).alias("lo"),
         F.least(F.col("hi"), (F.col("col") + 1) * height).alias("hi"),
     )
-    # at most `height` distinct starts per (keys, column): bounded even for a hot image
-    starts = cut.groupBy(*keys, "col", "lo").agg(F.max("hi").alias("hi"))
-    w = Window.partitionBy(*keys, "col").orderBy("lo")
+    # one shuffle by (keys, column): a hot image is spread over its columns. A run
+    # that starts where an earlier one reaches, or repeats it, joins that island.
+    w = Window.partitionBy(*keys, "col").orderBy("lo", "hi")
     reach = F.max("hi").over(w.rowsBetween(Window.unboundedPreceding, -1))
-    islands = starts.withColumn(
+    islands = cut.withColumn(
         "_start", F.when(reach.isNull() | (F.col("lo") > reach), 1).otherwise(0)
     ).withColumn("_island", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, 0)))
     return islands.groupBy(*keys, "col", "_island").agg(
