@@ -42,9 +42,8 @@ def is_valid(df_logits: Column = None) -> Column:
 
 def check_shapes(preds: DataFrame, models: DataFrame) -> DataFrame:
     """Status of every output grid against its declared size and the registry."""
-    reg = F.broadcast(
-        models.select("model_id", F.col("output_height").alias("_oh"), F.col("output_width").alias("_ow"))
-    )
+    # the registry is tiny, so Spark broadcasts it by its measured size; no hint is forced
+    reg = models.select("model_id", F.col("output_height").alias("_oh"), F.col("output_width").alias("_ow"))
     joined = preds.select("prediction_id", "model_id", "height", "width", "logits").join(reg, "model_id", "left")
     expected = F.col("height") * F.col("width")
     actual = F.size("logits")
