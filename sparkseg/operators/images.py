@@ -252,7 +252,7 @@ def decode_resized(files: DataFrame, target: int = 32) -> DataFrame:
         return {"path": row["path"], "image_id": row["image_id"], "pixels": img.astype(np.float32).reshape(-1)}
 
     return _map_images(
-        S.spread(files.select("path", file_name().alias("image_id"), "content")),
+        files.select("path", file_name().alias("image_id"), "content"),
         fn,
         "path string, image_id string, pixels array<float>",
         [pa.field("path", pa.string()), pa.field("image_id", pa.string()), pa.field("pixels", _F32)],

@@ -96,19 +96,6 @@ def _decoder(with_data: bool, carry: list[str] = ()):
     return run, _ddl(fields)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread an input that arrives in fewer partitions than the cluster has cores.
-
-    Decoding is per-row Python work. A large scan already has many
-    partitions and is left alone (no shuffle of file contents); a small or
-    single-row-group table would otherwise be decoded by one task.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def decode_scenes(files: DataFrame, with_data: bool = True) -> DataFrame:
     """Decode every file; one row per input file.
 
@@ -123,7 +110,7 @@ def decode_scenes(files: DataFrame, with_data: bool = True) -> DataFrame:
     carry = ["modification_time"] if "modification_time" in files.columns else []
     run, ddl = _decoder(with_data, carry)
     ddl += "".join(f", {name} timestamp" for name in carry)
-    decoded = spread(files.select("path", "length", "content", *carry)).mapInArrow(run, ddl)
+    decoded = files.select("path", "length", "content", *carry).mapInArrow(run, ddl)
     decoded = decoded.withColumn("decoded", F.col("kind") != "undecodable")
     cols = [
         "path",

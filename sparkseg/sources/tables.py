@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sparkseg.session import spread
+
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
@@ -25,9 +27,14 @@ def read_labels(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_scene_files(spark: SparkSession, root: str, with_content: bool = True) -> DataFrame:
-    """The scene folder as a binary-file listing ``(path, modification_time, length[, content])``."""
+    """The scene folder as a binary-file listing ``(path, modification_time, length[, content])``.
+
+    With contents, the scan is spread over the cores when it arrives in
+    fewer partitions, since every consumer then decodes images in Python.
+    """
     cols = ["path", "modification_time", "length"] + (["content"] if with_content else [])
-    return read_table(spark, root, "scene_files").select(*cols)
+    listing = read_table(spark, root, "scene_files").select(*cols)
+    return spread(listing) if with_content else listing
 
 
 def read_predictions(spark: SparkSession, root: str) -> DataFrame:
