@@ -18,8 +18,6 @@ CANVAS_SIZE = 768
 # Validation statuses of one label row, in the order in which they are tested.
 STATUSES = ("null_id", "empty", "not_integer", "odd_tokens", "bad_length", "out_of_bounds", "ok")
 
-_INTEGER = r"^-?[0-9]+$"
-
 
 def tokens(rle: Column) -> Column:
     """Tokens of an RLE split on runs of white space; null or blank gives []."""
@@ -31,90 +29,79 @@ def has_tokens(rle: Column) -> Column:
     return F.coalesce(rle.rlike(r"\S"), F.lit(False))
 
 
-def all_integer(toks: Column) -> Column:
-    """Every token is an optional minus sign followed by ASCII digits."""
-    return F.forall(toks, lambda t: t.rlike(_INTEGER))
+# Expressions below are written as SQL text: Spark parses one string in a single
+# call, where composing the same tree from Column objects costs one call per node.
+_IS_INTEGER = "_x -> _x RLIKE '^-?[0-9]+$'"
 
 
-def bounded_value(tok: Column, cap: int) -> Column:
-    """An integer token as a bigint, clamped to ``[0, cap]``.
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
 
-    Negative tokens become 0 and very long digit strings become ``cap``, so
-    comparisons against the canvas size stay exact without overflow.
-    """
-    digits = F.regexp_replace(tok, r"^0+", "")
+
+def _bounded_sql(tok: str, cap: int) -> str:
+    """An integer token as a bigint clamped to ``[0, cap]``: negative tokens become 0
+    and digit strings longer than 12 digits become ``cap``, so comparisons against
+    the canvas size stay exact without overflow."""
     return (
-        F.when(tok.startswith("-"), F.lit(0).cast("bigint"))
-        .when(F.length(digits) > 12, F.lit(cap).cast("bigint"))
-        .otherwise(F.least(tok.try_cast("bigint"), F.lit(cap).cast("bigint")))
+        f"CASE WHEN {tok} LIKE '-%' THEN CAST(0 AS BIGINT) "
+        f"WHEN length(regexp_replace({tok}, '^0+', '')) > 12 THEN CAST({cap} AS BIGINT) "
+        f"ELSE least(try_cast({tok} AS BIGINT), CAST({cap} AS BIGINT)) END"
     )
 
 
-def pairs(toks: Column, total: int) -> Column:
-    """``array<struct<start, length>>`` of the complete token pairs.
-
-    An unpaired last token is ignored. Values are clamped with
-    :func:`bounded_value` to ``[0, total + 1]``.
-    """
-    n = F.floor(F.size(toks) / 2).cast("int")
+def _pairs_sql(toks: str, total: int) -> str:
+    """``array<struct<start, length>>`` of the complete token pairs, values clamped
+    to ``[0, total + 1]``; an unpaired last token is ignored."""
     cap = total + 1
-    return F.when(
-        n > 0,
-        F.transform(
-            F.sequence(F.lit(0), n - 1),
-            lambda i: F.struct(
-                bounded_value(F.element_at(toks, 2 * i + 1), cap).alias("start"),
-                bounded_value(F.element_at(toks, 2 * i + 2), cap).alias("length"),
-            ),
-        ),
-    ).otherwise(F.array().cast("array<struct<start:bigint,length:bigint>>"))
+    start = _bounded_sql(f"element_at({toks}, 2 * _i + 1)", cap)
+    length = _bounded_sql(f"element_at({toks}, 2 * _i + 2)", cap)
+    return (
+        f"CASE WHEN size({toks}) >= 2 THEN "
+        f"transform(sequence(0, CAST(size({toks}) div 2 AS INT) - 1), "
+        f"_i -> named_struct('start', {start}, 'length', {length})) "
+        "ELSE CAST(array() AS array<struct<start:bigint,length:bigint>>) END"
+    )
 
 
-def runs_from_tokens(toks: Column, height: int = CANVAS_SIZE, width: int = CANVAS_SIZE) -> Column:
-    """Half-open position intervals ``array<struct<lo, hi>>`` from an RLE's token array.
+def runs_from_tokens(toks: str = "_tokens", height: int = CANVAS_SIZE, width: int = CANVAS_SIZE) -> Column:
+    """Half-open position intervals ``array<struct<lo, hi>>`` from the token array in column ``toks``.
 
-    ``toks`` should be a column reference (see :func:`with_tokens`): the
-    expression reads it once per token pair inside array lambdas, and Spark
-    evaluates an outer expression referenced in a lambda again on every call.
+    ``toks`` names a column (see :func:`with_tokens`): the expression reads it
+    once per token pair inside array lambdas, and Spark evaluates an outer
+    expression referenced in a lambda again on every call.
 
     A row with a non-integer token covers nothing. Pairs with a start below 1,
     a length below 1 or a start past the canvas are dropped; a run past the
     end of the canvas is clipped. Runs are neither merged nor sorted.
     """
     total = height * width
-    valid = F.filter(
-        pairs(toks, total),
-        lambda p: (p["start"] >= 1) & (p["length"] >= 1) & (p["start"] - 1 < total),
+    t = _quoted(toks)
+    valid = f"filter({_pairs_sql(t, total)}, _p -> _p.start >= 1 AND _p.length >= 1 AND _p.start - 1 < {total})"
+    as_runs = (
+        f"transform({valid}, _p -> named_struct('lo', _p.start - 1, "
+        f"'hi', least(_p.start - 1 + _p.length, CAST({total} AS BIGINT))))"
     )
-    as_runs = F.transform(
-        valid,
-        lambda p: F.struct(
-            (p["start"] - 1).alias("lo"),
-            F.least(p["start"] - 1 + p["length"], F.lit(total).cast("bigint")).alias("hi"),
-        ),
-    )
-    return F.when(all_integer(toks), as_runs).otherwise(
-        F.array().cast("array<struct<lo:bigint,hi:bigint>>")
+    return F.expr(
+        f"CASE WHEN forall({t}, {_IS_INTEGER}) THEN {as_runs} "
+        "ELSE CAST(array() AS array<struct<lo:bigint,hi:bigint>>) END"
     )
 
 
 def status_from_tokens(
-    image_id: Column, toks: Column, height: int = CANVAS_SIZE, width: int = CANVAS_SIZE
+    image_id: str = "image_id", toks: str = "_tokens", height: int = CANVAS_SIZE, width: int = CANVAS_SIZE
 ) -> Column:
     """Validation status of one label row from its token array; see :data:`STATUSES` for the order."""
     total = height * width
-    ps = pairs(toks, total)
-    return (
-        F.when(image_id.isNull(), "null_id")
-        .when(F.size(toks) == 0, "empty")
-        .when(~all_integer(toks), "not_integer")
-        .when(F.size(toks) % 2 == 1, "odd_tokens")
-        .when(F.exists(ps, lambda p: p["length"] < 1), "bad_length")
-        .when(
-            F.exists(ps, lambda p: (p["start"] < 1) | (p["start"] - 1 + p["length"] > total)),
-            "out_of_bounds",
-        )
-        .otherwise("ok")
+    t = _quoted(toks)
+    ps = _pairs_sql(t, total)
+    return F.expr(
+        f"CASE WHEN {_quoted(image_id)} IS NULL THEN 'null_id' "
+        f"WHEN size({t}) = 0 THEN 'empty' "
+        f"WHEN NOT forall({t}, {_IS_INTEGER}) THEN 'not_integer' "
+        f"WHEN size({t}) % 2 = 1 THEN 'odd_tokens' "
+        f"WHEN exists({ps}, _p -> _p.length < 1) THEN 'bad_length' "
+        f"WHEN exists({ps}, _p -> _p.start < 1 OR _p.start - 1 + _p.length > {total}) THEN 'out_of_bounds' "
+        "ELSE 'ok' END"
     )
 
 

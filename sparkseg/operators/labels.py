@@ -148,7 +148,7 @@ def validate_labels(labels: DataFrame) -> DataFrame:
     return R.with_tokens(labels).select(
         "image_id",
         "encoded_pixels",
-        R.status_from_tokens(F.col("image_id"), F.col(R.TOKENS)).alias("status"),
+        R.status_from_tokens("image_id", R.TOKENS).alias("status"),
         R.has_tokens(F.col("encoded_pixels")).alias("has_ship"),
     )
 

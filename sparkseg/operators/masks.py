@@ -36,7 +36,7 @@ def explode_runs(
     """One ``(keys..., lo, hi)`` row per valid run of ``encoded_pixels``."""
     tokenised = R.with_tokens(df.select(*keys, "encoded_pixels")).drop("encoded_pixels")
     return tokenised.select(
-        *keys, F.explode(R.runs_from_tokens(F.col(R.TOKENS), height, width)).alias("r")
+        *keys, F.explode(R.runs_from_tokens(R.TOKENS, height, width)).alias("r")
     ).select(*keys, F.col("r.lo").alias("lo"), F.col("r.hi").alias("hi"))
 
 

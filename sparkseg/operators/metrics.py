@@ -25,50 +25,60 @@ FOCAL_ALPHA = 0.25
 FOCAL_GAMMA = 2.0
 
 
-def cell_bce(z: Column, t: float) -> Column:
-    """Stable cross-entropy from a logit: ``max(z,0) - z*t + log(1 + exp(-|z|))``."""
-    z = z.cast("double")
-    return F.greatest(z, F.lit(0.0)) - z * F.lit(t) + F.log1p(F.exp(-F.abs(z)))
+def _num(x: float) -> str:
+    return f"CAST({float(x)!r} AS DOUBLE)"
 
 
-def cell_focal(z: Column, t: float, alpha: float = FOCAL_ALPHA, gamma: float = FOCAL_GAMMA) -> Column:
-    """Focal loss of one cell: ``alpha_t * (1 - p_t)^gamma * bce`` with ``p_t = exp(-bce)``."""
-    b = cell_bce(z, t)
-    alpha_t = alpha if t == 1.0 else 1.0 - alpha
-    return F.lit(alpha_t) * F.pow(1 - F.exp(-b), F.lit(gamma)) * b
+def cell_bce_sql(z: str, t: float) -> str:
+    """Stable cross-entropy of logit ``z`` against label ``t``: ``max(z,0) - z*t + log(1 + exp(-|z|))``."""
+    zd = f"CAST({z} AS DOUBLE)"
+    return f"(greatest({zd}, {_num(0)}) - {zd} * {_num(t)} + log1p(exp(-abs({zd}))))"
 
 
-def _at(logits: Column, i: Column) -> Column:
-    return F.element_at(logits, i + 1)
+def cell_focal_sql(z: str, t: float, alpha: float = FOCAL_ALPHA, gamma: float = FOCAL_GAMMA) -> str:
+    """Focal loss of one cell: ``alpha_t * (1 - p_t)^gamma * bce`` with ``p_t = exp(-bce)``."""
+    b = cell_bce_sql(z, t)
+    alpha_t = alpha if t == 1.0 else 1.0 - alpha
+    return f"({_num(alpha_t)} * power(1 - exp(-{b}), {_num(gamma)}) * {b})"
 
 
 def with_cell_stats(scored: DataFrame, alpha: float = FOCAL_ALPHA, gamma: float = FOCAL_GAMMA) -> DataFrame:
     """Add ``cells, tp, fp, fn, tn, bce_sum, focal_sum`` from ``logits`` and ``truth``.
 
     ``truth`` holds the sorted foreground cell indexes of the label mask on
-    the output's grid.
+    the output's grid. Sums over all cells are taken as if every cell were
+    background, then corrected over the foreground cells only, so the cost
+    follows the grid size plus the foreground size.
     """
-    logits, truth = F.col("logits"), F.col("truth")
-    predicted = F.size(F.filter(logits, lambda z: z > 0)).cast("bigint")
-    tp = F.size(F.filter(truth, lambda i: _at(logits, i) > 0)).cast("bigint")
-    positives = F.size(truth).cast("bigint")
-    cells = F.size(logits).cast("bigint")
-    bce0 = F.aggregate(logits, F.lit(0.0), lambda a, z: a + cell_bce(z, 0.0))
-    bce_shift = F.aggregate(truth, F.lit(0.0), lambda a, i: a - _at(logits, i).cast("double"))
-    f0 = F.aggregate(logits, F.lit(0.0), lambda a, z: a + cell_focal(z, 0.0, alpha, gamma))
-    f_shift = F.aggregate(
-        truth,
-        F.lit(0.0),
-        lambda a, i: a + cell_focal(_at(logits, i), 1.0, alpha, gamma) - cell_focal(_at(logits, i), 0.0, alpha, gamma),
-    )
-    return (
-        scored.withColumn("cells", cells)
-        .withColumn("tp", tp)
-        .withColumn("fp", predicted - F.col("tp"))
-        .withColumn("fn", positives - F.col("tp"))
-        .withColumn("tn", F.col("cells") - F.col("tp") - F.col("fp") - F.col("fn"))
-        .withColumn("bce_sum", bce0 + bce_shift)
-        .withColumn("focal_sum", f0 + f_shift)
+    at = "element_at(logits, _i + 1)"
+    zero = _num(0)
+    exprs = {
+        "cells": "CAST(size(logits) AS BIGINT)",
+        "tp": f"CAST(size(filter(truth, _i -> {at} > 0)) AS BIGINT)",
+        "_predicted": "CAST(size(filter(logits, _z -> _z > 0)) AS BIGINT)",
+        "_positives": "CAST(size(truth) AS BIGINT)",
+        "bce_sum": (
+            f"aggregate(logits, {zero}, (_a, _z) -> _a + {cell_bce_sql('_z', 0.0)}) "
+            f"+ aggregate(truth, {zero}, (_a, _i) -> _a - CAST({at} AS DOUBLE))"
+        ),
+        "focal_sum": (
+            f"aggregate(logits, {zero}, (_a, _z) -> _a + {cell_focal_sql('_z', 0.0, alpha, gamma)}) "
+            f"+ aggregate(truth, {zero}, (_a, _i) -> _a + {cell_focal_sql(at, 1.0, alpha, gamma)} "
+            f"- {cell_focal_sql(at, 0.0, alpha, gamma)})"
+        ),
+    }
+    counted = scored.select("*", *[F.expr(e).alias(name) for name, e in exprs.items()])
+    fp = F.col("_predicted") - F.col("tp")
+    fn = F.col("_positives") - F.col("tp")
+    return counted.select(
+        *scored.columns,
+        "cells",
+        "tp",
+        fp.alias("fp"),
+        fn.alias("fn"),
+        (F.col("cells") - F.col("tp") - fp - fn).alias("tn"),
+        "bce_sum",
+        "focal_sum",
     )
 
 
