@@ -258,8 +258,8 @@ def evaluate_predictions(preds: DataFrame, labels: DataFrame) -> DataFrame:
         F.sum("fn").alias("fn"),
         (F.sum("bce_sum") / F.sum("cells")).alias("bce"),
     )
-    models = latest.select("model_id").distinct()
-    out = models.join(pooled, "model_id", "left").join(invalid, "model_id", "left")
+    # every model with a selected output has valid ones (pooled), invalid ones, or both
+    out = pooled.join(invalid, "model_id", "full")
     return out.select(
         "model_id",
         F.coalesce("images", F.lit(0)).cast("bigint").alias("images"),
