@@ -169,3 +169,36 @@ def test_sample_shapes(spark, samples):
     )
     row = I.check_sample_shapes(bad).first()
     assert (row["pixel_values"], row["mask_values"], row["ok"]) == (12, 3, False)
+
+
+def test_overlay_uint8_matches_pixel_sets(spark, medium):
+    import os
+
+    from sparkseg.sources import scenes as SRC
+    from sparkseg.sources.tables import read_labels, read_scene_files
+    from tests import bruteforce as B
+
+    label_rows = [(r["image_id"], r["encoded_pixels"]) for r in read_labels(spark, medium).collect()]
+    masks = B.pixels(label_rows)
+    labelled = set(B.images(label_rows))
+    decoded = {r["path"]: r for r in SRC.scenes(read_scene_files(spark, medium)).collect()}
+    got = {r["path"]: r for r in scenes.overlay_masks_uint8(spark, medium).collect()}
+    assert set(got) == {p for p, r in decoded.items() if r["image_id"] in labelled}
+    shapes = set()
+    changed = 0
+    for path, r in sorted(got.items())[:60]:
+        src = decoded[path]
+        h, w = src["height"], src["width"]
+        shapes.add((h, w))
+        img = np.frombuffer(src["data"], dtype=np.uint8).reshape(h, w, 3).astype(np.int64)
+        fg = masks.get(src["image_id"], set())
+        want = img.copy()
+        for y in range(h):
+            for x in range(w):
+                if ((2 * x + 1) * 768 // (2 * w)) * 768 + (2 * y + 1) * 768 // (2 * h) in fg:
+                    want[y, x] = (3 * np.array([255, 0, 0]) + 7 * img[y, x]) // 10
+        assert (r["height"], r["width"]) == (h, w)
+        assert bytes(r["data"]) == want.astype(np.uint8).tobytes(), os.path.basename(path)
+        changed += bytes(r["data"]) != bytes(src["data"])
+    assert any(h != w for h, w in shapes)
+    assert changed > 0
