@@ -202,3 +202,22 @@ def test_overlay_uint8_matches_pixel_sets(spark, medium):
         changed += bytes(r["data"]) != bytes(src["data"])
     assert any(h != w for h, w in shapes)
     assert changed > 0
+
+
+def test_format_profile_from_png_headers(spark, medium):
+    from collections import Counter
+
+    from sparkseg.sources import scenes as SRC
+    from sparkseg.sources.tables import read_scene_files
+
+    # colour type byte of the PNG header: 0 grey, 2 RGB, 4 grey with alpha, 6 RGBA
+    layouts = {0: "grey", 2: "rgb", 4: "grey_alpha", 6: "rgba"}
+    decodable = {r["path"] for r in SRC.scenes(read_scene_files(spark, medium)).collect()}
+    files, size = Counter(), Counter()
+    for r in read_scene_files(spark, medium).collect():
+        content = bytes(r["content"] or b"")
+        kind = layouts.get(content[25], "other") if r["path"] in decodable else "undecodable"
+        files[kind] += 1
+        size[kind] += r["length"]
+    got = {r["kind"]: (r["files"], r["bytes"]) for r in scenes.image_format_profile(spark, medium).collect()}
+    assert got == {k: (files[k], size[k]) for k in files}
