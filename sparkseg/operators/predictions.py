@@ -6,7 +6,7 @@ width, logits, score, extra)``; ``logits`` is row-major (``y*width + x``).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkseg.functions import grids as G
@@ -87,13 +87,16 @@ def mask_values(preds: DataFrame) -> DataFrame:
 
 def latest_per_image_model(preds: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """The newest scoring of each (image_id, model_id): latest ``scored_at``,
-    then the larger ``prediction_id``. Partial aggregation keeps one row per
-    key in each map task, so a hot key is reduced before the shuffle."""
+    then the larger ``prediction_id``.
+
+    A ``row_number() = 1`` window: Spark keeps only the top row per key in
+    each task before the shuffle and again after it, and never holds the
+    large logit arrays in an aggregation buffer.
+    """
     cols = columns or [c for c in preds.columns if c not in ("image_id", "model_id")]
-    winner = F.max_by(F.struct(*cols), F.struct("scored_at", "prediction_id"))
-    return preds.groupBy("image_id", "model_id").agg(winner.alias("_w")).select(
-        "image_id", "model_id", *[F.col(f"_w.{c}").alias(c) for c in cols]
-    )
+    w = Window.partitionBy("image_id", "model_id").orderBy(F.desc("scored_at"), F.desc("prediction_id"))
+    ranked = preds.select("image_id", "model_id", *cols).withColumn("_rn", F.row_number().over(w))
+    return ranked.where(F.col("_rn") == 1).drop("_rn")
 
 
 # Largest model registry read to the driver as a literal list (a registry is a handful of rows).
