@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkseg.operators import images as I
@@ -22,6 +22,21 @@ def ingest_annotations(spark: SparkSession, root: str, target: str | None = None
     return spark.read.parquet(clean).unionByName(spark.read.parquet(quarantined))
 
 
+def distinct_scene_files(files: DataFrame) -> DataFrame:
+    """One file per (name, content): a scene copied into many folders is decoded once.
+
+    Of each group of copies with the same name and identical bytes, the file
+    with the smallest path is kept. A ``row_number() = 1`` window keeps only
+    the top row per group in each task before the shuffle, so a scene copied
+    into a large share of all folders never gathers its copies in one task.
+    """
+    w = Window.partitionBy("_name", "_digest").orderBy("path")
+    keyed = files.withColumn("_name", F.substring_index("path", "/", -1)).withColumn(
+        "_digest", F.sha2(F.col("content"), 256)
+    )
+    return keyed.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_name", "_digest", "_rn")
+
+
 def one_sample_per_image(samples: DataFrame) -> DataFrame:
     """Keep one sample per image (the first path): copies of a scene add nothing to training."""
     best = F.min_by(F.struct(*[c for c in samples.columns if c != "image_id"]), "path")
@@ -33,7 +48,10 @@ def planned_samples(
 ) -> DataFrame:
     """Samples of the labelled scenes placed in the sampling plan (split, batch, position)."""
     labels = read_labels(spark, root)
-    built = one_sample_per_image(I.build_samples(labels, read_scene_files(spark, root), target))
+    # the kept file is the smallest decodable path of each image, as without the copy filter:
+    # identical bytes decode alike, so each copy group's smallest path stands for the group
+    files = distinct_scene_files(read_scene_files(spark, root))
+    built = one_sample_per_image(I.build_samples(labels, files, target))
     # decode once: the plan needs several passes, so the samples are stored first
     samples = spark.read.parquet(write_table(built, "samples"))
     images = S.manifest_flags(L.image_summary(labels)).join(samples.select("image_id"), "image_id", "left_semi")
