@@ -143,12 +143,12 @@ def contradictory_labels(labels: DataFrame) -> DataFrame:
     )
 
 
-def validate_labels(labels: DataFrame) -> DataFrame:
-    """Every label row with its validation ``status`` and ``has_ship`` flag."""
+def validate_labels(labels: DataFrame, height: int = R.CANVAS_SIZE, width: int = R.CANVAS_SIZE) -> DataFrame:
+    """Every label row with its validation ``status`` and ``has_ship`` flag on a ``height`` x ``width`` canvas."""
     return R.with_tokens(labels).select(
         "image_id",
         "encoded_pixels",
-        R.status_from_tokens("image_id", R.TOKENS).alias("status"),
+        R.status_from_tokens("image_id", R.TOKENS, height, width).alias("status"),
         R.has_tokens(F.col("encoded_pixels")).alias("has_ship"),
     )
 
