@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkseg.operators import images as I
@@ -23,9 +23,15 @@ def ingest_annotations(spark: SparkSession, root: str, target: str | None = None
 
 
 def one_sample_per_image(samples: DataFrame) -> DataFrame:
-    """Keep one sample per image (the first path): copies of a scene add nothing to training."""
-    best = F.min_by(F.struct(*[c for c in samples.columns if c != "image_id"]), "path")
-    return samples.groupBy("image_id").agg(best.alias("_s")).select("image_id", "_s.*")
+    """Keep one sample per image (the first path): copies of a scene add nothing to training.
+
+    A ``row_number() = 1`` window keeps the top row per image in each task
+    before the shuffle, so an image copied into many folders sends at most one
+    sample per task, and no aggregation buffer holds pixel arrays.
+    """
+    w = Window.partitionBy("image_id").orderBy("path")
+    first = samples.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+    return first.select("image_id", *[c for c in samples.columns if c != "image_id"])
 
 
 def planned_samples(
