@@ -14,6 +14,8 @@ augmentation is reproducible and independent of partitioning.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -149,11 +151,14 @@ def arrow_batch(cols: dict, fields: list[pa.Field]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(arrays, schema=pa.schema(fields))
 
 
-def _map_images(df: DataFrame, fn, out_ddl: str, out_fields: list[pa.Field]) -> DataFrame:
+def _map_images(df: DataFrame, fn, out_ddl: str, out_fields: list[pa.Field], carry: Sequence[str] = ()) -> DataFrame:
     """Run ``fn(row) -> dict`` over each row in Arrow batches, building ``out_fields``.
 
-    ``fn`` returns ``None`` to drop a row.
+    ``fn`` returns ``None`` to drop a row. The ``carry`` columns of ``df`` are
+    passed through unchanged as the input's own Arrow arrays, which needs
+    exactly one output row per input row.
     """
+    carry = list(carry)
 
     def run(batches):
         for batch in batches:
@@ -161,12 +166,20 @@ def _map_images(df: DataFrame, fn, out_ddl: str, out_fields: list[pa.Field]) ->
             for row in arrow_rows(batch):
                 out = fn(row)
                 if out is None:
+                    if carry:
+                        raise ValueError("rows cannot be dropped while columns are carried through")
                     continue
                 for name in cols:
                     cols[name].append(out[name])
-            yield arrow_batch(cols, out_fields)
+            built = arrow_batch(cols, out_fields)
+            if carry:
+                built = pa.RecordBatch.from_arrays(
+                    built.columns + [batch.column(c) for c in carry], names=built.schema.names + carry
+                )
+            yield built
 
-    return df.mapInArrow(run, out_ddl)
+    ddl = out_ddl + "".join(f", {c} {df.schema[c].dataType.simpleString()}" for c in carry)
+    return df.mapInArrow(run, ddl)
 
 
 def _image(row) -> np.ndarray:
@@ -494,17 +507,20 @@ def augment_draws(samples: DataFrame, seed: int = SEED, epoch: int = 0) -> DataF
 
 
 def augment_samples(samples: DataFrame, seed: int = SEED, training: bool = True, augment: bool = True,
-                    epoch: int = 0) -> DataFrame:
+                    epoch: int = 0, carry: Sequence[str] = ()) -> DataFrame:
     """Full random training augmentation in one fused NumPy pass per sample.
 
     Flips, quarter turns, brightness, contrast, hue and saturation in that
     order, clipped to [0, 1] once at the end. Without ``training and augment``
-    the samples are returned unchanged with null draws.
+    the samples are returned unchanged with null draws. The ``carry`` columns
+    (for example a sample's split and batch) are appended unchanged, so they
+    need no join back by path.
     """
+    carry = list(carry)
     cols = ["path", *AUGMENT_COLUMNS, "height", "width", "pixels", "mask"]
     if not (training and augment):
         nulls = [F.lit(None).cast(t).alias(c) for c, t in zip(AUGMENT_COLUMNS, ["boolean", "boolean", "int", "double", "double", "double", "double"])]
-        return samples.select("path", *nulls, "height", "width", "pixels", "mask")
+        return samples.select("path", *nulls, "height", "width", "pixels", "mask", *carry)
     drawn = augment_draws(samples, seed, epoch)
 
     def fn(row):
@@ -519,7 +535,7 @@ def augment_samples(samples: DataFrame, seed: int = SEED, training: bool = True,
         return out
 
     return _map_images(
-        drawn.select(*cols),
+        drawn.select(*cols, *carry),
         fn,
         "path string, flip_h boolean, flip_v boolean, k int, delta double, contrast double, hue double, "
         "saturation double, height int, width int, pixels array<float>, mask array<tinyint>",
@@ -537,6 +553,7 @@ def augment_samples(samples: DataFrame, seed: int = SEED, training: bool = True,
             pa.field("pixels", _F32),
             pa.field("mask", _I8),
         ],
+        carry,
     )
 
 

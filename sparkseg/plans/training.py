@@ -62,9 +62,10 @@ def prepare_training_set(
     training augmentation of the given epoch.
     """
     planned = planned_samples(spark, root, seed=seed)
-    meta = planned.select("path", "image_id", "has_ship", "split", "batch_id", "batch_pos")
-    train = I.augment_samples(planned.where(F.col("split") == "train"), seed, epoch=epoch)
-    valid = I.augment_samples(planned.where(F.col("split") == "validation"), seed, training=False)
-    augmented = train.unionByName(valid).join(meta, "path")
+    # the plan columns ride through the augmentation instead of a join back by path
+    meta = ["image_id", "has_ship", "split", "batch_id", "batch_pos"]
+    train = I.augment_samples(planned.where(F.col("split") == "train"), seed, epoch=epoch, carry=meta)
+    valid = I.augment_samples(planned.where(F.col("split") == "validation"), seed, training=False, carry=meta)
+    augmented = train.unionByName(valid)
     path = store(augmented, target)
     return spark.read.parquet(path)
