@@ -7,6 +7,8 @@ worker, not per row, and feeds the callable Arrow batches of samples.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import math
 
 import numpy as np
@@ -118,9 +120,13 @@ def score_with_prompts(samples: DataFrame, prompts: DataFrame, make_model) -> Da
     return joined.mapInPandas(run, PROMPT_OUTPUT)
 
 
-def patch_features(samples: DataFrame, patch: int = PATCH) -> DataFrame:
-    """One row per sample pixel: its zero-padded ``patch x patch x 3`` neighbourhood and mask label."""
+def patch_features(samples: DataFrame, patch: int = PATCH, carry: Sequence[str] = ()) -> DataFrame:
+    """One row per sample pixel: its zero-padded ``patch x patch x 3`` neighbourhood and mask label.
+
+    The ``carry`` columns of a sample are repeated on each of its pixel rows.
+    """
     r = patch // 2
+    carry = list(carry)
 
     def run(frames):
         for pdf in frames:
@@ -142,15 +148,17 @@ def patch_features(samples: DataFrame, patch: int = PATCH) -> DataFrame:
                             "idx": np.arange(h * w, dtype=np.int32),
                             "features": list(feats),
                             "label": mask.astype(np.float64),
+                            **{c: getattr(row, c) for c in carry},
                         }
                     )
                 )
             if out:
                 yield pd.concat(out, ignore_index=True)
 
-    return samples.select("image_id", "path", "height", "width", "pixels", "mask").mapInPandas(
+    extra = "".join(f", {c} {samples.schema[c].dataType.simpleString()}" for c in carry)
+    return samples.select("image_id", "path", "height", "width", "pixels", "mask", *carry).mapInPandas(
         run,
-        "image_id string, path string, height int, width int, idx int, features array<float>, label double",
+        "image_id string, path string, height int, width int, idx int, features array<float>, label double" + extra,
     )
 
 
@@ -166,7 +174,8 @@ def fit_segmenter(samples: DataFrame, fraction: float = 0.2, seed: int = S.SEED,
     ids = samples.select("image_id").distinct()
     split = S.random_split(ids, fraction, seed)
     # the solver passes over the pixels many times: store them once, lineage cut
-    stored = write_table(patch_features(samples).join(split, "image_id"), "segmenter_pixels")
+    # the split joins the samples, not their pixel rows, and rides along the patch explosion
+    stored = write_table(patch_features(samples.join(split, "image_id"), carry=["split"]), "segmenter_pixels")
     pixels = spark.read.parquet(stored).withColumn("features", array_to_vector("features"))
     train = pixels.where(F.col("split") == "train")
     held = pixels.where(F.col("split") == "validation")
