@@ -26,12 +26,22 @@ from sparkseg.sources.writers import write_table
 PATCH = 5
 
 
-def score_images(samples: DataFrame, make_predict_fn, height: int, width: int, batch_size: int = 64) -> DataFrame:
+def score_images(
+    samples: DataFrame,
+    make_predict_fn,
+    height: int,
+    width: int,
+    input_shape: tuple[int, int, int] = (32, 32, 3),
+    batch_size: int = 64,
+) -> DataFrame:
     """Run a segmentation model over samples; one logit grid per sample.
 
     ``make_predict_fn()`` returns ``predict(images)`` taking a float array of
-    shape ``(n, h, w, 3)`` and returning logits of shape ``(n, height*width)``
-    (or ``(n, height, width)``), row-major.
+    shape ``(n, *input_shape)`` and returning logits of shape
+    ``(n, height*width)`` (or ``(n, height, width)``), row-major. The model is
+    built once per Python worker. ``input_shape`` is the samples' own
+    ``(height, width, channels)``, as they were built; it is not read from the
+    data, which would run the whole sample pipeline an extra time.
     """
 
     def factory():
@@ -43,13 +53,8 @@ def score_images(samples: DataFrame, make_predict_fn, height: int, width: int, b
 
         return run
 
-    h = samples.select("height").first()
-    if h is None:
-        return samples.select("image_id", "path", F.lit(height).alias("height"), F.lit(width).alias("width"),
-                              F.array().cast("array<float>").alias("logits"))
-    shape = [int(h[0]), int(samples.select("width").first()[0]), 3]
     udf = predict_batch_udf(
-        factory, return_type=ArrayType(FloatType()), batch_size=batch_size, input_tensor_shapes=[shape]
+        factory, return_type=ArrayType(FloatType()), batch_size=batch_size, input_tensor_shapes=[list(input_shape)]
     )
     return samples.select(
         "image_id",

@@ -31,3 +31,29 @@ def test_fitted_segmenter_beats_a_constant(spark, medium):
     ).first()
     assert held_out["n"] > 0
     assert held_out["model"] < held_out["constant"]
+
+
+def test_score_images_applies_the_model_to_each_sample(spark, small):
+    import numpy as np
+
+    from sparkseg.operators import models as Mo
+    from sparkseg.plans import scenes
+
+    def make():
+        # made up for the test: a fixed per-pixel linear model on 32 x 32 RGB samples
+        weights = np.array([0.5, -1.0, 2.0])
+
+        def predict(images):
+            return images @ weights - 0.25
+
+        return predict
+
+    samples = scenes.samples(spark, small).limit(20).cache()
+    by_path = {r["path"]: r for r in samples.collect()}
+    scored = Mo.score_images(samples, make, 32, 32, input_shape=(32, 32, 3), batch_size=7).collect()
+    assert len(scored) == len(by_path)
+    for r in scored:
+        img = np.asarray(by_path[r["path"]]["pixels"], dtype=np.float32).reshape(32, 32, 3)
+        want = (img @ np.array([0.5, -1.0, 2.0]) - 0.25).reshape(-1)
+        np.testing.assert_allclose(np.asarray(r["logits"]), want, rtol=1e-5, atol=1e-5)
+        assert (r["height"], r["width"]) == (32, 32)
