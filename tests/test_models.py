@@ -57,3 +57,19 @@ def test_score_images_applies_the_model_to_each_sample(spark, small):
         want = (img @ np.array([0.5, -1.0, 2.0]) - 0.25).reshape(-1)
         np.testing.assert_allclose(np.asarray(r["logits"]), want, rtol=1e-5, atol=1e-5)
         assert (r["height"], r["width"]) == (32, 32)
+
+
+def test_promptable_outputs_are_normalised():
+    import numpy as np
+
+    from sparkseg.operators.models import unpack_outputs
+
+    two = np.zeros((2, 4, 4))
+    masks, scores, extra = unpack_outputs((two, [0.9, 0.1], {"iou": 0.5}))
+    assert masks.shape == (2, 4, 4) and scores == [0.9, 0.1] and extra == {"iou": "0.5"}
+    masks, scores, extra = unpack_outputs({"masks": two, "scores": np.array([[0.3, 0.4]]), "logits_low": 1})
+    assert masks.shape == (2, 4, 4) and scores == [0.3, 0.4] and extra == {"logits_low": "1"}
+    masks, scores, extra = unpack_outputs(np.ones((4, 4)))
+    assert masks.shape == (1, 4, 4) and scores == [None] and extra == {}
+    masks, scores, extra = unpack_outputs([two])
+    assert masks.shape == (2, 4, 4) and scores == [None, None] and extra == {}
