@@ -14,9 +14,22 @@ CSV_SCHEMA = "ImageId string, EncodedPixels string"
 CLEAN_STATUSES = ("ok", "empty")
 
 
-def read_annotations(spark: SparkSession, path: str) -> DataFrame:
-    """Read a label CSV (header ``ImageId,EncodedPixels``); an empty field is null."""
-    df = spark.read.csv(path, schema=CSV_SCHEMA, header=True, mode="PERMISSIVE")
+def read_annotations(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
+    """Read a label CSV (header ``ImageId,EncodedPixels``); an empty field is null.
+
+    White space inside fields is kept as written. ``multiline`` reads quoted
+    fields that hold line breaks; it makes Spark read each file whole in one
+    task, so it is off by default.
+    """
+    df = spark.read.csv(
+        path,
+        schema=CSV_SCHEMA,
+        header=True,
+        mode="PERMISSIVE",
+        multiLine=multiline,
+        ignoreLeadingWhiteSpace=False,
+        ignoreTrailingWhiteSpace=False,
+    )
     return df.select(F.col("ImageId").alias("image_id"), F.col("EncodedPixels").alias("encoded_pixels"))
 
 
