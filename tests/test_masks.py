@@ -1,8 +1,6 @@
 import os
 from collections import Counter, defaultdict
 
-import pytest
-
 from sparkseg.operators import labels as L
 from sparkseg.operators import masks as M
 from tests import bruteforce as B
