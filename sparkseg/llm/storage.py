@@ -1,0 +1,16 @@
+"""Intermediate tables on shared storage."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from sparkseg.sources.writers import write_table
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a fresh folder on shared storage and read it back.
+
+    This cuts the lineage: later steps read the table instead of computing it
+    again, also after an executor is lost.
+    """
+    return df.sparkSession.read.schema(df.schema).parquet(write_table(df, name))
