@@ -12,9 +12,11 @@ import re
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
@@ -25,9 +27,11 @@ UNKNOWN = "und"
 LETTERS = re.compile(r"[^\W\d_]{1,48}")  # longer runs of letters are scored in parts
 START = "▁"  # marks the start of a word in the vocabulary
 LONGEST_PIECE = 12
+LETTER_BITS = 21  # of a Unicode code point
 FLOOR = 1e-7  # probability of a letter that the vocabulary lacks, in every language
 CACHED_WORDS = 300_000
 WORDS_AT_ONCE = 4096
+BYTES_AT_ONCE = 4_000_000
 
 
 def vocabulary_pieces(model_file: str) -> list[str]:
@@ -41,10 +45,41 @@ def vocabulary_pieces(model_file: str) -> list[str]:
     )
 
 
+@dataclass(frozen=True)
+class PieceTree:
+    """All pieces as a prefix tree that numpy can walk for many words at once.
+
+    A step from a node along a letter is a number made of both; ``steps`` holds
+    all that exist, in order, and ``reached`` the node that each leads to.
+    """
+
+    steps: np.ndarray
+    reached: np.ndarray
+    pieces: np.ndarray  # number of the piece that ends in each node, or -1
+
+    @staticmethod
+    def of(pieces: Sequence[str]) -> PieceTree:
+        nodes = {"": 0}
+        for piece in pieces:
+            for n in range(1, len(piece) + 1):
+                nodes.setdefault(piece[:n], len(nodes))
+        steps = {nodes[p[:-1]] << LETTER_BITS | ord(p[-1]): n for p, n in nodes.items() if p}
+        order, ends = sorted(steps), np.full(len(nodes), -1)
+        ends[[nodes[p] for p in pieces]] = np.arange(len(pieces))
+        return PieceTree(np.array(order, np.int64), np.array([steps[k] for k in order], np.int64), ends)
+
+    def walk(self, nodes: np.ndarray, letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which steps exist, and the nodes that those lead to."""
+        wanted = nodes << LETTER_BITS | letters
+        at = np.searchsorted(self.steps, wanted).clip(max=max(0, len(self.steps) - 1))
+        exists = self.steps[at] == wanted if len(self.steps) else np.zeros(len(wanted), bool)
+        return exists, self.reached[at[exists]]
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     languages: tuple[str, ...]
-    pieces: dict[str, int]
+    tree: PieceTree
     probabilities: np.ndarray  # one row per piece and a last one for unknown letters, one column per language
 
 
@@ -59,21 +94,27 @@ class Lattice:
     lengths: np.ndarray
 
 
-def _lattice(words: Sequence[str], pieces: dict[str, int]) -> Lattice:
-    unknown, get = len(pieces), pieces.get
-    found: list[int] = []
-    for k, word in enumerate(words):
-        marked = START + word
-        size = len(marked)
-        for i in range(size):
-            single = get(marked[i : i + 1], unknown)
-            found += (k, i, i + 1, single)
-            for j in range(i + 2, min(i + LONGEST_PIECE, size) + 1):
-                piece = get(marked[i:j])
-                if piece is not None:
-                    found += (k, i, j, piece)
-    table = np.array(found, np.int64).reshape(-1, 4)
-    return Lattice(*table.T, np.array([len(w) + 1 for w in words]))
+def _lattice(words: Sequence[str], model: LanguageModel) -> Lattice:
+    marked = [START + word for word in words]
+    lengths = np.array([len(m) for m in marked])
+    letters = np.frombuffer("".join(marked).encode("utf-32-le"), np.uint32).astype(np.int64)
+    word = np.repeat(np.arange(len(words)), lengths)
+    place = np.arange(len(letters)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    left = lengths[word] - place  # letters from here to the end of the word
+    open_, nodes, found = np.arange(len(letters)), np.zeros(len(letters), np.int64), []
+    for size in range(1, LONGEST_PIECE + 1):
+        room = left[open_] >= size
+        open_, nodes = open_[room], nodes[room]
+        exists, reached = model.tree.walk(nodes, letters[open_ + size - 1])
+        pieces = np.full(len(open_), -1)
+        pieces[exists] = model.tree.pieces[reached]
+        if size == 1:
+            pieces[pieces < 0] = len(model.probabilities) - 1
+        is_piece = pieces >= 0
+        found.append((open_[is_piece], np.full(is_piece.sum(), size), pieces[is_piece]))
+        open_, nodes = open_[exists], reached
+    at, size, piece = (np.concatenate(parts) for parts in zip(*found))
+    return Lattice(word[at], place[at], place[at] + size, piece, lengths)
 
 
 def _pass(lattice: Lattice, weights: np.ndarray, source: np.ndarray, into: np.ndarray, order: np.ndarray) -> np.ndarray:
@@ -81,11 +122,11 @@ def _pass(lattice: Lattice, weights: np.ndarray, source: np.ndarray, into: np.nd
     width = int(lattice.lengths.max()) + 1
     reach = np.zeros((len(lattice.lengths) * width, weights.shape[1]))
     reach[order[0]] = 1.0
-    steps = np.argsort(into if order[1] > 0 else -into, kind="stable")
+    steps = np.lexsort((lattice.word, into * order[1]))
     bounds = np.flatnonzero(np.diff(into[steps])) + 1
     for group in np.split(steps, bounds):
         values = reach[lattice.word[group] * width + source[group]] * weights[group]
-        # pieces are listed word by word, so those that end in one place stand together
+        # the pieces of one word that end in one place stand together
         starts = np.flatnonzero(np.r_[True, np.diff(lattice.word[group]) != 0])
         at = lattice.word[group][starts] * width + into[group[0]]
         reach[at] += np.add.reduceat(values, starts, axis=0)
@@ -104,7 +145,7 @@ def word_log_probabilities(words: Sequence[str], model: LanguageModel) -> np.nda
     by_length = np.argsort([len(w) for w in words], kind="stable")
     for i in range(0, len(words), WORDS_AT_ONCE):
         chosen = by_length[i : i + WORDS_AT_ONCE]
-        lattice = _lattice([words[k] for k in chosen], model.pieces)
+        lattice = _lattice([words[k] for k in chosen], model)
         reach = _forward(lattice, model.probabilities[lattice.piece])
         out[chosen] = np.log(np.maximum(reach[np.arange(len(chosen)), lattice.lengths], 1e-300))
     return out
@@ -115,7 +156,7 @@ def expected_pieces(words: Sequence[str], counts: np.ndarray, languages: np.ndar
     total = np.zeros_like(model.probabilities)
     for i in range(0, len(words), WORDS_AT_ONCE):
         some, count, language = words[i : i + WORDS_AT_ONCE], counts[i : i + WORDS_AT_ONCE], languages[i : i + WORDS_AT_ONCE]
-        lattice = _lattice(some, model.pieces)
+        lattice = _lattice(some, model)
         weights = model.probabilities[lattice.piece, language[lattice.word]][:, None]
         width = int(lattice.lengths.max()) + 1
         before = _forward(lattice, weights)[:, :, 0]
@@ -140,7 +181,7 @@ def fit(
     pieces: Sequence[str],
     text_col: str = "text",
     lang_col: str = "lang",
-    max_documents: int = 20_000,
+    max_documents: int = 4_000,
     rounds: int = 2,
 ) -> LanguageModel:
     """Learn piece probabilities from texts with a known language by expectation-maximisation.
@@ -154,8 +195,7 @@ def fit(
     languages = {r["lang"]: r["n"] for r in known.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
     names = tuple(sorted(languages))
     number = {name: k for k, name in enumerate(names)}
-    lookup = {piece: k for k, piece in enumerate(pieces)}
-    model = LanguageModel(names, lookup, np.full((len(pieces) + 1, len(names)), 1.0 / (len(pieces) + 1)))
+    model = LanguageModel(names, PieceTree.of(pieces), np.full((len(pieces) + 1, len(names)), 1.0 / (len(pieces) + 1)))
     if not names:
         return model
     # every language gets the same room, so a rare one is not crowded out
@@ -200,7 +240,7 @@ def fit(
         table = sums.agg(F.sum("n").alias("n")).toPandas()  # at most one row per piece and language
         total = np.zeros_like(model.probabilities)
         total[table["piece"], table["language"]] = table["n"]
-        model = LanguageModel(names, lookup, _normalised(total))
+        model = LanguageModel(names, model.tree, _normalised(total))
     return model
 
 
@@ -212,22 +252,29 @@ class WordScores:
         self.rows: dict[str, int] = {}
         self.table = np.empty((0, len(model.languages)))
 
-    def total(self, words: list[str]) -> np.ndarray:
-        """Summed log probabilities of ``words`` per language."""
-        new = [w for w in set(words) if w not in self.rows]
+    def _rows(self, words: list[str]) -> np.ndarray:
+        if len(self.rows) > CACHED_WORDS:
+            self.rows, self.table = {}, self.table[:0]
+        new = [w for w in dict.fromkeys(words) if w not in self.rows]
         if new:
-            if len(self.rows) > CACHED_WORDS:
-                self.rows, self.table = {}, self.table[:0]
-                new = list(set(words))
-            filled = len(self.rows)
-            if filled + len(new) > len(self.table):
-                grown = np.empty((2 * (filled + len(new)), self.table.shape[1]))
-                grown[:filled] = self.table[:filled]
-                self.table = grown
-            self.table[filled : filled + len(new)] = word_log_probabilities(new, self.model)
-            self.rows.update(zip(new, range(filled, filled + len(new))))
-        chosen = np.fromiter(map(self.rows.__getitem__, words), np.int64, len(words))
-        return self.table[chosen].sum(axis=0)
+            self.rows.update(zip(new, range(len(self.table), len(self.table) + len(new))))
+            self.table = np.concatenate([self.table, word_log_probabilities(new, self.model)])
+        return np.fromiter(map(self.rows.__getitem__, words), np.int64, len(words))
+
+    def totals(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Number of words, and their summed log probabilities per language, of each text."""
+        letters = pc.replace_substring_regex(pc.utf8_lower(texts), r"\PL+", " ")
+        parts = pc.split_pattern(letters, " ")
+        coded = parts.flatten().dictionary_encode()
+        # an empty part stands before and after the first and last word
+        found = [LETTERS.findall(p) for p in coded.dictionary.to_pylist()]
+        counts = np.array([len(f) for f in found])
+        table = np.zeros((len(found), len(self.model.languages)))
+        rows = self._rows(list(chain.from_iterable(found)))
+        np.add.at(table, np.repeat(np.arange(len(found)), counts), self.table[rows])
+        codes = coded.indices.to_numpy()
+        firsts = np.r_[0, np.cumsum(pc.list_value_length(parts).to_numpy())[:-1]].astype(np.int64)
+        return np.add.reduceat(counts[codes], firsts), np.add.reduceat(table[codes], firsts, axis=0)
 
 
 def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
@@ -243,23 +290,18 @@ def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> D
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scores = WordScores(model)
         for batch in batches:
-            # words of many texts are scored together, as a short text alone has few new ones
-            texts = [LETTERS.findall((t or "").lower()) for t in batch.column(text_col).to_pylist()] if model.languages else []
+            texts = pc.fill_null(batch.column(text_col), "")
+            best = [(UNKNOWN, 0.0)] * batch.num_rows
+            ends = np.cumsum(pc.binary_length(texts).to_numpy().astype(np.int64) + 1)
             i = 0
-            while i < len(texts):
-                j, held = i, 0
-                while j < len(texts) and held < 200_000:
-                    held += len(texts[j])
-                    j += 1
-                scores.total([w for words in texts[i:j] for w in words])
-                texts[i:j] = [scores.total(words) if words else None for words in texts[i:j]]
+            while i < len(texts) and model.languages:
+                j = max(i + 1, int(np.searchsorted(ends, (ends[i - 1] if i else 0) + BYTES_AT_ONCE)))
+                for k, (n, total) in enumerate(zip(*scores.totals(texts[i:j])), i):
+                    if n:
+                        chances = np.exp(total - total.max())
+                        top = int(chances.argmax())
+                        best[k] = (model.languages[top], float(chances[top] / chances.sum()))
                 i = j
-            best = [(UNKNOWN, 0.0)] * batch.num_rows
-            for k, total in enumerate(texts):
-                if total is not None:
-                    chances = np.exp(total - total.max())
-                    top = int(chances.argmax())
-                    best[k] = (model.languages[top], float(chances[top] / chances.sum()))
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array([b[0] for b in best], pa.string()), pa.array([b[1] for b in best], pa.float64())],
                 [*batch.schema.names, "lang_pred", "score"],

@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 CACHED_PARTS = 500_000
 BATCH_BYTES = 4_000_000
 
+#: Where the tokenizer begins a new word without white space.
+EDGES = r"(?i:'s|'t|'re|'ve|'m|'ll|'d)|[^\p{L}\p{N}\s]+|\p{N}"
 #: How the tokenizer cuts a lower-case text into words, if it has no character of ``UNUSUAL``.
 WORDS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[^\W\d_]+|\d|(?:[^\w\s]+|_+)+")
 #: Separators that only Python takes for white space, capitals whose lower case depends on their
@@ -40,11 +42,11 @@ def byte_letters() -> dict[int, str]:
 class WordEncoder:
     """Token ids of whole texts for a lower-casing tokenizer that encodes word by word.
 
-    White space always parts words, so a text's ids are those of its
-    space-separated parts in order. Each different part is encoded once and
-    remembered, which saves most of the work on long runs of text. Parts that
-    the word pattern may not cut as the tokenizer does go through the
-    tokenizer's own whole procedure.
+    A text is cut where the tokenizer cuts it, and each different part is
+    encoded once and remembered, which saves most of the work on long runs of
+    text. Parts that the word pattern may not read as the tokenizer does go
+    through the tokenizer's own whole procedure, and so do texts with special
+    tokens or with characters that are yet to be composed.
     """
 
     def __init__(self, tokenizer_file: str) -> None:
@@ -73,8 +75,7 @@ class WordEncoder:
         lower = part.lower()
         if part.isalpha() and part.isascii():
             return self._word(lower)
-        usual = UNUSUAL.isdisjoint(part) and "<|" not in part
-        if not usual or not unicodedata.is_normalized("NFC", part):
+        if not UNUSUAL.isdisjoint(part):
             return self.tokenizer.encode(part, add_special_tokens=False).ids
         return list(chain.from_iterable(map(self._word, WORDS.findall(lower))))
 
@@ -88,7 +89,10 @@ class WordEncoder:
         """The ids of each text of a string array without nulls."""
         if len(self.rows) > CACHED_PARTS:
             self._forget()
-        parts = pc.split_pattern(texts, " ")
+        whole = [
+            k for k, t in enumerate(texts.to_pylist()) if "<|" in t or not unicodedata.is_normalized("NFC", t)
+        ]
+        parts = pc.split_pattern(pc.replace_substring_regex(texts, EDGES, r" \0 "), " ")
         coded = parts.flatten().dictionary_encode()
         distinct = coded.dictionary.to_pylist()
         new = [p for p in distinct if p not in self.rows]
@@ -100,7 +104,10 @@ class WordEncoder:
         past = np.r_[0, np.cumsum(sizes)]
         ids = self.ids[np.repeat(starts - past[:-1], sizes) + np.arange(past[-1])]
         bounds = past[np.cumsum(pc.list_value_length(parts).to_numpy())]
-        return np.split(ids, bounds[:-1])
+        out = np.split(ids, bounds[:-1])
+        for k in whole:
+            out[k] = np.array(self.tokenizer.encode(texts[k].as_py(), add_special_tokens=False).ids, np.uint32)
+        return out
 
 
 def binary_lengths(tokens: int, longest: int) -> list[int]:
