@@ -620,7 +620,7 @@ def tta_merge(variants: DataFrame) -> DataFrame:
         F.array_sort(F.collect_list(F.struct("variant", "back"))).alias("_vs"), F.count(F.lit(1)).alias("_n")
     )
     summed = F.aggregate(
-        F.slice("_vs", 2, 7),
+        F.expr("slice(_vs, 2, size(_vs))"),
         F.element_at("_vs", 1)["back"],
         lambda acc, item: F.zip_with(acc, item["back"], lambda a, b: a + b),
     )

@@ -233,20 +233,36 @@ def resize_masks(labels: DataFrame, target: int = 256, height: int = H, width: i
     return union_runs(target_runs, ["image_id"], target)
 
 
-def _boxes_of(pieces: DataFrame, keys: Sequence[str], height: int) -> DataFrame:
-    return pieces.groupBy(*keys).agg(
-        F.min("col").cast("int").alias("x1"),
-        F.min(F.col("lo") - F.col("col") * height).cast("int").alias("y1"),
-        F.max("col").cast("int").alias("x2"),
-        F.max(F.col("hi") - 1 - F.col("col") * height).cast("int").alias("y2"),
-    )
+def _row_runs(labels: DataFrame, height: int, width: int) -> DataFrame:
+    """``(image_id, runs)`` of every ship row that covers a pixel, runs unsorted and unmerged."""
+    tokenised = R.with_tokens(ship_rows(labels).select("image_id", "encoded_pixels"))
+    rows = tokenised.select("image_id", R.runs_from_tokens(R.TOKENS, height, width).alias("runs"))
+    return rows.where(F.size("runs") > 0)
+
+
+def _row_boxes(labels: DataFrame, height: int, width: int) -> DataFrame:
+    """``(image_id, x1, y1, x2, y2)``: the inclusive box of every ship row that covers a pixel.
+
+    A run over a column's end covers the last row of one column and the first
+    of the next, so its box has the full height.
+    """
+    first, last = f"_r.lo div {height}", f"(_r.hi - 1) div {height}"
+    ends = {
+        "x1": f"array_min(transform(runs, _r -> {first}))",
+        "y1": f"array_min(transform(runs, _r -> if({first} = {last}, _r.lo % {height}, 0L)))",
+        "x2": f"array_max(transform(runs, _r -> {last}))",
+        "y2": f"array_max(transform(runs, _r -> if({first} = {last}, (_r.hi - 1) % {height}, {height - 1}L)))",
+    }
+    rows = _row_runs(labels, height, width)
+    return rows.select("image_id", *[F.expr(e).cast("int").alias(name) for name, e in ends.items()])
 
 
 def bounding_boxes(labels: DataFrame, height: int = H, width: int = H) -> DataFrame:
     """Inclusive box of each image's whole mask; ``[0,0,1,1]`` and ``is_empty`` without one."""
     ids = labels.where(F.col("image_id").isNotNull()).select("image_id").distinct()
-    pieces = column_pieces(label_runs(labels, height, width), ["image_id"], height)
-    boxes = _boxes_of(pieces, ["image_id"], height)
+    boxes = _row_boxes(labels, height, width).groupBy("image_id").agg(
+        F.min("x1").alias("x1"), F.min("y1").alias("y1"), F.max("x2").alias("x2"), F.max("y2").alias("y2")
+    )
     out = ids.join(boxes, "image_id", "left")
     return out.select(
         "image_id",
@@ -265,12 +281,7 @@ def box_prompts(labels: DataFrame, height: int = H, width: int = H) -> DataFrame
     any gets ``[{0,0,1,1}]`` and ``[0]``.
     """
     ids = labels.where(F.col("image_id").isNotNull()).select("image_id").distinct()
-    ships = ship_rows(labels).select("image_id", "encoded_pixels").withColumn(
-        "ship", F.monotonically_increasing_id()
-    )
-    runs = explode_runs(ships, ["image_id", "ship"], height, width)
-    boxes = _boxes_of(column_pieces(runs, ["image_id", "ship"], height), ["image_id", "ship"], height)
-    per_image = boxes.groupBy("image_id").agg(
+    per_image = _row_boxes(labels, height, width).groupBy("image_id").agg(
         F.array_sort(F.collect_list(F.struct("x1", "y1", "x2", "y2"))).alias("boxes")
     )
     out = ids.join(per_image, "image_id", "left")
@@ -285,13 +296,13 @@ def box_prompts(labels: DataFrame, height: int = H, width: int = H) -> DataFrame
 
 
 def ship_areas(labels: DataFrame, height: int = H, width: int = H) -> DataFrame:
-    """Area of every ship row (distinct pixels of its own runs), repeats kept: ``(image_id, ship, area)``.
+    """``(image_id, area)``: distinct pixels of every ship row's own runs, repeated rows kept.
 
-    Rows covering no pixel are left out.
+    Rows covering no pixel are left out. Runs are visited by their start; each
+    adds what lies beyond the furthest end so far.
     """
-    ships = ship_rows(labels).select("image_id", "encoded_pixels").withColumn(
-        "ship", F.monotonically_increasing_id()
+    area = F.expr(
+        "aggregate(sort_array(runs), struct(0L as reached, 0L as area), (s, r) -> struct("
+        "greatest(s.reached, r.hi) as reached, s.area + greatest(0L, r.hi - greatest(s.reached, r.lo)) as area), s -> s.area)"
     )
-    runs = explode_runs(ships, ["image_id", "ship"], height, width)
-    pieces = column_pieces(runs, ["image_id", "ship"], height)
-    return pieces.groupBy("image_id", "ship").agg(F.sum(F.col("hi") - F.col("lo")).alias("area"))
+    return _row_runs(labels, height, width).select("image_id", area.alias("area"))

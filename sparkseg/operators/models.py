@@ -7,7 +7,7 @@ worker, not per row, and feeds the callable Arrow batches of samples.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 import math
 
@@ -71,29 +71,23 @@ PROMPT_OUTPUT = (
 )
 
 
-def unpack_outputs(out):
-    """Normalise a promptable model's output to ``(masks, scores, extra)``.
+def mask_rows(output: Mapping) -> list[tuple]:
+    """``(mask_index, height, width, logits, score, extra)`` of each mask that a model returned.
 
-    Accepts a tuple or list ``(masks, scores[, extra])``, a dict with
-    ``masks`` (and optional ``scores`` and other keys) or bare masks.
+    ``output["masks"]`` holds logits of shape (masks, height, width).
+    ``output["scores"]`` may hold the model's own estimate per mask, and
+    ``output["extra"]`` notes that go with all of them.
     """
-    extra = {}
-    if isinstance(out, dict):
-        masks = out["masks"]
-        scores = out.get("scores")
-        extra = {str(k): str(v) for k, v in out.items() if k not in ("masks", "scores")}
-    elif isinstance(out, (tuple, list)):
-        masks = out[0]
-        scores = out[1] if len(out) > 1 else None
-        if len(out) > 2 and isinstance(out[2], dict):
-            extra = {str(k): str(v) for k, v in out[2].items()}
-    else:
-        masks, scores = out, None
-    masks = np.asarray(masks, dtype=np.float32)
-    if masks.ndim == 2:
-        masks = masks[None]
-    scores = [None] * len(masks) if scores is None else [float(s) for s in np.asarray(scores).reshape(-1)]
-    return masks, scores, extra
+    masks = np.asarray(output["masks"], dtype=np.float32)
+    if masks.ndim != 3:
+        raise ValueError(f"masks must have shape (masks, height, width), not {masks.shape}")
+    scores = np.full(len(masks), np.nan) if output.get("scores") is None else np.asarray(output["scores"], dtype=float)
+    notes = {str(name): str(value) for name, value in (output.get("extra") or {}).items()}
+    _, height, width = masks.shape
+    return [
+        (index, height, width, grid.ravel(), None if np.isnan(score) else float(score), notes)
+        for index, (grid, score) in enumerate(zip(masks, scores, strict=True))
+    ]
 
 
 def score_with_prompts(samples: DataFrame, prompts: DataFrame, make_model) -> DataFrame:
@@ -101,8 +95,9 @@ def score_with_prompts(samples: DataFrame, prompts: DataFrame, make_model) -> Da
 
     ``make_model()`` returns ``model(image, boxes, labels)`` with ``image``
     of shape (h, w, 3), ``boxes`` (k, 4) as inclusive ``x1, y1, x2, y2`` on
-    the label canvas and ``labels`` (k,). Its output is normalised by
-    :func:`unpack_outputs`.
+    the label canvas and ``labels`` (k,). It returns a mapping as
+    :func:`mask_rows` reads it; models with other outputs need a small
+    adapter in ``make_model``.
     """
     joined = samples.join(prompts, "image_id").select(
         "image_id", "path", "height", "width", "pixels", "boxes", "labels"
@@ -115,9 +110,8 @@ def score_with_prompts(samples: DataFrame, prompts: DataFrame, make_model) -> Da
             for r in pdf.itertuples(index=False):
                 img = np.asarray(r.pixels, dtype=np.float32).reshape(r.height, r.width, 3)
                 boxes = np.array([[b["x1"], b["y1"], b["x2"], b["y2"]] for b in r.boxes], dtype=np.int32)
-                masks, scores, extra = unpack_outputs(model(img, boxes, np.asarray(r.labels, dtype=np.int32)))
-                for i, m in enumerate(masks):
-                    rows.append((r.image_id, r.path, i, m.shape[0], m.shape[1], m.reshape(-1), scores[i], extra))
+                output = model(img, boxes, np.asarray(r.labels, dtype=np.int32))
+                rows += [(r.image_id, r.path, *row) for row in mask_rows(output)]
             yield pd.DataFrame(
                 rows, columns=["image_id", "path", "mask_index", "height", "width", "logits", "score", "extra"]
             )

@@ -99,33 +99,13 @@ def latest_per_image_model(preds: DataFrame, columns: list[str] | None = None) -
     return ranked.where(F.col("_rn") == 1).drop("_rn")
 
 
-# Largest model registry read to the driver as a literal list (a registry is a handful of rows).
-MAX_REGISTERED_MODELS = 1000
-
-
-def registry_ids(models: DataFrame) -> Column:
-    """The registered model ids as a literal array.
-
-    The registry is a small fixed table (a handful of models), so its ids are
-    read once and every image is paired with each of them in place.
-    """
-    found = models.select("model_id").distinct().limit(MAX_REGISTERED_MODELS + 1).collect()
-    if len(found) > MAX_REGISTERED_MODELS:
-        raise ValueError(
-            f"the model registry holds more than {MAX_REGISTERED_MODELS} models; "
-            "pair images with models through a join instead"
-        )
-    ids = sorted(r["model_id"] for r in found)
-    return F.array(*[F.lit(i).cast("bigint") for i in ids]) if ids else F.array().cast("array<bigint>")
-
-
 def pair_predictions(image_ids: DataFrame, preds: DataFrame, models: DataFrame) -> DataFrame:
     """Every (labelled image, registered model) with the model's latest output, if any."""
     per_key = preds.groupBy("image_id", "model_id").agg(
         F.max_by("prediction_id", F.struct("scored_at", "prediction_id")).alias("prediction_id"),
         F.count(F.lit(1)).alias("scorings"),
     )
-    pairs = image_ids.select("image_id", F.explode(registry_ids(models)).alias("model_id"))
+    pairs = image_ids.select("image_id").crossJoin(models.select("model_id").distinct())
     out = pairs.join(per_key, ["image_id", "model_id"], "left")
     return out.select(
         "image_id",

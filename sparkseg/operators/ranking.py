@@ -7,6 +7,10 @@ instead: a big group is split over many sorted partitions. Each row's rank is
 its position within its partition plus the number of rows of the same group
 in earlier partitions. Those counts come from a table with one row per
 (partition, group) pair, which is small whenever the groups are few.
+
+Spark samples the rows to choose the ranges, and would choose others if it
+partitioned them again. The partitioned rows are therefore stored once, and
+both the counts and the ranks are taken from that table.
 """
 
 from __future__ import annotations
@@ -17,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkseg.session import shuffle_partitions
+from sparkseg.sources.writers import stored
 
 ColumnLike = str | Column
 
@@ -33,6 +38,7 @@ def rank_rows(
 
     ``order`` should make rows unique inside a group; rows tied on every
     ordering column still get distinct ranks, in an unspecified order.
+    Calling this runs a job that writes the rows below the checkpoint folder.
     ``few_groups`` says that the number of groups is small and bounded (for
     example two classes or a registry of models); the per-partition count
     table is then broadcast. Otherwise Spark picks the join at run time.
@@ -49,6 +55,7 @@ def rank_rows(
             F.monotonically_increasing_id() - F.shiftleft(F.col("_pid").cast("bigint"), 33),
         )
     )
+    ordered = stored(ordered, "ranked_rows")
     counts = ordered.groupBy("_pid", *within).agg(
         F.count(F.lit(1)).alias("_n"), F.min("_local").alias("_first")
     )

@@ -59,17 +59,18 @@ def test_score_images_applies_the_model_to_each_sample(spark, small):
         assert (r["height"], r["width"]) == (32, 32)
 
 
-def test_promptable_outputs_are_normalised():
+def test_rows_of_promptable_outputs():
     import numpy as np
-
-    from sparkseg.operators.models import unpack_outputs
-
-    two = np.zeros((2, 4, 4))
-    masks, scores, extra = unpack_outputs((two, [0.9, 0.1], {"iou": 0.5}))
-    assert masks.shape == (2, 4, 4) and scores == [0.9, 0.1] and extra == {"iou": "0.5"}
-    masks, scores, extra = unpack_outputs({"masks": two, "scores": np.array([[0.3, 0.4]]), "logits_low": 1})
-    assert masks.shape == (2, 4, 4) and scores == [0.3, 0.4] and extra == {"logits_low": "1"}
-    masks, scores, extra = unpack_outputs(np.ones((4, 4)))
-    assert masks.shape == (1, 4, 4) and scores == [None] and extra == {}
-    masks, scores, extra = unpack_outputs([two])
-    assert masks.shape == (2, 4, 4) and scores == [None, None] and extra == {}
+    import pytest
+
+    from sparkseg.operators.models import mask_rows
+
+    two = np.arange(24.0).reshape(2, 3, 4)
+    first, second = mask_rows({"masks": two, "scores": [0.9, 0.1], "extra": {"steps": 2}})
+    assert first[:3] == (0, 3, 4) and first[4:] == (0.9, {"steps": "2"})
+    assert second[3].tolist() == two[1].ravel().tolist() and second[4] == 0.1
+    assert [row[4:] for row in mask_rows({"masks": two})] == [(None, {}), (None, {})]
+    with pytest.raises(ValueError):
+        mask_rows({"masks": two[0]})
+    with pytest.raises(ValueError):
+        mask_rows({"masks": two, "scores": [0.5]})

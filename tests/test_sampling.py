@@ -128,3 +128,32 @@ def test_ranks_split_a_big_group_over_partitions(spark):
     for g in (True, False):
         ranked = sorted((r["v"], r["r"]) for r in out.where(F.col("g") == g).collect())
         assert [r for _, r in ranked] == list(range(1, 2501))
+
+
+@pytest.fixture(scope="module")
+def many_images(spark):
+    """Enough rows for Spark to sample only some of them when it chooses ranges."""
+    rows = spark.range(400_000, numPartitions=16)
+    return rows.select(
+        F.format_string("%09x.jpg", F.col("id")).alias("image_id"), (F.col("id") % 5 == 0).alias("has_ship"), F.rand(1).alias("carried")
+    )
+
+
+def test_ranks_are_exact_on_many_rows_with_carried_columns(spark, many_images):
+    from sparkseg.operators.ranking import rank_rows
+
+    out = rank_rows(many_images.withColumn("k", F.md5("image_id")), ["k"], name="r", num_partitions=16)
+    found = out.groupBy("r").agg(F.first("carried"), F.count(F.lit(1)).alias("n")).agg(F.count("r"), F.min("r"), F.max("r"), F.max("n")).first()
+    assert tuple(found) == (400_000, 1, 400_000, 1)
+
+
+def test_balanced_classes_are_exact_on_many_rows(spark, many_images):
+    out = S.balance_classes(many_images)
+    found = out.agg(F.count("carried"), F.count_distinct("position"), F.max("position"), F.count_if("has_ship")).first()
+    assert tuple(found) == (160_000, 160_000, 160_000, 80_000)
+
+
+def test_train_val_plan_is_exact_on_many_rows(spark, many_images):
+    place = F.col("batch_id") * 32 + F.col("batch_pos")
+    out = S.train_val_plan(many_images).groupBy("split").agg(F.count("has_ship"), F.count_distinct(place), F.max(place))
+    assert {tuple(r) for r in out.collect()} == {("train", 128_000, 128_000, 127_999), ("validation", 80_000, 80_000, 79_999)}
