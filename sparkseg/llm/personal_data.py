@@ -150,31 +150,29 @@ def votes(text: str, span: Span) -> tuple[str, int, int, int]:
 def estimate(counts: Mapping[tuple[str, int, int, int], int], rounds: int = 100) -> dict[tuple, float]:
     """Chance that a candidate with a given pattern of votes is personal data.
 
-    A labeler's reliability is how often it votes each way on true and on
-    false spans. Expectation-maximisation finds it, together with the share of
-    true spans per kind, from how often the labelers agree. Pseudo-counts
-    favour labelers that are right more often than not, which also settles
-    corpora with few candidates.
+    A labeler's reliability is how often it is right when it votes, on true
+    and on false spans; having no opinion says nothing. Expectation-maximisation
+    finds it, together with the share of true spans per kind, from how often
+    the labelers agree. Pseudo-counts favour labelers that are right more often
+    than not, which also settles corpora with few candidates.
     """
     patterns = sorted(counts)
     n = np.array([counts[p] for p in patterns], float)
     kind = np.array([KINDS.index(p[0]) for p in patterns], int)
-    vote = np.array([p[1:] for p in patterns], int).reshape(-1, 3) + 1
-    # rows: false or true span; columns: vote against, none, for
-    prior = np.array([[6.0, 6.0, 2.0], [1.0, 6.0, 7.0]])
-    rates = np.repeat((prior / prior.sum(axis=1, keepdims=True))[:, None, :], 3, axis=1)
+    vote = np.array([p[1:] for p in patterns], int).reshape(-1, 3)
+    # chance of a vote for personal data, on false and on true spans
+    prior = np.array([[2.0, 8.0], [8.0, 2.0]]) * max(1.0, n.sum() / 100)
+    rates = np.repeat((prior[:, :1] / prior.sum(axis=1, keepdims=True)), 3, axis=1)
     shares = np.full(len(KINDS), 0.5)
     chance = np.zeros(len(patterns))
     for _ in range(rounds):
-        true, false = shares[kind], 1 - shares[kind]
-        for k in range(3):
-            true, false = true * rates[1, k, vote[:, k]], false * rates[0, k, vote[:, k]]
+        sides = np.where(vote > 0, rates[:, None, :], np.where(vote < 0, 1 - rates[:, None, :], 1.0)).prod(axis=2)
+        false, true = sides * np.stack([1 - shares[kind], shares[kind]])
         chance = true / (true + false)
         shares = (1 + np.bincount(kind, n * chance, len(KINDS))) / (2 + np.bincount(kind, n, len(KINDS)))
-        for side, weight in ((0, n * (1 - chance)), (1, n * chance)):
-            for k in range(3):
-                seen = prior[side] + np.bincount(vote[:, k], weight, 3)
-                rates[side, k] = seen / seen.sum()
+        for side, weight in enumerate((n * (1 - chance), n * chance)):
+            in_favour, against = weight @ (vote > 0), weight @ (vote < 0)
+            rates[side] = (prior[side, 0] + in_favour) / (prior[side].sum() + in_favour + against)
     return dict(zip(patterns, chance.tolist()))
 
 
