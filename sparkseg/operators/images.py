@@ -627,3 +627,18 @@ def tta_merge(variants: DataFrame) -> DataFrame:
     return grouped.select(
         "prediction_id", F.transform(summed, lambda s: (s / F.col("_n")).cast("float")).alias("logits")
     )
+
+
+def scene_duplicates(files: DataFrame) -> DataFrame:
+    """Files held under several paths: one row per content and image id among its paths.
+
+    Contents are compared by digest and length, so no file is moved. The
+    smallest path names a content.
+    """
+    image_id = F.substring_index("path", "/", -1)
+    held = files.select("path", image_id.alias("image_id"), F.sha2("content", 256).alias("digest"), F.octet_length("content").cast("bigint").alias("bytes"))
+    per_id = held.distinct().groupBy("digest", "bytes", "image_id").agg(F.count(F.lit(1)).alias("copies"), F.min("path").alias("path"))
+    groups = per_id.groupBy("digest", "bytes").agg(F.sum("copies").alias("files"), F.min("path").alias("first_path"))
+    return groups.where("files > 1").join(per_id.drop("path"), ["digest", "bytes"]).select(
+        "first_path", "image_id", "bytes", "files", "copies"
+    )

@@ -306,3 +306,34 @@ def ship_areas(labels: DataFrame, height: int = H, width: int = H) -> DataFrame:
         "greatest(s.reached, r.hi) as reached, s.area + greatest(0L, r.hi - greatest(s.reached, r.lo)) as area), s -> s.area)"
     )
     return _row_runs(labels, height, width).select("image_id", area.alias("area"))
+
+
+def ship_area_histogram(labels: DataFrame, height: int = H, width: int = H) -> DataFrame:
+    """Ships and their pixels per area bucket; buckets double in width, from 1, 2, 4, ... pixels."""
+    buckets = ship_areas(labels, height, width).groupBy(F.expr("shiftleft(1L, length(bin(area)) - 1)").alias("min_area"))
+    counted = buckets.agg(F.count(F.lit(1)).alias("ships"), F.sum("area").alias("pixels"))
+    return counted.select("min_area", (2 * F.col("min_area") - 1).alias("max_area"), "ships", "pixels")
+
+
+def label_overlap_report(labels: DataFrame, height: int = H, width: int = H) -> DataFrame:
+    """Per image with overlapping ships: its ships, covered and multiply covered pixels, and most ships on one.
+
+    Rows of an image with the same tokens are one ship. Along each canvas
+    column, the number of ships rises where a piece begins and falls where it
+    ends; a column has few such places, however many ships an image has.
+    """
+    tokens = F.array_join(R.tokens(F.col("encoded_pixels")), " ")
+    ships = ship_rows(labels).select("image_id", tokens.alias("encoded_pixels")).distinct()
+    runs = explode_runs(ships.withColumn("ship", F.md5("encoded_pixels")), ["image_id", "ship"], height, width)
+    pieces = column_pieces(runs, ["image_id", "ship"], height)
+    counts = pieces.select("image_id", "ship").distinct().groupBy("image_id").agg(F.count(F.lit(1)).alias("ships"))
+    steps = pieces.select("image_id", "col", F.explode(F.expr("array(struct(lo as at, 1L as step), struct(hi as at, -1L as step))")).alias("s"))
+    steps = steps.groupBy("image_id", "col", F.col("s.at").alias("at")).agg(F.sum("s.step").alias("step"))
+    along = Window.partitionBy("image_id", "col").orderBy("at")
+    spans = steps.select("image_id", F.sum("step").over(along).alias("depth"), (F.lead("at").over(along) - F.col("at")).alias("pixels"))
+    covered = spans.where("depth > 0").groupBy("image_id").agg(
+        F.sum("pixels").alias("pixels"),
+        F.sum(F.when(F.col("depth") > 1, F.col("pixels"))).alias("overlap_pixels"),
+        F.max("depth").alias("max_ships"),
+    )
+    return covered.where("max_ships > 1").join(counts, "image_id").select("image_id", "ships", "pixels", "overlap_pixels", "max_ships")

@@ -171,3 +171,13 @@ def approx_distinct_images(spark: SparkSession, root: str, rsd: float = 0.01) ->
         F.lit("predictions").alias("source"), F.approx_count_distinct("image_id", rsd).alias("images")
     )
     return labelled.unionByName(predicted)
+
+
+def ship_area_histogram(spark: SparkSession, root: str) -> DataFrame:
+    """Exact distribution of single-ship areas in buckets of doubling width."""
+    return M.ship_area_histogram(read_labels(spark, root))
+
+
+def label_overlap_report(spark: SparkSession, root: str) -> DataFrame:
+    """Images whose labelled ships overlap, and by how much."""
+    return M.label_overlap_report(read_labels(spark, root))

@@ -58,27 +58,16 @@ def attach_images(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_scene_files(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
-    """Decode the scene folder into an image table and a quarantine table.
+    """Decode the scene folder into a table of images and of files that are none.
 
-    Decoded rasters go to ``<target>/images`` and files that are not complete
-    images, with path, size, time and reason, to ``<target>/quarantine``.
-    Both are replaced on a rerun. Returns the image table.
+    The table is stored once, in the folders ``decoded=true`` for rasters and
+    ``decoded=false`` for files that are not complete images, with the reason.
+    A rerun replaces what ``target`` held; without a target every run has a
+    folder of its own. Returns the images.
     """
-    files = read_scene_files(spark, root)
-    decoded = S.decode_scenes(files)
-    # decode once, write both outputs from the stored result
-    staged = write_table(decoded, "scene_decode", None if target is None else f"{target}/_staged")
-    base = staged.rsplit("/", 1)[0] if target is None else target
-    table = spark.read.parquet(staged)
-    write_table(
-        table.where("decoded").select("path", "image_id", "height", "width", "channels", "data"), "images", f"{base}/images"
-    )
-    write_table(
-        table.where(~F.col("decoded")).select("path", "image_id", "length", "modification_time", "reason"),
-        "quarantine",
-        f"{base}/quarantine",
-    )
-    return spark.read.parquet(f"{base}/images")
+    path = write_table(S.decode_scenes(read_scene_files(spark, root)), "scene_images", target, partition_by=["decoded"])
+    images = spark.read.parquet(path).where("decoded = 'true'")
+    return images.select("path", "image_id", "height", "width", "channels", "data")
 
 
 def resize_images(spark: SparkSession, root: str, target: int = 32) -> DataFrame:
@@ -169,3 +158,8 @@ def overlay_masks(spark: SparkSession, root: str) -> DataFrame:
 def tta_variants(spark: SparkSession, root: str) -> DataFrame:
     """The eight flip-and-turn variants of every sample."""
     return I.tta_variants(samples(spark, root))
+
+
+def scene_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Scene files with identical content under different paths."""
+    return I.scene_duplicates(read_scene_files(spark, root))

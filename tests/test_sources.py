@@ -7,6 +7,7 @@ import os
 import tempfile
 import zipfile
 
+from sparkseg.plans import scenes
 from sparkseg.sources import archives as A
 from sparkseg.sources.annotations import read_annotations
 from sparkseg.sources.writers import write_table
@@ -63,3 +64,9 @@ def test_write_table_rerun_replaces(spark):
     write_table(spark.range(10), "t", target)
     write_table(spark.range(3), "t", target)
     assert spark.read.parquet(target).count() == 3
+
+
+def test_scene_ingests_do_not_disturb_each_other(spark, small, medium):
+    first = scenes.ingest_scene_files(spark, small)
+    n = first.count()
+    assert scenes.ingest_scene_files(spark, medium).count() > n == first.count()
