@@ -77,7 +77,8 @@ def _matrix(column: pa.Array | pd.Series) -> np.ndarray:
 
 def best_of(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int) -> pd.DataFrame:
     """The ``k`` vectors with the largest inner product for each query, ties to the smaller id."""
-    products = queries @ vectors.T
+    # products of a few hundred queries at a time keep the matrix small
+    products = (row for i in range(0, len(queries), 256) for row in queries[i : i + 256] @ vectors.T)
     rows: dict[str, list[np.ndarray]] = {"query_id": [], "vec_id": [], "score": []}
     for query, query_id, row in zip(queries, query_ids, products):
         row = np.where(ids == query_id, -np.inf, row)
@@ -113,7 +114,7 @@ def usable_vectors(table: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     return rows.where(F.size("vector") == (sizes["size"] if sizes else 0)).dropDuplicates(["id"])
 
 
-def fit(vectors: DataFrame, k: int, tables: int = 2, success: float = 0.85, bucket_rows: int = 4096, sampled: int = 64, seed: int = 7) -> HashFamily:
+def fit(vectors: DataFrame, k: int, tables: int = 2, success: float = 0.85, bucket_rows: int = 32_768, sampled: int = 64, seed: int = 7) -> HashFamily:
     """Choose hash functions for ``(id, vector)``.
 
     ``sampled`` vectors are compared with all others to learn how alike the
@@ -154,7 +155,7 @@ def nearest(
     vector_col: str = "embedding",
     tables: int = 2,
     success: float = 0.85,
-    block_rows: int = 8192,
+    block_rows: int = 32_768,
 ) -> DataFrame:
     """The ``k`` rows of ``table`` with the largest inner product for each query row.
 
