@@ -19,7 +19,6 @@ import zlib
 import numpy as np
 
 SIGNATURE = b"\x89PNG\r\n\x1a\n"
-JPEG_MAGIC = b"\xff\xd8\xff"
 
 # Stored colour layout by PNG colour type.
 KINDS = {0: "grey", 2: "rgb", 3: "rgb", 4: "grey_alpha", 6: "rgba"}

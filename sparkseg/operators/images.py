@@ -25,6 +25,7 @@ from sparkseg.functions import draws as D
 from sparkseg.functions import grids as G
 from sparkseg.functions import png
 from sparkseg.functions import raster as X
+from sparkseg.functions import rle as R
 from sparkseg.operators import labels as L
 from sparkseg.operators import masks as M
 from sparkseg.sources import scenes as S
@@ -42,7 +43,7 @@ def file_name(path_col: str = "path"):
 def list_images(files: DataFrame, root: str) -> DataFrame:
     """Files directly in ``root`` whose names end in ``.jpg`` (content not read)."""
     prefix = root if root.endswith("/") else root + "/"
-    name = F.substring(F.col("path"), len(prefix) + 1, 1 << 20)
+    name = F.expr(f"substring(path, {len(prefix) + 1})")
     return files.select("path", "length").where(
         F.col("path").startswith(prefix) & ~name.contains("/") & name.endswith(".jpg")
     ).select("path", name.alias("image_id"), "length")
@@ -92,16 +93,13 @@ def missing_images(labels: DataFrame, probe: DataFrame) -> DataFrame:
     )
 
 
-def labelled_files(files: DataFrame, labels: DataFrame) -> DataFrame:
-    """Files whose name is a labelled image id, before any decoding."""
-    ids = labels.where(F.col("image_id").isNotNull()).select("image_id").distinct()
-    return files.withColumn("image_id", file_name()).join(ids, "image_id", "left_semi").drop("image_id")
-
-
 def attach_images(labels: DataFrame, files: DataFrame) -> DataFrame:
-    """Labelled images paired with each of their decodable files."""
+    """Labelled images paired with each of their decodable files.
+
+    Files are decoded where they are read; only their sizes are shuffled.
+    """
     summary = L.image_summary(labels).select("image_id", "has_ship")
-    probe = S.decode_scenes(labelled_files(files, labels), with_data=False).where("decoded")
+    probe = S.decode_scenes(files, with_data=False).where("decoded")
     return probe.join(summary, "image_id").select("image_id", "path", "has_ship", "height", "width")
 
 
@@ -235,19 +233,6 @@ def normalize_pixels(decoded: DataFrame) -> DataFrame:
     )
 
 
-def _with_grid_truth(decoded: DataFrame, labels: DataFrame, h, w) -> DataFrame:
-    """Attach each image's label mask sampled on an h x w grid as ``truth`` cell indexes."""
-    grids = decoded.select("image_id", F.lit(h).alias("h") if isinstance(h, int) else F.col(h).alias("h"),
-                           F.lit(w).alias("w") if isinstance(w, int) else F.col(w).alias("w"))
-    truth = M.grid_truth(labels, grids)
-    hcol = F.lit(h) if isinstance(h, int) else F.col(h)
-    wcol = F.lit(w) if isinstance(w, int) else F.col(w)
-    joined = decoded.withColumn("_h", hcol).withColumn("_w", wcol).join(
-        truth.withColumnRenamed("h", "_h").withColumnRenamed("w", "_w"), ["image_id", "_h", "_w"], "left"
-    )
-    return joined.drop("_h", "_w")
-
-
 def decode_resized(files: DataFrame, target: int = 32) -> DataFrame:
     """Decode and resize in one pass: ``(path, image_id, pixels)`` of every decodable file.
 
@@ -258,14 +243,14 @@ def decode_resized(files: DataFrame, target: int = 32) -> DataFrame:
 
     def fn(row):
         try:
-            _, rgb = png.decode(row["content"] or b"")
+            _, rgb = S.rgb_of(row)
         except png.DecodeError:
             return None
         img = X.bilinear(rgb, target, target) / 255.0
         return {"path": row["path"], "image_id": row["image_id"], "pixels": img.astype(np.float32).reshape(-1)}
 
     return _map_images(
-        files.select("path", file_name().alias("image_id"), "content"),
+        S.opened(files).select("path", file_name().alias("image_id"), *S.PIXEL_SOURCE),
         fn,
         "path string, image_id string, pixels array<float>",
         [pa.field("path", pa.string()), pa.field("image_id", pa.string()), pa.field("pixels", _F32)],
@@ -275,16 +260,16 @@ def decode_resized(files: DataFrame, target: int = 32) -> DataFrame:
 def build_samples(labels: DataFrame, files: DataFrame, target: int = 32) -> DataFrame:
     """Model-ready samples of labelled scenes: resized normalised pixels and the resized mask.
 
-    Only files named after a labelled image are decoded, and each is resized
-    in the same pass, so the join with the masks shuffles ``target`` x
-    ``target`` samples rather than full rasters. The mask of a target cell is
-    the label mask at the cell's centre.
+    Every file is decoded and resized where it is read, and one join with the
+    labelled images and their masks then drops the unlabelled ones: only
+    ``target`` x ``target`` samples are shuffled, no file contents. The mask
+    of a target cell is the label mask at the cell's centre.
     """
-    small = decode_resized(labelled_files(files, labels), target)
+    small = decode_resized(files, target)
     ids = labels.where(F.col("image_id").isNotNull()).select("image_id").distinct()
     grids = ids.select("image_id", F.lit(target).alias("h"), F.lit(target).alias("w"))
     truth = M.grid_truth(labels, grids).select("image_id", "truth")
-    with_truth = small.join(truth, "image_id", "left")
+    with_truth = small.join(ids.join(truth, "image_id", "left"), "image_id")
 
     def fn(row):
         return {
@@ -331,26 +316,76 @@ def check_sample_shapes(samples: DataFrame, channels: int = 3) -> DataFrame:
     )
 
 
-def overlay_masks_uint8(labels: DataFrame, files: DataFrame, colour=(255, 0, 0)) -> DataFrame:
-    """8-bit review images at native size: ``(3*colour + 7*v) div 10`` on ship pixels."""
-    decoded = S.scenes(labelled_files(files, labels))
-    with_truth = _with_grid_truth(decoded, labels, "height", "width")
+def overlay_masks_uint8(labels: DataFrame, files: DataFrame, colour=(255, 0, 0), canvas: int = R.CANVAS_SIZE) -> DataFrame:
+    """8-bit review images at native size: ``(3*colour + 7*v) div 10`` on ship pixels.
+
+    A pixel shows a ship if the label mask covers the canvas at the pixel's
+    centre. Stored contents are joined with the masks, then decoded and
+    blended in one pass. A mask has at most half as many intervals as the
+    canvas has pixels.
+    """
+    ids = labels.where(F.col("image_id").isNotNull()).select("image_id").distinct()
+    masks = M.union_masks(labels).groupBy("image_id").agg(F.collect_list("lo").alias("starts"), F.collect_list("hi").alias("ends"))
+    named = S.opened(files).select("path", file_name().alias("image_id"), *S.PIXEL_SOURCE)
     col = np.array(colour, dtype=np.int32)
 
     def fn(row):
-        img = _image(row).astype(np.int32)
-        mask = X.mask_from_cells(row["truth"], row["height"], row["width"]).astype(bool)
-        img[mask] = (3 * col + 7 * img[mask]) // 10
-        return {"path": row["path"], "height": row["height"], "width": row["width"], "data": img.astype(np.uint8).tobytes()}
+        try:
+            _, rgb = S.rgb_of(row)
+        except png.DecodeError:
+            return None
+        h, w = rgb.shape[:2]
+        img = rgb.astype(np.int32)
+        if row["starts"] is not None:
+            change = np.zeros(canvas * canvas + 1, dtype=np.int8)
+            np.add.at(change, row["starts"], 1)
+            np.add.at(change, row["ends"], -1)
+            covered = np.cumsum(change[:-1], dtype=np.int8).reshape(canvas, canvas)  # column, row
+            columns, rows = ((2 * np.arange(n) + 1) * canvas // (2 * n) for n in (w, h))
+            mask = covered[np.ix_(columns, rows)].T > 0
+            img[mask] = (3 * col + 7 * img[mask]) // 10
+        return {"path": row["path"], "height": h, "width": w, "data": img.astype(np.uint8).tobytes()}
 
     return _map_images(
-        with_truth.select("path", "height", "width", "data", "truth"),
+        named.join(ids.join(masks, "image_id", "left"), "image_id"),
         fn,
         "path string, height int, width int, data binary",
         [pa.field("path", pa.string()), pa.field("height", pa.int32()), pa.field("width", pa.int32()), pa.field("data", pa.binary())],
     )
 
 
+def channel_statistics(files: DataFrame) -> DataFrame:
+    """Mean and standard deviation of each colour channel over all complete JPEG files.
+
+    Values are scaled to [0, 1] and every image weighs the same, whatever its
+    size. Returns ``(channel, images, mean, std)``, and no rows if no file is
+    a complete image.
+    """
+    moments = pa.list_(pa.float64())
+
+    def fn(row):
+        try:
+            _, rgb = S.rgb_of(row)
+        except png.DecodeError:
+            return None
+        values = rgb.reshape(-1, 3) / 255.0
+        return {"means": values.mean(axis=0), "squares": (values**2).mean(axis=0)}
+
+    per_image = _map_images(
+        S.opened(files.where(S.is_jpeg())).select(*S.PIXEL_SOURCE),
+        fn,
+        "means array<double>, squares array<double>",
+        [pa.field("means", moments), pa.field("squares", moments)],
+    )
+    names = F.array(*[F.lit(name) for name in ("red", "green", "blue")])
+    channels = per_image.select(F.inline(F.arrays_zip(names.alias("channel"), "means", "squares")))
+    return channels.toDF("channel", "mean", "square").groupBy("channel").agg(
+        F.count(F.lit(1)).alias("images"),
+        F.avg("mean").alias("mean"),
+        F.sqrt(F.greatest(F.avg("square") - F.avg("mean") * F.avg("mean"), F.lit(0.0))).alias("std"),
+    )
+
+
 # ------------------------------------------------------------------- samples
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sparkseg.operators import images as I
 from sparkseg.sources import scenes as S
-from sparkseg.sources.tables import read_labels, read_scene_files
+from sparkseg.sources.tables import read_labels, read_scene_files, read_table
 from sparkseg.sources.writers import write_table
 
 # Folder the scene files were listed from.
@@ -163,3 +163,8 @@ def tta_variants(spark: SparkSession, root: str) -> DataFrame:
 def scene_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Scene files with identical content under different paths."""
     return I.scene_duplicates(read_scene_files(spark, root))
+
+
+def normalization_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Mean and standard deviation of each colour channel over the captured JPEG scenes."""
+    return I.channel_statistics(read_table(spark, root, "scene_jpegs"))

@@ -10,11 +10,17 @@ few dozen rows so each batch stays small.
 
 from __future__ import annotations
 
+import uuid
+
+import numpy as np
 import pyarrow as pa
+import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkseg.functions import png
+from sparkseg.session import new_output_dir
+from sparkseg.sources.writers import stored
 
 PROBE_FIELDS = [
     pa.field("path", pa.string()),
@@ -45,6 +51,87 @@ def _ddl(fields) -> str:
     return ", ".join(f"{f.name} {_DDL[f.name]}" for f in fields)
 
 
+def is_jpeg(content: str = "content"):
+    """Whether a file has the first and the last two bytes of a complete JPEG file."""
+    return F.expr(f"startswith({content}, X'FFD8') AND endswith({content}, X'FFD9')")
+
+
+def _copy_files(folder: str):
+    """The ``mapInArrow`` body that writes each ``content`` to a file below ``folder`` named by its ``key``."""
+
+    def run(batches):
+        fs, base = pafs.FileSystem.from_uri(folder)
+        for batch in batches:
+            for key, content in zip(batch.column("key").to_pylist(), batch.column("content").to_pylist()):
+                # file systems limit the length of one name, so long keys span folders
+                parts = [key[i : i + 200] for i in range(0, len(key), 200)]
+                target = "/".join([base, *parts]) + ".jpg"
+                if fs.get_file_info(target).type != pafs.FileType.NotFound:
+                    continue  # an earlier attempt of this task wrote it
+                parent = target.rsplit("/", 1)[0]
+                fs.create_dir(parent, recursive=True)
+                # readers skip names that begin with an underscore: a file appears once it is whole
+                started = f"{parent}/_{uuid.uuid4().hex}"
+                with fs.open_output_stream(started) as out:
+                    out.write(content)
+                fs.move(started, target)
+            yield pa.RecordBatch.from_arrays([batch.column("key")], names=["key"])
+
+    return run
+
+
+def opened(files: DataFrame) -> DataFrame:
+    """The listing with what :func:`rgb_of` needs to give each file's pixels.
+
+    Adds ``height, width, n_channels, raw``: the pixels of JPEG files. Spark
+    decodes JPEG only when it reads files, so JPEG contents held in a table
+    are first copied to files on shared storage; a listing without any costs
+    one look at the first and last bytes. All other files keep their
+    ``content``, with nulls beside it.
+    """
+    spark = files.sparkSession
+    listed = [c for c in ("path", "length", "modification_time") if c in files.columns]
+    pixels = ["int", "int", "int", "binary"]
+    nulls = [F.lit(None).cast(t).alias(n) for n, t in zip(("height", "width", "n_channels", "raw"), pixels)]
+    if not files.agg(F.bool_or(is_jpeg())).first()[0]:
+        return files.select(*listed, "content", *nulls)
+    # the row id keeps repeated rows of a listing apart
+    told = [F.unix_micros(c).alias(c) if c == "modification_time" else F.col(c) for c in listed]
+    key = F.hex(F.to_json(F.struct(*told, F.monotonically_increasing_id().alias("row")))).alias("key")
+    folder = new_output_dir(spark, "jpeg_files")
+    jpegs = files.where(is_jpeg()).select(key, "content")
+    copied = stored(jpegs.mapInArrow(_copy_files(folder), "key string"), "jpeg_keys")
+
+    anchor = folder.rsplit("/", 1)[-1] + "/"
+    below = F.substring_index("image.origin", anchor, -1)
+    images = spark.read.format("image").options(recursiveFileLookup=True, ignoreCorruptFiles=True).load(folder)
+    decoded = images.where("image.height > 0").select(
+        F.regexp_replace(below, r"/|\.jpg$", "").alias("key"),
+        F.lit(None).cast("binary").alias("content"),
+        "image.height", "image.width", F.col("image.nChannels").alias("n_channels"), F.col("image.data").alias("raw"),
+    )
+    # files that do not decode keep their first bytes, which no decoder takes for an image
+    broken = copied.join(decoded.select("key"), "key", "left_anti").select("key", F.expr("X'FFD8'").alias("content"), *nulls)
+    types = {"path": "string", "length": "bigint", "modification_time": "bigint"}
+    row = F.from_json(F.unhex("key").cast("string"), ", ".join(f"{c} {types[c]}" for c in listed))
+    both = decoded.unionByName(broken).withColumn("_row", row)
+    back = [
+        F.timestamp_micros(f"_row.{c}").alias(c) if c == "modification_time" else F.col(f"_row.{c}").alias(c) for c in listed
+    ]
+    others = files.where(~F.coalesce(is_jpeg(), F.lit(False))).select(*listed, "content", *nulls)
+    return others.unionByName(both.select(*back, "content", "height", "width", "n_channels", "raw"))
+
+
+def rgb_of(row: dict) -> tuple[str, np.ndarray]:
+    """``(kind, rgb)`` of a row of :func:`opened`; raises ``png.DecodeError`` if the file is no complete image."""
+    if row["raw"] is None:
+        return png.decode(row["content"] or b"")
+    return {1: "grey", 3: "rgb", 4: "rgba"}[row["n_channels"]], _rgb(row["raw"], row["height"], row["width"], row["n_channels"])
+
+
+PIXEL_SOURCE = ["content", "height", "width", "n_channels", "raw"]
+
+
 def _decoder(with_data: bool, carry: list[str] = ()):
     """The ``mapInArrow`` body and its output DDL.
 
@@ -58,32 +145,20 @@ def _decoder(with_data: bool, carry: list[str] = ()):
         for batch in batches:
             carried = [batch.column(name) for name in carry]
             cols = {f.name: [] for f in fields}
-            paths = batch.column("path").to_pylist()
-            lengths = batch.column("length").to_pylist()
-            contents = batch.column("content")
-            for i, path in enumerate(paths):
-                content = contents[i].as_py() or b""
+            for i in range(batch.num_rows):
+                source = {name: batch.column(name)[i].as_py() for name in PIXEL_SOURCE}
+                row = dict.fromkeys(cols) | {
+                    "path": batch.column("path")[i].as_py(),
+                    "length": batch.column("length")[i].as_py(),
+                }
                 try:
-                    kind, rgb = png.decode(content)
-                    reason = None
-                    h, w = rgb.shape[:2]
-                    lo, hi = int(rgb.min()), int(rgb.max())
-                    data = rgb.tobytes()
+                    row["kind"], rgb = rgb_of(source)
+                    row["height"], row["width"] = rgb.shape[:2]
+                    row["min_value"], row["max_value"] = int(rgb.min()), int(rgb.max())
+                    row["data"] = rgb.tobytes() if with_data else None
                 except png.DecodeError:
-                    kind, rgb = "undecodable", None
-                    reason = "empty" if not content else "undecodable"
-                    h = w = lo = hi = data = None
-                row = {
-                    "path": path,
-                    "length": lengths[i],
-                    "kind": kind,
-                    "reason": reason,
-                    "height": h,
-                    "width": w,
-                    "min_value": lo,
-                    "max_value": hi,
-                    "data": data,
-                }
+                    row["kind"] = "undecodable"
+                    row["reason"] = "undecodable" if source["content"] else "empty"
                 for name in cols:
                     cols[name].append(row[name])
             decoded = pa.RecordBatch.from_pydict(cols, schema=schema)
@@ -110,7 +185,7 @@ def decode_scenes(files: DataFrame, with_data: bool = True) -> DataFrame:
     carry = ["modification_time"] if "modification_time" in files.columns else []
     run, ddl = _decoder(with_data, carry)
     ddl += "".join(f", {name} timestamp" for name in carry)
-    decoded = files.select("path", "length", "content", *carry).mapInArrow(run, ddl)
+    decoded = opened(files).select("path", "length", *PIXEL_SOURCE, *carry).mapInArrow(run, ddl)
     decoded = decoded.withColumn("decoded", F.col("kind") != "undecodable")
     cols = [
         "path",
@@ -151,9 +226,13 @@ def list_folder(spark: SparkSession, folder: str, pattern: str = "*.jpg", recurs
     )
 
 
-def _bgr_to_rgb(batches):
-    import numpy as np
+def _rgb(raw: bytes, height: int, width: int, channels: int) -> np.ndarray:
+    """Pixels as Spark's image source stores them, blue first, as an (height, width, 3) array, red first."""
+    a = np.frombuffer(raw, dtype=np.uint8).reshape(height, width, channels)
+    return np.ascontiguousarray(np.repeat(a, 3, axis=2) if channels == 1 else a[..., 2::-1])
+
 
+def _bgr_to_rgb(batches):
     for batch in batches:
         out = []
         hs = batch.column("height").to_pylist()
@@ -161,9 +240,7 @@ def _bgr_to_rgb(batches):
         cs = batch.column("n_channels").to_pylist()
         raw = batch.column("raw")
         for i in range(batch.num_rows):
-            a = np.frombuffer(raw[i].as_py(), dtype=np.uint8).reshape(hs[i], ws[i], cs[i])
-            rgb = np.repeat(a[..., :1], 3, axis=2) if cs[i] == 1 else a[..., 2::-1]
-            out.append(np.ascontiguousarray(rgb).tobytes())
+            out.append(_rgb(raw[i].as_py(), hs[i], ws[i], cs[i]).tobytes())
         yield pa.RecordBatch.from_arrays(
             [batch.column("path"), batch.column("height"), batch.column("width"), pa.array(out, pa.binary())],
             names=["path", "height", "width", "data"],
