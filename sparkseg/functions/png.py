@@ -55,41 +55,41 @@ def _chunks(data: bytes):
 
 def _unfilter(raw: memoryview, rows: int, row_bytes: int, bpp: int) -> np.ndarray:
     """Undo the per-scanline filters of one image pass: (rows, row_bytes) uint8."""
+    lines = np.frombuffer(raw, dtype=np.uint8).reshape(rows, row_bytes + 1)
+    kinds = lines[:, 0]
+    if kinds.max() > 4:
+        raise DecodeError("bad filter type")
+    if kinds.max() > 2:
+        return _unfilter_diagonals(lines[:, 1:].reshape(rows, -1, bpp), kinds).reshape(rows, row_bytes)
     out = np.zeros((rows, row_bytes), dtype=np.uint8)
     prior = np.zeros(row_bytes, dtype=np.int32)
-    stride = row_bytes + 1
-    for r in range(rows):
-        line = raw[r * stride : (r + 1) * stride]
-        ftype = line[0]
-        x = np.frombuffer(line, dtype=np.uint8, offset=1).astype(np.int32)
-        if ftype == 0:
-            cur = x
-        elif ftype == 1:
-            cur = _sub(x, bpp)
-        elif ftype == 2:
-            cur = (x + prior) & 0xFF
-        elif ftype == 3:
-            cur = x.copy()
-            for i in range(row_bytes):
-                left = cur[i - bpp] if i >= bpp else 0
-                cur[i] = (cur[i] + ((left + prior[i]) >> 1)) & 0xFF
-        elif ftype == 4:
-            cur = x.copy()
-            for i in range(row_bytes):
-                a = cur[i - bpp] if i >= bpp else 0
-                b = prior[i]
-                c = prior[i - bpp] if i >= bpp else 0
-                p = a + b - c
-                pa, pb, pc = abs(p - a), abs(p - b), abs(p - c)
-                pred = a if (pa <= pb and pa <= pc) else (b if pb <= pc else c)
-                cur[i] = (cur[i] + pred) & 0xFF
-        else:
-            raise DecodeError("bad filter type")
-        out[r] = cur
-        prior = cur
+    for r, kind in enumerate(kinds):
+        x = lines[r, 1:].astype(np.int32)
+        prior = x if kind == 0 else _sub(x, bpp) if kind == 1 else (x + prior) & 0xFF
+        out[r] = prior
     return out
 
 
+def _unfilter_diagonals(x: np.ndarray, kinds: np.ndarray) -> np.ndarray:
+    """Undo any filters of (rows, pixels, bytes) values.
+
+    A pixel needs its left, upper and upper left neighbours, so all pixels of
+    one diagonal can be restored together.
+    """
+    rows, width, _ = x.shape
+    out = np.zeros((rows + 1, width + 1, x.shape[2]), dtype=np.int16)
+    for d in range(rows + width - 1):
+        r = np.arange(max(0, d - width + 1), min(rows, d + 1))
+        c = d - r
+        left, up, corner = out[r + 1, c], out[r, c + 1], out[r, c]
+        to_left, to_up, to_corner = abs(up - corner), abs(left - corner), abs(left + up - 2 * corner)
+        nearest = np.where(to_up <= to_corner, up, corner)
+        nearest = np.where((to_left <= to_up) & (to_left <= to_corner), left, nearest)
+        guess = np.choose(kinds[r][:, None], [np.zeros_like(left), left, up, (left + up) >> 1, nearest])
+        out[r + 1, c + 1] = (x[r, c] + guess) & 0xFF
+    return out[1:, 1:].astype(np.uint8)
+
+
 def _sub(x: np.ndarray, bpp: int) -> np.ndarray:
     n = len(x)
     pad = (-n) % bpp
@@ -182,22 +182,3 @@ def decode(data: bytes) -> tuple[str, np.ndarray]:
         colour = samples[..., :1] if ctype in (0, 4) else samples[..., :3]
         rgb = np.repeat(colour, 3, axis=2) if colour.shape[2] == 1 else colour
     return KINDS[ctype], np.ascontiguousarray(rgb, dtype=np.uint8)
-
-
-def encode(rgb: np.ndarray, filter_type: int = 0) -> bytes:
-    """Encode an (h, w, 3) uint8 array as an 8-bit RGB PNG (no filtering beyond ``filter_type`` 0 or 2)."""
-    h, w, _ = rgb.shape
-    rows = rgb.reshape(h, w * 3).astype(np.int32)
-    lines = []
-    prior = np.zeros(w * 3, dtype=np.int32)
-    for r in range(h):
-        cur = rows[r]
-        body = cur if filter_type == 0 else (cur - prior) & 0xFF
-        lines.append(bytes([filter_type]) + body.astype(np.uint8).tobytes())
-        prior = cur
-
-    def chunk(kind: bytes, body: bytes) -> bytes:
-        return struct.pack(">I", len(body)) + kind + body + struct.pack(">I", zlib.crc32(kind + body) & 0xFFFFFFFF)
-
-    ihdr = struct.pack(">IIBBBBB", w, h, 8, 2, 0, 0, 0)
-    return SIGNATURE + chunk(b"IHDR", ihdr) + chunk(b"IDAT", zlib.compress(b"".join(lines))) + chunk(b"IEND", b"")

@@ -153,6 +153,39 @@ def validate_labels(labels: DataFrame, height: int = R.CANVAS_SIZE, width: int =
     )
 
 
+WHITE_SPACE = r"[\x09-\x0D\x20\xA0]+"
+
+
+def repaired_labels(labels: DataFrame, height: int = R.CANVAS_SIZE, width: int = R.CANVAS_SIZE) -> DataFrame:
+    """Every label row with its repaired id and RLE, and the ``status`` of these.
+
+    Ids lose outer white space and upper case; tokens of an RLE are joined by
+    single spaces. Nothing left gives null. The columns as they were written
+    stay as ``written_id`` and ``written_pixels``.
+    """
+    outer = F.regexp_replace("image_id", f"^{WHITE_SPACE}|{WHITE_SPACE}$", "")
+    spaced = F.trim(F.regexp_replace("encoded_pixels", WHITE_SPACE, " "))
+    repaired = labels.select(
+        F.col("image_id").alias("written_id"),
+        F.col("encoded_pixels").alias("written_pixels"),
+        F.nullif(F.lower(outer), F.lit("")).alias("image_id"),
+        F.nullif(spaced, F.lit("")).alias("encoded_pixels"),
+    )
+    return R.with_tokens(repaired).withColumn("status", R.status_from_tokens("image_id", R.TOKENS, height, width)).drop(R.TOKENS)
+
+
+def clean_labels(repaired: DataFrame) -> DataFrame:
+    """The distinct well-formed rows of :func:`repaired_labels`.
+
+    An image keeps its empty row only if none of its rows, malformed ones
+    included, tells of a ship.
+    """
+    ships = repaired.where("status = 'ok'").select("image_id", "encoded_pixels").distinct()
+    told = repaired.where(F.col("encoded_pixels").isNotNull()).select("image_id").distinct()
+    empty = repaired.where("status = 'empty'").select("image_id", "encoded_pixels").distinct()
+    return ships.unionByName(empty.join(told, "image_id", "left_anti"))
+
+
 def explore_annotations(labels: DataFrame) -> DataFrame:
     """Images and covered canvas pixels per ship count, zero included.
 

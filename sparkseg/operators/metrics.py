@@ -271,3 +271,66 @@ def evaluate_predictions(preds: DataFrame, labels: DataFrame) -> DataFrame:
         f_beta_of(F.col("tp"), F.col("fp"), F.col("fn")).alias("f2"),
         "bce",
     )
+
+
+def tune_threshold(preds: DataFrame, labels: DataFrame) -> DataFrame:
+    """Per model, a logit threshold with the best pooled pixel F2 over all real thresholds.
+
+    A cell is predicted when its logit is above the threshold, so only the
+    logits themselves, 0 and one value below all logits can matter. Cells are
+    counted per distinct logit, and the counts above each logit are summed in
+    two steps: over value ranges, of which a model has at most 131,072, and
+    inside each range. No task holds all logits of a model.
+    """
+    cells = attach_truth(latest_labelled(preds, labels), labels).select(
+        "model_id",
+        F.inline(
+            F.expr(
+                "concat(transform(logits, _z -> struct(double(_z) AS logit, 1L AS cells, 0L AS ships)), "
+                "transform(truth, _i -> struct(double(element_at(logits, _i + 1)) AS logit, 0L AS cells, 1L AS ships)))"
+            )
+        ),
+    )
+    # an even threshold at 0 is always a candidate, also where no cell has that logit
+    zero = cells.select("model_id").distinct().selectExpr("model_id", "0D AS logit", "0L AS cells", "0L AS ships")
+    near = "greatest(-1e6D, least(1e6D, logit))"
+    counted = (
+        cells.unionByName(zero)
+        .groupBy("model_id", (F.col("logit") + F.lit(0.0)).alias("logit"))
+        .agg(F.sum("cells").alias("cells"), F.sum("ships").alias("ships"))
+        .withColumn("span", F.expr(f"CAST(floor({near} / (1 + abs({near})) * 65536) AS INT)"))
+    )
+    spans = counted.groupBy("model_id", "span").agg(F.sum("cells").alias("cells"), F.sum("ships").alias("ships"))
+    higher = Window.partitionBy("model_id").orderBy(F.desc("span")).rowsBetween(Window.unboundedPreceding, -1)
+    every = Window.partitionBy("model_id")
+    spans = spans.select(
+        "model_id",
+        "span",
+        F.coalesce(F.sum("cells").over(higher), F.lit(0)).alias("cells_higher"),
+        F.coalesce(F.sum("ships").over(higher), F.lit(0)).alias("ships_higher"),
+        F.sum("ships").over(every).alias("all_ships"),
+    )
+    inside = Window.partitionBy("model_id", "span").orderBy(F.desc("logit")).rowsBetween(Window.unboundedPreceding, 0)
+    summed = counted.select(
+        "model_id", "span", "logit", "cells", "ships",
+        F.sum("cells").over(inside).alias("cells_to"), F.sum("ships").over(inside).alias("ships_to"),
+    ).join(spans, ["model_id", "span"])
+    # each logit as the threshold leaves out its own cells; a value just below takes them in,
+    # which is a threshold of its own only below the lowest logit
+    at = "struct(logit AS threshold, cells_higher + cells_to - cells AS predicted, ships_higher + ships_to - ships AS tp)"
+    below = "struct(logit - abs(logit) - 1 AS threshold, cells_higher + cells_to AS predicted, ships_higher + ships_to AS tp)"
+    finite = summed.where(F.abs("logit") < float("inf"))
+    lowest = finite.groupBy("model_id", "all_ships").agg(F.min_by(F.expr(below), "logit").alias("c"))
+    tried = finite.select("model_id", "all_ships", F.expr(at).alias("c")).unionByName(lowest).select(
+        "model_id",
+        "c.threshold",
+        "c.tp",
+        (F.col("c.predicted") - F.col("c.tp")).alias("fp"),
+        (F.col("all_ships") - F.col("c.tp")).alias("fn"),
+    ).withColumn("f2", f_beta_of(F.col("tp"), F.col("fp"), F.col("fn")))
+    best = tried.groupBy("model_id").agg(
+        F.max_by(F.struct("threshold", "tp", "fp", "fn"), F.struct("f2", "threshold")).alias("b"),
+        F.max("f2").alias("best_f2"),
+        F.max(F.when(F.col("threshold") == 0, F.col("f2"))).alias("f2_at_zero"),
+    )
+    return best.select("model_id", "b.*", "best_f2", "f2_at_zero")

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sparkseg.operators import metrics as E
 from sparkseg.operators import predictions as P
+from sparkseg.operators import ships as D
+from sparkseg.session import new_output_dir
 from sparkseg.sources.tables import read_labels, read_models, read_predictions
-from sparkseg.sources.writers import write_table
+from sparkseg.sources.writers import stored, write_table
 
 
 def _scored(spark: SparkSession, root: str) -> DataFrame:
@@ -103,6 +105,31 @@ def evaluate_predictions(spark: SparkSession, root: str) -> DataFrame:
     return E.evaluate_predictions(read_predictions(spark, root), read_labels(spark, root))
 
 
+def tune_threshold(spark: SparkSession, root: str) -> DataFrame:
+    """Per model, the logit threshold with the best pixel F2 over its latest outputs."""
+    return E.tune_threshold(read_predictions(spark, root), read_labels(spark, root))
+
+
+def export_predicted_ships(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Write each model's predicted ships as a label file; return all rows.
+
+    The files are CSV with the label file's header, in one folder
+    ``model_id=...`` per model below ``target``, or below a new folder.
+    """
+    ships = stored(D.predicted_ships(D.latest_valid(read_predictions(spark, root))), "predicted_ships")
+    named = ships.withColumnsRenamed({"image_id": "ImageId", "encoded_pixels": "EncodedPixels"})
+    named.write.mode("overwrite").partitionBy("model_id").csv(
+        target or new_output_dir(spark, "predicted_label_files"),
+        header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False,
+    )
+    return ships
+
+
+def score_ship_detection(spark: SparkSession, root: str) -> DataFrame:
+    """Per model and ship size: labelled ships, found ships, predicted ships and false alarms."""
+    return D.ship_detection(D.latest_valid(read_predictions(spark, root)), read_labels(spark, root))
+
+
 LATEST_COLUMNS = ["prediction_id", "scored_at", "height", "width", "score"]
 
 

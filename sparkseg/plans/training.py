@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sparkseg.operators import images as I
 from sparkseg.operators import labels as L
 from sparkseg.operators import sampling as S
+from sparkseg.session import new_output_dir
 from sparkseg.sources.annotations import ingest_annotations as ingest
 from sparkseg.sources.annotations import read_label_table
 from sparkseg.sources.dataset import write_dataset as store
@@ -22,6 +23,22 @@ def ingest_annotations(spark: SparkSession, root: str, target: str | None = None
     return spark.read.parquet(clean).unionByName(spark.read.parquet(quarantined))
 
 
+def repair_labels(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Write one clean label table, and the malformed rows with the reason; return the clean table.
+
+    The tables are the folders ``labels`` and ``quarantine`` of ``target``, or
+    of a new folder. A rerun replaces both.
+    """
+    target = target or new_output_dir(spark, "repaired_labels")
+    repaired = L.repaired_labels(read_labels(spark, root))
+    malformed = repaired.where(~F.col("status").isin("ok", "empty"))
+    quarantined = malformed.select(
+        F.col("written_id").alias("image_id"), F.col("written_pixels").alias("encoded_pixels"), F.col("status").alias("reason")
+    )
+    write_table(quarantined, "quarantine", f"{target}/quarantine")
+    return spark.read.parquet(write_table(L.clean_labels(repaired), "labels", f"{target}/labels"))
+
+
 def one_sample_per_image(samples: DataFrame) -> DataFrame:
     """Keep one sample per image (the first path): copies of a scene add nothing to training.
 
