@@ -2,9 +2,9 @@
 
 Pages of one host come from one template. Each page's tree is aligned with a
 typical page of its host by simple tree matching. Text that stays the same at
-one place of the template on most pages belongs to the template; places whose
-text varies are slots, and the part of the template that holds most of the
-varying text is where the articles are.
+one place of the template on most pages belongs to the template. All other
+text outside menus, adverts and the like is the article, in whichever
+container it stands.
 """
 
 from __future__ import annotations
@@ -39,7 +39,6 @@ OTHER_PARTS = re.compile(
 )
 SAME_SHARE = 0.8  # of a host's pages, for text that belongs to the template
 LEAST_PAGES = 8  # of a host, before repeated text says anything
-SLOT_SHARE = 0.7  # of the varying text, for the part that holds the articles
 
 
 class Node(NamedTuple):
@@ -193,41 +192,14 @@ def _mark(node: int, text: str) -> str:
     return f"{node}:" + hashlib.blake2b(text.encode(), digest_size=8).hexdigest()
 
 
-@lru_cache(maxsize=4096)
-def article_node(template: str, volumes: tuple[tuple[int, int], ...]) -> int:
-    """The deepest container that holds most of the varying text, or -1 for the whole page."""
-    labels, children = _children(template)
-    own = dict(volumes)
-    sizes = [own.get(n - 1, 0) for n in range(len(labels))]
-    for n in range(len(labels) - 1, -1, -1):  # children come after their parents
-        sizes[n] += sum(sizes[c] for c in children[n])
-    place = 0
-    while True:
-        inner = [c for c in children[place] if labels[c].partition(".")[0] not in TEXT_BLOCKS]
-        largest = max(inner, key=lambda c: sizes[c], default=0)
-        if not largest or sizes[largest] < SLOT_SHARE * max(1, sizes[0]):
-            return place - 1
-        place = largest
-
-
-def _within(skeleton: str, top: int) -> range:
-    """The numbers of a node and all below it."""
-    depths = [int(word.partition(":")[0]) for word in skeleton.split()]
-    end = next((n for n in range(top + 1, len(depths)) if depths[n] <= depths[top]), len(depths))
-    return range(top, end)
-
-
-def article(html: str | None, template: str | None, repeated: list[str] | None, volumes: list[tuple[int, int]] | None) -> str:
+def article(html: str | None, template: str | None, repeated: list[str] | None) -> str:
     """The article of one page, given what its host's pages have in common."""
     page = Page(html or "")
     if not page.blocks:
         return ""
     matched = align(page.skeleton, template or "")
-    top = article_node(template or "", tuple(volumes or ()))
-    inside = _within(page.skeleton, matched.index(top)) if top >= 0 and top in matched else range(-1, len(page.nodes))
     constant = set(repeated or ())
-    kept = [t for n, t in page.blocks if n in inside and not (constant and _mark(matched[n] if n >= 0 else -1, t) in constant)]
-    return "\n".join(kept)
+    return "\n".join(t for n, t in page.blocks if not (constant and _mark(matched[n] if n >= 0 else -1, t) in constant))
 
 
 def host(url: str) -> Column:
@@ -238,10 +210,9 @@ def host(url: str) -> Column:
 def wrappers(pages: DataFrame) -> DataFrame:
     """What the pages of each host have in common, from ``(host, html)``.
 
-    Returns ``(host, template, repeated, volumes)``: the commonest page tree,
-    marks of texts that most pages share, and the varying text per node. All
-    pages count, exact copies once, so that many copies of one page do not
-    turn its article into a template.
+    Returns ``(host, template, repeated)``: the commonest page tree, and marks
+    of texts that most pages share. All pages count, exact copies once, so that
+    many copies of one page do not turn its article into a template.
     """
 
     def outlined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -253,12 +224,11 @@ def wrappers(pages: DataFrame) -> DataFrame:
                     pa.array([p.skeleton for p in found], pa.string()),
                     pa.array([[n for n, _ in p.blocks] for p in found], pa.list_(pa.int32())),
                     pa.array([[_mark(0, t)[2:] for _, t in p.blocks] for p in found], pa.list_(pa.string())),
-                    pa.array([[len(t) for _, t in p.blocks] for p in found], pa.list_(pa.int32())),
                 ],
-                ["host", "skeleton", "nodes", "texts", "sizes"],
+                ["host", "skeleton", "nodes", "texts"],
             )
 
-    outline = "host string, skeleton string, nodes array<int>, texts array<string>, sizes array<int>"
+    outline = "host string, skeleton string, nodes array<int>, texts array<string>"
     outlines = stored(pages.mapInArrow(outlined, outline).dropDuplicates(["host", "skeleton", "texts"]), "page_outlines")
     common = outlines.groupBy("host", "skeleton").agg(F.count(F.lit(1)).alias("n"))
     templates = common.groupBy("host").agg(
@@ -267,34 +237,26 @@ def wrappers(pages: DataFrame) -> DataFrame:
 
     def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            hosts, places, texts, sizes = [], [], [], []
+            hosts, places, texts = [], [], []
             for row in batch.to_pylist():
                 matched = align(row["skeleton"], row["template"])
                 # a text counts once per page and place
-                for node, text, size in sorted(set(zip(row["nodes"], row["texts"], row["sizes"]))):
+                for place, text in sorted({(matched[n] if n >= 0 else -1, t) for n, t in zip(row["nodes"], row["texts"])}):
                     hosts.append(row["host"])
-                    places.append(matched[node] if node >= 0 else -1)
+                    places.append(place)
                     texts.append(text)
-                    sizes.append(size)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(hosts, pa.string()), pa.array(places, pa.int32()), pa.array(texts, pa.string()), pa.array(sizes, pa.int64())],
-                ["host", "node", "text", "size"],
+                [pa.array(hosts, pa.string()), pa.array(places, pa.int32()), pa.array(texts, pa.string())], ["host", "node", "text"]
             )
 
-    blocks = outlines.join(templates, "host").mapInArrow(placed, "host string, node int, text string, size bigint")
-    texts = blocks.groupBy("host", "node", "text").agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("size"))
-    judged = texts.join(templates.select("host", "pages"), "host").withColumn(
-        "same", (F.col("pages") >= LEAST_PAGES) & (F.col("n") >= SAME_SHARE * F.col("pages"))
-    )
-    # few texts can stand on most pages, and a template has few nodes, so both lists are short
-    nodes = judged.groupBy("host", "node").agg(
-        F.collect_list(F.when(F.col("same"), F.concat_ws(":", "node", "text"))).alias("repeated"),
-        F.sum(F.when(F.col("same"), 0).otherwise(F.col("size"))).alias("size"),
-    )
-    slots = nodes.groupBy("host").agg(
-        F.flatten(F.collect_list("repeated")).alias("repeated"), F.array_sort(F.collect_list(F.struct("node", "size"))).alias("volumes")
+    blocks = outlines.join(templates, "host").mapInArrow(placed, "host string, node int, text string")
+    texts = blocks.groupBy("host", "node", "text").agg(F.count(F.lit(1)).alias("n"))
+    same = texts.join(templates.where(F.col("pages") >= LEAST_PAGES).select("host", "pages"), "host").where(
+        F.col("n") >= SAME_SHARE * F.col("pages")
     )
-    return templates.select("host", "template").join(slots, "host", "left")
+    # few texts can stand on most pages, so the lists are short
+    repeated = same.groupBy("host").agg(F.collect_list(F.concat_ws(":", "node", "text")).alias("repeated"))
+    return templates.select("host", "template").join(repeated, "host", "left")
 
 
 def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
@@ -311,8 +273,8 @@ def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", h
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            columns = [batch.column(c).to_pylist() for c in ("html", "template", "repeated", "volumes")]
-            texts = [article(h, t, r, [(v["node"], v["size"]) for v in s or ()]) for h, t, r, s in zip(*columns)]
+            columns = [batch.column(c).to_pylist() for c in ("html", "template", "repeated")]
+            texts = [article(*row) for row in zip(*columns)]
             yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("url"), pa.array(texts, pa.string())], ["id", "url", "text"])
 
     kind = rows.schema["id"].dataType.simpleString()

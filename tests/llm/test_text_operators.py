@@ -178,6 +178,17 @@ def test_main_text(spark):
     assert all(r["n_chars"] == len(r["text"]) for r in found.values())
 
 
+def test_articles_outside_the_main_container(spark):
+    page = "<body><article><h1>Title {0}</h1><p>Lead {0}</p><div class=body><p>{1}</p></div>{2}</article><p>All rights reserved</p></body>"
+    more = "".join(f"<section><h2>Part {k}</h2><p>Section {k}</p></section>" for k in range(9))
+    rows = [(k, "https://a.example/", page.format(k, f"long text {k} " * 50, more if k == 7 else "")) for k in range(10)]
+    found = main_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    for r in found:
+        k = r["page_id"]
+        sections = [line for n in range(9) for line in (f"Part {n}", f"Section {n}")] if k == 7 else []
+        assert r["text"].split("\n") == [f"Title {k}", f"Lead {k}", " ".join([f"long text {k}"] * 50), *sections]
+
+
 def test_folds(spark):
     ids = spark.createDataFrame([(k,) for k in (1, 20, 300, None)], "doc_id long")
     found = [r[0] for r in ids.select(language.in_fold("doc_id", 4, 2)).collect()]
