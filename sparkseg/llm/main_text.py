@@ -24,12 +24,27 @@ from sparkseg.sources.writers import stored
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 UNREAD = frozenset(
-    "head script style noscript template nav header footer aside form button select textarea iframe object svg canvas dialog menu".split()
+    "head title script style noscript template nav header footer aside form button select textarea iframe object svg canvas dialog menu".split()
 )
 TEXT_BLOCKS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd td th pre figcaption caption summary address blockquote".split())
 BLOCKS = TEXT_BLOCKS | frozenset("html body main article section div ul ol dl table tbody thead tfoot tr figure details fieldset hr".split())
-#: What a start tag of each kind closes when it is still open, as browsers do.
-CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+HEAD_PARTS = frozenset("base link meta title style script noscript template".split())
+ENDS_PARAGRAPH = BLOCKS | frozenset("nav header footer aside form dialog menu".split())
+CONTAINERS = BLOCKS | UNREAD
+TABLE_PARTS = frozenset("table caption thead tbody tfoot tr td th".split())
+TABLE_SCOPES = frozenset("table caption td th template object".split())  # end tags of other elements do not reach out of these
+_ITEM_ENDS = CONTAINERS - {"p", "div", "address"}
+_ROW = frozenset("caption tr td th".split())
+#: What a start tag of each kind closes when it is still open, and the elements that it does not reach out of, as in browsers.
+CLOSES: dict[str, tuple[frozenset[str], frozenset[str]]] = {
+    "body": (frozenset({"head"}), frozenset()),
+    "li": (frozenset({"li"}), _ITEM_ENDS),
+    **dict.fromkeys(("dt", "dd"), (frozenset({"dt", "dd"}), _ITEM_ENDS)),
+    **dict.fromkeys(("td", "th"), (frozenset({"caption", "td", "th"}), frozenset({"table"}))),
+    "tr": (_ROW, frozenset({"table"})),
+    **dict.fromkeys(("thead", "tbody", "tfoot"), (_ROW | {"thead", "tbody", "tfoot"}, frozenset({"table"}))),
+}
 #: Words in class, id or role that name parts other than the article.
 OTHER_PARTS = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notices?|alert|sidebar|side|widget|menu|nav\w*|breadcrumbs?"
@@ -57,8 +72,7 @@ class Page(HTMLParser):
         self.nodes: list[Node] = []
         self.blocks: list[tuple[int, str]] = []
         self.open: list[tuple[str, int]] = []  # tag, and node number or -1
-        self.skipped = 0  # tags that are open inside a part that is left out
-        self.skipped_tag = ""
+        self.left_out: int | None = None  # place in ``open`` of the outermost part that is left out
         self.words: list[str] = []
         self.feed(html)
         self.close()
@@ -74,38 +88,58 @@ class Page(HTMLParser):
             self.blocks.append((self._node(), text))
 
     def _close_to(self, place: int) -> None:
-        if any(tag in BLOCKS for tag, _ in self.open[place:]):
+        if any(tag in BLOCKS for tag, _ in self.open[place : self.left_out]):
             self._end_block()
         del self.open[place:]
+        if self.left_out is not None and place <= self.left_out:
+            self.left_out = None
+
+    def _close_before(self, tag: str) -> None:
+        """Close the elements whose end tags may be missing before a start tag."""
+        if self.open and self.open[-1][0] == "head" and tag not in HEAD_PARTS:
+            self._close_to(len(self.open) - 1)
+        if tag in ENDS_PARAGRAPH:
+            for place in range(len(self.open) - 1, -1, -1):
+                other = self.open[place][0]
+                if other == "p" or (other in HEADINGS and tag in HEADINGS):
+                    self._close_to(place)
+                    break
+                if other in CONTAINERS:
+                    break
+        if tag in CLOSES:
+            closed, limits = CLOSES[tag]
+            outermost = None
+            for place in range(len(self.open) - 1, -1, -1):
+                if self.open[place][0] in closed:
+                    outermost = place
+                elif self.open[place][0] in limits:
+                    break
+            if outermost is not None:
+                self._close_to(outermost)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if self.skipped:
-            self.skipped += tag == self.skipped_tag
-            return
+        self._close_before(tag)
         if tag in VOID:
-            if tag == "hr":
-                self._end_block()
-            elif tag == "br":
-                self.words.append(" ")
+            if self.left_out is None:
+                if tag == "hr":
+                    self._end_block()
+                elif tag == "br":
+                    self.words.append(" ")
+            return
+        if self.left_out is not None:
+            self.open.append((tag, -1))
             return
         named = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
         if tag in UNREAD or (named and tag not in ("html", "body") and OTHER_PARTS.search(named)):
-            if tag in UNREAD or tag in BLOCKS:
+            if tag in CONTAINERS:
                 self._end_block()
-            self.skipped, self.skipped_tag = 1, tag
+            self.left_out = len(self.open)
+            self.open.append((tag, -1))
             return
         if tag not in BLOCKS:
             self.open.append((tag, -1))
             return
         self._end_block()
-        closed = CLOSES.get(tag, ())
-        for place in range(len(self.open) - 1, -1, -1):
-            other = self.open[place][0]
-            if other in closed or other == "p" or (other[0] == tag[0] == "h" and other in TEXT_BLOCKS and tag in TEXT_BLOCKS):
-                self._close_to(place)
-                break
-            if other in BLOCKS:
-                break
         depth = sum(n >= 0 for _, n in self.open)
         label = tag + "." + ".".join(sorted(next((v for k, v in attrs if k == "class" and v), "").split()))
         last = self.nodes[-1] if self.nodes else None
@@ -115,18 +149,20 @@ class Page(HTMLParser):
         self.open.append((tag, len(self.nodes) - 1))
 
     def handle_endtag(self, tag: str) -> None:
-        if self.skipped:
-            self.skipped -= tag == self.skipped_tag
-            return
         for place in range(len(self.open) - 1, -1, -1):
-            if self.open[place][0] == tag:
+            other = self.open[place][0]
+            if other == tag:
                 self._close_to(place)
                 return
-            if tag not in BLOCKS and self.open[place][0] in BLOCKS:
+            if tag not in CONTAINERS and other in CONTAINERS:
+                return
+            if other in TABLE_SCOPES and (other == "table" or tag not in TABLE_PARTS):
                 return
 
     def handle_data(self, data: str) -> None:
-        if not self.skipped:
+        if self.open and self.open[-1][0] == "head" and data.strip():
+            self._close_to(len(self.open) - 1)
+        if self.left_out is None:
             self.words.append(data)
 
     @property

@@ -189,6 +189,30 @@ def test_articles_outside_the_main_container(spark):
         assert r["text"].split("\n") == [f"Title {k}", f"Lead {k}", " ".join([f"long text {k}"] * 50), *sections]
 
 
+@pytest.mark.parametrize(
+    "html",
+    [
+        "<div><p class=notice>Note<p>Article</div>",
+        "<div><p class=notice>Note<hr>Article</div>",
+        "<ul><li class=share>Share<li>Article</ul>",
+        "<ul><li class=share><p>Share<li>Article</ul>",
+        "<div><ul><li class=share>Share</ul>Article</div>",
+        "<div><section><span class=ad>Buy</section><p>Article</div>",
+        "<dl><dt class=ad>Buy<dd>Article</dl>",
+        "<table><tr class=ad><td>Buy<td>now<tr><td>Article</table>",
+        "<table><tr><td class=ad><div>Buy</div></p></section>now<td>Article</table>",
+        "<html><head><title>t</title><body><p>Article",
+        "<head><title>t</title><p>Article",
+        "<title>t</title>Article",
+        "<head><meta charset=utf-8>Article",
+        "<aside><p>Side<p>more</aside><p>Article",
+        "<aside><div>Side<aside>more</aside>still</div></aside>Article",
+    ],
+)
+def test_left_out_parts_without_end_tags(html):
+    assert [text for _, text in main_text.Page(html).blocks] == ["Article"]
+
+
 def test_folds(spark):
     ids = spark.createDataFrame([(k,) for k in (1, 20, 300, None)], "doc_id long")
     found = [r[0] for r in ids.select(language.in_fold("doc_id", 4, 2)).collect()]
