@@ -234,12 +234,14 @@ def normalize_pixels(decoded: DataFrame) -> DataFrame:
 
 
 def decode_resized(files: DataFrame, target: int = 32) -> DataFrame:
-    """Decode and resize in one pass: ``(path, image_id, pixels)`` of every decodable file.
+    """Decode and resize in one pass: ``(path, image_id, digest, pixels)`` of every decodable file.
 
     ``pixels`` is the bilinear ``target`` x ``target`` resize divided by 255,
     row-major and channel-last. A full-size raster never leaves the Python
-    worker; only the small sample does.
+    worker; only the small sample does. ``digest`` is taken from ``files``, and
+    null if they have none.
     """
+    digest = F.col("digest") if "digest" in files.columns else F.lit(None).cast("string")
 
     def fn(row):
         try:
@@ -247,23 +249,24 @@ def decode_resized(files: DataFrame, target: int = 32) -> DataFrame:
         except png.DecodeError:
             return None
         img = X.bilinear(rgb, target, target) / 255.0
-        return {"path": row["path"], "image_id": row["image_id"], "pixels": img.astype(np.float32).reshape(-1)}
+        return {**{c: row[c] for c in ("path", "image_id", "digest")}, "pixels": img.astype(np.float32).reshape(-1)}
 
     return _map_images(
-        S.opened(files).select("path", file_name().alias("image_id"), *S.PIXEL_SOURCE),
+        S.opened(files).select("path", file_name().alias("image_id"), digest.alias("digest"), *S.PIXEL_SOURCE),
         fn,
-        "path string, image_id string, pixels array<float>",
-        [pa.field("path", pa.string()), pa.field("image_id", pa.string()), pa.field("pixels", _F32)],
+        "path string, image_id string, digest string, pixels array<float>",
+        [pa.field(c, pa.string()) for c in ("path", "image_id", "digest")] + [pa.field("pixels", _F32)],
     )
 
 
-def build_samples(labels: DataFrame, files: DataFrame, target: int = 32) -> DataFrame:
+def build_samples(labels: DataFrame, files: DataFrame, target: int = 32, carry: Sequence[str] = ()) -> DataFrame:
     """Model-ready samples of labelled scenes: resized normalised pixels and the resized mask.
 
     Every file is decoded and resized where it is read, and one join with the
     labelled images and their masks then drops the unlabelled ones: only
     ``target`` x ``target`` samples are shuffled, no file contents. The mask
-    of a target cell is the label mask at the cell's centre.
+    of a target cell is the label mask at the cell's centre. With ``carry`` set
+    to ``["digest"]``, that column of ``files`` stays with each sample.
     """
     small = decode_resized(files, target)
     ids = labels.where(F.col("image_id").isNotNull()).select("image_id").distinct()
@@ -283,7 +286,7 @@ def build_samples(labels: DataFrame, files: DataFrame, target: int = 32) -> Data
         }
 
     return _map_images(
-        with_truth.select("image_id", "path", "pixels", "truth"),
+        with_truth.select("image_id", "path", "pixels", "truth", *carry),
         fn,
         "image_id string, path string, height int, width int, channels int, pixels array<float>, mask array<tinyint>",
         [
@@ -295,6 +298,7 @@ def build_samples(labels: DataFrame, files: DataFrame, target: int = 32) -> Data
             pa.field("pixels", _F32),
             pa.field("mask", _I8),
         ],
+        carry,
     )
 
 

@@ -11,6 +11,7 @@ scalars computed once from class counts.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
@@ -140,14 +141,11 @@ def take_batches(batched: DataFrame, k: int = 3) -> DataFrame:
     return batched.where(F.col("batch_id") < k)
 
 
-def train_val_plan(
-    images: DataFrame, fraction: float = 0.2, batch_size: int = 32, seed: int = SEED, epoch: int = 0
-) -> DataFrame:
-    """Split first; then balance and shuffle train; batch both splits.
+def balanced_split(images: DataFrame, fraction: float = 0.2, seed: int = SEED) -> DataFrame:
+    """Split first, then balance train: ``(image_id, has_ship, split)`` of the images kept.
 
     Validation keeps all its images, unbalanced. Train keeps its ship images
-    and exactly as many of its empty images. Rows are ranked inside each
-    split in a random order and cut into batches.
+    and exactly as many of its empty images.
 
     One ranking serves both the split and the balancing: each class is put
     in a uniformly random order, its first images go to validation, and the
@@ -162,9 +160,22 @@ def train_val_plan(
         raise ValueError(f"cannot balance the train split: {s} ship images but {e} empty ones")
     ranked = _rank_in_class(images, seed, "split")
     quota = F.when(F.col("has_ship"), F.lit(q_ship)).otherwise(F.lit(q_empty))
-    kept = ranked.where(F.col("has_ship") | (F.col("_r") <= q_empty + s)).select(
+    return ranked.where(F.col("has_ship") | (F.col("_r") <= q_empty + s)).select(
         "image_id", "has_ship", F.when(F.col("_r") <= quota, "validation").otherwise("train").alias("split")
     )
-    keyed = kept.withColumn("_k", D.key(seed, f"shuffle:{epoch}", F.col("image_id")))
-    ranked = rank_rows(keyed, ["_k", "image_id"], within=["split"], name="_r")
-    return ranked.select("image_id", "has_ship", "split", *batch_columns(F.col("_r"), batch_size))
+
+
+def shuffled_batches(
+    split: DataFrame, batch_size: int = 32, seed: int = SEED, epoch: int = 0, ids: Sequence[str] = ("image_id",)
+) -> DataFrame:
+    """Rows ranked inside each split in a random order and cut into batches; ``ids`` tell the rows apart."""
+    keyed = split.withColumn("_k", D.key(seed, f"shuffle:{epoch}", F.concat_ws(":", *ids)))
+    ranked = rank_rows(keyed, ["_k", *ids], within=["split"], name="_r")
+    return ranked.select(*ids, "has_ship", "split", *batch_columns(F.col("_r"), batch_size))
+
+
+def train_val_plan(
+    images: DataFrame, fraction: float = 0.2, batch_size: int = 32, seed: int = SEED, epoch: int = 0
+) -> DataFrame:
+    """Split first; then balance and shuffle train; batch both splits."""
+    return shuffled_batches(balanced_split(images, fraction, seed), batch_size, seed, epoch)

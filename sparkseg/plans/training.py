@@ -39,14 +39,15 @@ def repair_labels(spark: SparkSession, root: str, target: str | None = None) ->
     return spark.read.parquet(write_table(L.clean_labels(repaired), "labels", f"{target}/labels"))
 
 
-def one_sample_per_image(samples: DataFrame) -> DataFrame:
-    """Keep one sample per image (the first path): copies of a scene add nothing to training.
+def one_sample_per_picture(samples: DataFrame) -> DataFrame:
+    """Keep one sample per image and content (the first path): exact copies add nothing to training.
 
-    A ``row_number() = 1`` window keeps the top row per image in each task
-    before the shuffle, so an image copied into many folders sends at most one
+    Files of one name with different contents are different pictures, and all
+    stay. A ``row_number() = 1`` window keeps the top row per picture in each task
+    before the shuffle, so a picture copied into many folders sends at most one
     sample per task, and no aggregation buffer holds pixel arrays.
     """
-    w = Window.partitionBy("image_id").orderBy("path")
+    w = Window.partitionBy("image_id", "digest").orderBy("path")
     first = samples.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
     return first.select("image_id", *[c for c in samples.columns if c != "image_id"])
 
@@ -54,14 +55,20 @@ def one_sample_per_image(samples: DataFrame) -> DataFrame:
 def planned_samples(
     spark: SparkSession, root: str, fraction: float = 0.2, batch_size: int = 32, seed: int = S.SEED, target: int = 32
 ) -> DataFrame:
-    """Samples of the labelled scenes placed in the sampling plan (split, batch, position)."""
+    """Samples of the labelled scenes placed in the sampling plan (split, batch, position).
+
+    Images are split and balanced by name, so all pictures of one name are in
+    the same split; batches are cut from the pictures.
+    """
     labels = read_labels(spark, root)
-    built = one_sample_per_image(I.build_samples(labels, read_scene_files(spark, root), target))
+    files = read_scene_files(spark, root).withColumn("digest", F.sha2("content", 256))
+    built = one_sample_per_picture(I.build_samples(labels, files, target, carry=["digest"]))
     # decode once: the plan needs several passes, so the samples are stored first
     samples = spark.read.parquet(write_table(built, "samples"))
     images = S.manifest_flags(L.image_summary(labels)).join(samples.select("image_id"), "image_id", "left_semi")
-    plan = S.train_val_plan(images, fraction, batch_size, seed)
-    return samples.join(plan, "image_id")
+    pictures = S.balanced_split(images, fraction, seed).join(samples.select("image_id", "digest"), "image_id")
+    plan = S.shuffled_batches(pictures, batch_size, seed, ids=["image_id", "digest"])
+    return samples.join(plan, ["image_id", "digest"]).drop("digest")
 
 
 def write_dataset(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:

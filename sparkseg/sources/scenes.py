@@ -90,7 +90,7 @@ def opened(files: DataFrame) -> DataFrame:
     ``content``, with nulls beside it.
     """
     spark = files.sparkSession
-    listed = [c for c in ("path", "length", "modification_time") if c in files.columns]
+    listed = [c for c in ("path", "length", "modification_time", "digest") if c in files.columns]
     pixels = ["int", "int", "int", "binary"]
     nulls = [F.lit(None).cast(t).alias(n) for n, t in zip(("height", "width", "n_channels", "raw"), pixels)]
     if not files.agg(F.bool_or(is_jpeg())).first()[0]:
@@ -112,7 +112,7 @@ def opened(files: DataFrame) -> DataFrame:
     )
     # files that do not decode keep their first bytes, which no decoder takes for an image
     broken = copied.join(decoded.select("key"), "key", "left_anti").select("key", F.expr("X'FFD8'").alias("content"), *nulls)
-    types = {"path": "string", "length": "bigint", "modification_time": "bigint"}
+    types = {"path": "string", "length": "bigint", "modification_time": "bigint", "digest": "string"}
     row = F.from_json(F.unhex("key").cast("string"), ", ".join(f"{c} {types[c]}" for c in listed))
     both = decoded.unionByName(broken).withColumn("_row", row)
     back = [

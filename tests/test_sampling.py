@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from sparkseg.operators import labels as L
 from sparkseg.operators import sampling as S
+from sparkseg.plans import training
 from sparkseg.sources.tables import read_labels
 
 
@@ -157,3 +158,21 @@ def test_train_val_plan_is_exact_on_many_rows(spark, many_images):
     place = F.col("batch_id") * 32 + F.col("batch_pos")
     out = S.train_val_plan(many_images).groupBy("split").agg(F.count("has_ship"), F.count_distinct(place), F.max(place))
     assert {tuple(r) for r in out.collect()} == {("train", 128_000, 128_000, 127_999), ("validation", 80_000, 80_000, 79_999)}
+
+
+def test_stored_samples_keep_every_picture_of_a_name(spark, medium, tmp_path):
+    files = spark.read.parquet(f"{medium}/scene_files.parquet")
+    labels = spark.read.parquet(f"{medium}/ship_masks.parquet")
+    before = training.write_dataset(spark, medium).toPandas()
+    ship, other = before[before["has_ship"]].sort_values("path")["path"].iloc[[0, -1]]
+    name = ship.rsplit("/", 1)[-1]
+    # made up for the test: another picture under the name of a ship image, and a copy of each
+    added = [files.where(F.col("path") == p).withColumn("path", F.lit(f"zz{k}/{name}")) for k, p in enumerate([other, other, ship])]
+    files.union(added[0]).union(added[1]).union(added[2]).write.parquet(f"{tmp_path}/scene_files.parquet")
+    labels.write.parquet(f"{tmp_path}/ship_masks.parquet")
+    after = training.write_dataset(spark, str(tmp_path)).toPandas()
+    assert sorted(after["path"]) == sorted([*before["path"], f"zz0/{name}"])
+    assert after[after["image_id"] == name]["split"].nunique() == 1
+    assert list(after.columns) == list(before.columns)
+    for _, own in after.groupby("split"):
+        assert sorted(32 * own["batch_id"] + own["batch_pos"]) == list(range(len(own)))
