@@ -1,21 +1,22 @@
 """Toxicity scores from a weighted finite-state grammar of clauses.
 
-A text is a sequence of clauses, and a clause a sequence of words. Small
-transducers read the words and write symbols: insult, threat, target, negation
-and reported speech. Composing them with a clause transducer gives each clause
-that holds an insult or a threat one pattern, for example *insult aimed at
-someone* or *insult in reported speech*. Each pattern has a weight, so an
-insult that is negated or only reported can count for less than a direct one.
-Weights and the insult lexicon beyond a few common English words are learned
-from labelled documents.
+A text is a sequence of clauses, and a clause a sequence of words. A lexicon
+writes one letter per word: insult, threat, target, negation, reported speech or
+other. Small transducers then rewrite the letters of insults and threats by what
+governs them, so that each ends as one pattern, for example *insult aimed at
+someone* or *insult in reported speech*. Each pattern has a weight, so an insult
+that is negated or only reported can count for less than a direct one. Weights
+and the insult lexicon beyond a few common English words are learned from
+labelled documents.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Hashable, Iterator, Mapping
 from dataclasses import dataclass, field
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -31,9 +32,13 @@ LEXICON = {
     "negation": "not no never isnt arent dont nicht kein keine nie pas jamais aucun nunca jamás tampoco",
     "report": "said says called calls wrote reported quoted claims sagte nannte schrieb dit écrit appelé dijo llamó escribió",
 }
-WORDS = re.compile(r"[^\W\d_]{1,64}|[.;:!?\n]")
+WORDS = re.compile(r"[^\W\d_]{1,64}|[.,;:!?\n]")
 STEMS = (4, 5, 6, 7, 8)  # learned insults may be word beginnings of these lengths
-PLAIN, DIRECT, DENIED, REPORTED = range(4)
+LETTERS = {"insult": "I", "threat": "K", "target": "T", "negation": "N", "report": "R"}
+OTHER, PAUSE, STOP = "o", ",", "."
+AIMED = {"I": "i", "K": "k"}  # a threat counts only when it is aimed at someone
+PATTERNS = "Iidr"  # plain, direct, denied and reported offences; a direct threat is k
+NEGATION_REACH = 5  # words
 FEATURES = ("any clause", "plain insults", "direct insults", "denied", "reported", "threats", "per clause")
 
 
@@ -48,49 +53,123 @@ def _start_symbols() -> dict[str, str]:
     return {word: symbol for symbol, words in LEXICON.items() for word in words.split()}
 
 
-class Reader:
-    """The word transducers, with remembered answers: which symbol, if any, a word writes."""
+class Reader(dict):
+    """The letter that each word writes; answers are remembered."""
 
     def __init__(self, model: ToxicityModel) -> None:
+        super().__init__()
         self.model = model
-        self.known: dict[str, str | None] = {}
 
-    def __call__(self, word: str) -> str | None:
-        if word not in self.known:
-            if len(self.known) > 500_000:
-                self.known.clear()
-            symbol = self.model.symbols.get(word)
-            if symbol is None and any(word[:n] in self.model.stems for n in STEMS):
-                symbol = "insult"
-            self.known[word] = symbol
-        return self.known[word]
+    def __missing__(self, word: str) -> str:
+        if len(self) > 500_000:
+            self.clear()
+        if not word.isalpha():
+            letter = PAUSE if word in ",:" else STOP
+        elif word in self.model.symbols:
+            letter = LETTERS[self.model.symbols[word]]
+        else:
+            letter = LETTERS["insult"] if any(word[:n] in self.model.stems for n in STEMS) else OTHER
+        self[word] = letter
+        return letter
+
+
+Step = Callable[[Hashable, str], tuple[Hashable, str]]
+
+
+def _aim(seen: bool, letter: str) -> tuple[bool, str]:
+    """An offence after a target is aimed at it."""
+    return seen or letter == "T", AIMED.get(letter, letter) if seen else letter
+
+
+def _deny(state: tuple[int, bool], letter: str) -> tuple[tuple[int, bool], str]:
+    """Negation reaches the offences of the next few words, up to a pause or an address such as *you idiot*."""
+    left, addressed = state
+    if letter == "N":
+        return (NEGATION_REACH, False), letter
+    if letter == PAUSE or (addressed and letter in "Ii"):
+        return (0, False), letter
+    if left and letter in "Iik":
+        return (left, False), "d"
+    left = max(0, left - 1)
+    return (left, left > 0 and letter == "T"), letter
+
+
+def _report(state: int, letter: str) -> tuple[int, str]:
+    """Reported speech follows its verb, perhaps after a pause, and ends at the next pause."""
+    if letter == "R":
+        return 1, letter
+    if letter == PAUSE:
+        return int(state == 1), letter
+    return 2 * (state > 0), "r" if state and letter in "Iikd" else letter
+
+
+def _report_before(state: int, letter: str) -> tuple[int, str]:
+    """Read backwards: speech before a pause and its verb, as in *you idiot, she said*."""
+    if letter == "R":
+        return 1, letter
+    if letter == PAUSE:
+        return 3 if state in (1, 2) else 0, letter
+    if state == 3:
+        return 3, "r" if letter in "Iikd" else letter
+    return 2 * (state == 1), letter  # one word, the speaker, may stand between
+
+
+class Transducer:
+    """Writes one letter for each that it reads."""
+
+    def __init__(self, step: Step, start: Hashable) -> None:
+        self.start = start
+        self.arcs: dict[tuple[Hashable, str], tuple[Hashable, str]] = {}
+        waiting, known = [start], {start}
+        while waiting:
+            state = waiting.pop()
+            for letter in "IKTNRikdr" + OTHER + PAUSE:
+                self.arcs[state, letter] = after = step(state, letter)
+                if after[0] not in known:
+                    known.add(after[0])
+                    waiting.append(after[0])
+
+    def then(self, other: Transducer) -> Transducer:
+        """The composition: ``other`` reads what this one writes."""
+
+        def step(state: tuple[Hashable, Hashable], letter: str) -> tuple[Hashable, str]:
+            own, written = self.arcs[state[0], letter]
+            second, last = other.arcs[state[1], written]
+            return (own, second), last
+
+        return Transducer(step, (self.start, other.start))
+
+    def __call__(self, letters: str) -> str:
+        state, out = self.start, []
+        for letter in letters:
+            state, written = self.arcs[state, letter]
+            out.append(written)
+        return "".join(out)
+
+
+AIM = Transducer(_aim, False)
+GOVERN = AIM.then(Transducer(_deny, (0, False))).then(Transducer(_report, 0))
+REPORT_BEFORE = Transducer(_report_before, 0)
+
+
+@lru_cache(maxsize=8192)
+def clause_patterns(clause: str) -> tuple[int, ...]:
+    """How often each of ``PATTERNS`` and a direct threat end up in a clause, given by its letters."""
+    aimed_back = AIM(clause[::-1])[::-1]
+    found = REPORT_BEFORE(GOVERN(aimed_back)[::-1])
+    threats = found.count("k")
+    plain, direct, denied, reported = map(found.count, PATTERNS)
+    return plain, direct + threats, denied, reported, threats
 
 
 def clause_features(text: str, read: Reader) -> np.ndarray:
     """Counts of matched clause patterns, damped, one number per entry of ``FEATURES``."""
+    clauses = "".join(map(read.__getitem__, WORDS.findall(text.lower()))).split(STOP)
     counts = np.zeros(5)
-    clauses = 1
-    offence = threat = aimed = denied = reported = 0
-    # a last stop closes the last clause
-    for word in [*WORDS.findall(text.lower()), "."]:
-        if len(word) == 1 and not word.isalpha():
-            clauses += 1
-            if offence or (threat and aimed):
-                pattern = REPORTED if reported else DENIED if denied else DIRECT if aimed else PLAIN
-                counts[pattern] += max(offence, 1)
-                counts[4] += threat if aimed else 0
-            offence = threat = aimed = denied = reported = 0
-            continue
-        symbol = read(word)
-        if symbol is None:
-            continue
-        offence += symbol == "insult"
-        threat += symbol == "threat"
-        aimed += symbol == "target"
-        denied += symbol == "negation"
-        reported += symbol == "report"
-    damped = np.log1p(counts)
-    return np.r_[float(counts.sum() > 0), damped, counts.sum() / clauses]
+    for clause in clauses:
+        if "I" in clause or "K" in clause:
+            counts += clause_patterns(clause)
+    return np.r_[float(counts.sum() > 0), np.log1p(counts), counts.sum() / (len(clauses) + 1)]
 
 
 def _terms(text: str) -> set[str]:

@@ -104,6 +104,27 @@ def test_clauses_rather_than_words(spark, odd):
     assert len(scored) == odd.count() and all(0 <= r["score"] <= 1 for r in scored)
 
 
+@pytest.mark.parametrize(
+    ("text", "matched"),
+    [
+        ("you are not clever, you idiot", "direct insults"),
+        ("not clever you idiot", "direct insults"),
+        ("he said hello, you idiot", "direct insults"),
+        ("you idiot did not listen", "direct insults"),
+        ("I do not think you are stupid", "denied"),
+        ("I will not hurt you", "denied"),
+        ("he said, you are an idiot", "reported"),
+        ("you idiot, she said", "reported"),
+        ("we will hurt you", "threats"),
+    ],
+)
+def test_negation_and_reports_reach_only_what_they_govern(text, matched):
+    read = toxicity.Reader(toxicity.ToxicityModel(toxicity._start_symbols(), frozenset()))
+    found = dict(zip(toxicity.FEATURES, toxicity.clause_features(text, read)))
+    kinds = {"plain insults", "direct insults", "denied", "reported"}
+    assert {k for k in kinds if found[k]} == {"direct insults" if matched == "threats" else matched} and found[matched]
+
+
 def test_token_counts_equal_whole_encodings(spark, odd):
     from tokenizers import Tokenizer
 
