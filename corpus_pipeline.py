@@ -19,14 +19,15 @@ from sparkseg.sources.writers import stored
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in a language that the labelled documents know; others go.
 
-    A missing ``lang`` is filled in with the language found. Without any
+    A text that every known language explains clearly worse than random letters
+    is in another one. A missing ``lang`` is filled in with the language found. Without any
     labelled document nothing can be told apart, and all documents with
     letters stay.
     """
     model = language.fit(docs, language.vocabulary_pieces(tokenizer_file(PIECES)))
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = language.identify(docs.select(F.struct(*docs.columns).alias("doc"), "text"), model)
+    found = language.identify(docs.select(F.struct(*docs.columns).alias("doc"), "text"), model, reject_foreign=True)
     kept = found.where(F.col("lang_pred") != language.UNKNOWN).select("doc.*", F.col("lang_pred").alias("_found"))
     return kept.withColumn("lang", F.coalesce("lang", "_found")).select(*docs.columns)
 

@@ -29,6 +29,9 @@ START = "▁"  # marks the start of a word in the vocabulary
 LONGEST_PIECE = 12
 LETTER_BITS = 21  # of a Unicode code point
 FLOOR = 1e-7  # probability of a letter that the vocabulary lacks, in every language
+#: Log probability of a letter or word start in text of no learned language: all of 26 letters and the start alike.
+BACKGROUND = -float(np.log(27))
+EVIDENCE = 20.0  # log odds against all learned languages that make a text foreign
 CACHED_WORDS = 300_000
 WORDS_AT_ONCE = 4096
 BYTES_AT_ONCE = 4_000_000
@@ -81,6 +84,7 @@ class LanguageModel:
     languages: tuple[str, ...]
     tree: PieceTree
     probabilities: np.ndarray  # one row per piece and a last one for unknown letters, one column per language
+    unjudged: tuple[int, ...] = ()  # languages whose own texts are no likelier than the background, as with many-letter scripts
 
 
 @dataclass
@@ -176,6 +180,13 @@ def _normalised(expected: np.ndarray) -> np.ndarray:
     return smoothed
 
 
+def _unjudged(pieces: Sequence[str], expected: np.ndarray, probabilities: np.ndarray) -> tuple[int, ...]:
+    """Languages whose own texts, by their expected pieces, are no likelier per letter than the background."""
+    sizes = np.array([*map(len, pieces), 1], float)  # the last row is one letter that the vocabulary lacks
+    chance = (expected * np.log(probabilities)).sum(axis=0)
+    return tuple(np.flatnonzero(chance <= BACKGROUND * (sizes @ expected)).tolist())
+
+
 def fit(
     docs: DataFrame,
     pieces: Sequence[str],
@@ -220,6 +231,7 @@ def fit(
 
     words = chosen.mapInArrow(counted, "language int, word string, n bigint").groupBy("language", "word")
     words = stored(words.agg(F.sum("n").alias("n")), "language_words")
+    total = np.zeros_like(model.probabilities)
     for _ in range(rounds):
 
         def expected(batches: Iterator[pa.RecordBatch], model: LanguageModel = model) -> Iterator[pa.RecordBatch]:
@@ -241,7 +253,7 @@ def fit(
         total = np.zeros_like(model.probabilities)
         total[table["piece"], table["language"]] = table["n"]
         model = LanguageModel(names, model.tree, _normalised(total))
-    return model
+    return LanguageModel(names, model.tree, model.probabilities, _unjudged(pieces, total, model.probabilities))
 
 
 class WordScores:
@@ -261,28 +273,36 @@ class WordScores:
             self.table = np.concatenate([self.table, word_log_probabilities(new, self.model)])
         return np.fromiter(map(self.rows.__getitem__, words), np.int64, len(words))
 
-    def totals(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Number of words, and their summed log probabilities per language, of each text."""
+    def totals(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Number of words, of letters and word starts, and summed log probabilities per language, of each text."""
         letters = pc.replace_substring_regex(pc.utf8_lower(texts), r"\PL+", " ")
         parts = pc.split_pattern(letters, " ")
         coded = parts.flatten().dictionary_encode()
         # an empty part stands before and after the first and last word
         found = [LETTERS.findall(p) for p in coded.dictionary.to_pylist()]
         counts = np.array([len(f) for f in found])
+        sizes = np.array([sum(map(len, f)) for f in found]) + counts
         table = np.zeros((len(found), len(self.model.languages)))
         rows = self._rows(list(chain.from_iterable(found)))
         np.add.at(table, np.repeat(np.arange(len(found)), counts), self.table[rows])
         codes = coded.indices.to_numpy()
         firsts = np.r_[0, np.cumsum(pc.list_value_length(parts).to_numpy())[:-1]].astype(np.int64)
-        return np.add.reduceat(counts[codes], firsts), np.add.reduceat(table[codes], firsts, axis=0)
+        return tuple(np.add.reduceat(values[codes], firsts, axis=0) for values in (counts, sizes, table))
+
+
+def is_foreign(size: int, total: np.ndarray, model: LanguageModel) -> bool:
+    """Whether every learned language explains a text clearly worse than the background does."""
+    best = total.max()
+    return best < BACKGROUND * size - EVIDENCE and all(total[k] < best - EVIDENCE for k in model.unjudged)
 
 
-def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
+def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text", reject_foreign: bool = False) -> DataFrame:
     """``docs`` with ``lang_pred`` and ``score`` appended, from the whole text of each row.
 
     ``score`` is the posterior probability of the predicted language when all
     languages are equally likely beforehand. A null text, a text without
-    letters, or a model without languages gives ``und`` and score 0. Columns
+    letters, or a model without languages gives ``und`` and score 0; with
+    ``reject_foreign``, so does a text in none of the learned languages. Columns
     of ``docs`` that are already named like the two new ones are replaced.
     """
     docs = docs.drop("lang_pred", "score")
@@ -296,8 +316,8 @@ def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> D
             i = 0
             while i < len(texts) and model.languages:
                 j = max(i + 1, int(np.searchsorted(ends, (ends[i - 1] if i else 0) + BYTES_AT_ONCE)))
-                for k, (n, total) in enumerate(zip(*scores.totals(texts[i:j])), i):
-                    if n:
+                for k, (n, size, total) in enumerate(zip(*scores.totals(texts[i:j])), i):
+                    if n and not (reject_foreign and is_foreign(size, total, model)):
                         chances = np.exp(total - total.max())
                         top = int(chances.argmax())
                         best[k] = (model.languages[top], float(chances[top] / chances.sum()))

@@ -45,3 +45,22 @@ def test_each_stage_takes_effect(spark, medium):
             assert after.where(F.col("text").rlike(r"@mail\d")).count() == 0 and after.where("text like '%[EMAIL]%'").count() > 0
         before = after
     assert corpus_pipeline.pack_sequences(spark, before, medium).count() >= before.count()
+
+
+def test_documents_in_unknown_languages_go(spark, medium):
+    docs = spark.read.parquet(f"{medium}/documents.parquet")
+    texts = [
+        "Город стоит на берегу реки, и каждое утро жители идут на рынок, чтобы купить хлеб, фрукты и свежую рыбу.",
+        "La città si trova sulla riva del fiume e ogni mattina gli abitanti vanno al mercato per comprare il pane e la frutta.",
+        "The city lies on the bank of the river and every morning the people go to the market to buy bread and fruit.",
+    ]
+    added = spark.createDataFrame([(10**9 + k, t, None, "src0", len(t)) for k, t in enumerate(texts)], docs.schema)
+    kept = corpus_pipeline.keep_known_languages(spark, docs.union(added), medium).cache()
+    assert kept.where(f"doc_id < {10**9}").count() == docs.where(F.col("text").rlike(r"\p{L}")).count()
+    assert [tuple(r) for r in kept.where(f"doc_id >= {10**9}").select("doc_id", "lang").collect()] == [(10**9 + 2, "en")]
+
+
+def test_languages_with_letters_outside_the_vocabulary_stay(spark):
+    rows = [("the end of the day " * 9, "en")] * 9 + [("这座城市位于河边每天早上居民都去市场买面包水果和新鲜的鱼", "zh")] * 9
+    docs = spark.createDataFrame([(k, t, lang, "s", len(t)) for k, (t, lang) in enumerate(rows)], "doc_id long, text string, lang string, source string, n_chars long")
+    assert corpus_pipeline.keep_known_languages(spark, docs, "").count() == len(rows)
