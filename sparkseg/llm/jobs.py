@@ -3,7 +3,8 @@
 Each job takes ``(spark, root)``, applies one operator of this package to a
 whole table and returns a lazy DataFrame with compact columns. The tables are
 ``documents(doc_id, text, lang, source, n_chars)``, ``pages(page_id, url,
-html)``, ``embeddings(vec_id, embedding)`` and ``labels(doc_id, toxic)``.
+html)``, ``embeddings(vec_id, embedding)``, ``labels(doc_id, toxic)`` and
+``benchmark(item_id, text)``.
 Tokenizer files are read from the folder that the environment variable
 ``TOKENIZER_DIR`` names, on every worker.
 """
@@ -15,7 +16,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkseg.llm import language, lexicon_fingerprint, mixing, neighbours, packing, personal_data, simhash, toxicity
+from sparkseg.llm import (
+    language,
+    lexical_ranking,
+    lexicon_fingerprint,
+    mixing,
+    neighbours,
+    packing,
+    personal_data,
+    repeated_text,
+    simhash,
+    toxicity,
+)
 from sparkseg.llm import main_text as pages
 from sparkseg.llm import token_counts as tokens
 from sparkseg.sources.tables import read_table
@@ -90,3 +102,14 @@ def fingerprint_edits(spark: SparkSession, root: str) -> DataFrame:
 def count_tokens(spark: SparkSession, root: str) -> DataFrame:
     """Bytes and tokens of every document."""
     return tokens.token_counts(read_table(spark, root, "documents"), tokenizer_file(BYTE_TOKENS))
+
+
+def remove_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What stays of every document once passages of 20 words or more stand only where they come first."""
+    kept = repeated_text.remove_repeats(read_table(spark, root, "documents"), window=20)
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def rank_for_benchmark(spark: SparkSession, root: str) -> DataFrame:
+    """The 50 documents that fit each benchmark item best by their words."""
+    return lexical_ranking.rank(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"), k=50)
