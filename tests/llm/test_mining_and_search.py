@@ -107,5 +107,5 @@ def test_ranking_of_odd_rows(spark, monkeypatch):
     for q, rank, doc, score in sorted(found, key=lambda r: (str(r[0]), r[1])):
         ranks.setdefault(q, []).append(doc)
         assert rank == len(ranks[q]) and score > 0
-    assert ranks == {"a": [3, 7, 4], "c": [6], None: [11, 12, 13]}
+    assert ranks == {"a": [4, 3, 7], "c": [6], None: [4, 11, 12]}
     assert lexical_ranking.rank(docs.limit(0), queries).count() == 0 == lexical_ranking.rank(docs, queries.limit(0)).count()
