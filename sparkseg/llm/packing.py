@@ -18,12 +18,12 @@ CACHED_PARTS = 500_000
 BATCH_BYTES = 4_000_000
 
 #: Where the tokenizer begins a new word without white space.
-EDGES = r"(?i:'s|'t|'re|'ve|'m|'ll|'d)|[^\p{L}\p{N}\s]+|\p{N}"
+EDGES = r"(?i:'s|'t|'re|'ve|'m|'ll|'d)|[^\p{L}\p{N}\s\p{Z}\x{85}]+|\p{N}"
 #: How the tokenizer cuts a lower-case text into words, if it has no character of ``UNUSUAL``.
 WORDS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[^\W\d_]+|\d|(?:[^\w\s]+|_+)+")
 #: Separators that only Python takes for white space, capitals whose lower case depends on their
-#: neighbours, and numbers that are no decimal digits.
-UNUSUAL = frozenset("\x1c\x1d\x1e\x1f\u0130\u03a3") | {
+#: neighbours, the long s, which passes for an s after an apostrophe, and numbers that are no decimal digits.
+UNUSUAL = frozenset("\x1c\x1d\x1e\x1f\u0130\u03a3\u017f") | {
     chr(c) for c in range(sys.maxunicode) if unicodedata.category(chr(c)) in ("Nl", "No")
 }
 
@@ -44,8 +44,8 @@ class WordEncoder:
 
     A text is cut where the tokenizer cuts it, and each different part is
     encoded once and remembered, which saves most of the work on long runs of
-    text. Parts that the word pattern may not read as the tokenizer does go
-    through the tokenizer's own whole procedure, and so do texts with special
+    text. Texts with characters that the word pattern may not read as the
+    tokenizer does go through the tokenizer whole, and so do texts with special
     tokens or with characters that are yet to be composed.
     """
 
@@ -61,13 +61,14 @@ class WordEncoder:
         if len(self.words) > CACHED_PARTS:
             self.words = {}
         self.rows: dict[str, int] = {}
+        self.unusual = np.empty(0, bool)  # by row, like ``ends``
         self.ids = np.empty(0, np.uint32)
         self.ends = np.zeros(1, np.int64)
 
     def _word(self, word: str) -> list[int]:
         ids = self.words.get(word)
         if ids is None:
-            shown = word if word.isascii() else word.encode().decode("latin-1").translate(self.letters)
+            shown = word.encode().decode("latin-1").translate(self.letters)
             ids = self.words[word] = [t.id for t in self.tokenizer.model.tokenize(shown)]
         return ids
 
@@ -75,13 +76,12 @@ class WordEncoder:
         lower = part.lower()
         if part.isalpha() and part.isascii():
             return self._word(lower)
-        if not UNUSUAL.isdisjoint(part):
-            return self.tokenizer.encode(part, add_special_tokens=False).ids
         return list(chain.from_iterable(map(self._word, WORDS.findall(lower))))
 
     def _learn(self, parts: list[str]) -> None:
         ids = [self._part(p) for p in parts]
         self.rows.update(zip(parts, range(len(self.rows), len(self.rows) + len(parts))))
+        self.unusual = np.r_[self.unusual, [not UNUSUAL.isdisjoint(p) for p in parts]]
         self.ends = np.r_[self.ends, self.ends[-1] + np.cumsum([len(i) for i in ids])]
         self.ids = np.r_[self.ids, np.fromiter(chain.from_iterable(ids), np.uint32)]
 
@@ -103,9 +103,10 @@ class WordEncoder:
         sizes = self.ends[rows + 1] - starts
         past = np.r_[0, np.cumsum(sizes)]
         ids = self.ids[np.repeat(starts - past[:-1], sizes) + np.arange(past[-1])]
-        bounds = past[np.cumsum(pc.list_value_length(parts).to_numpy())]
-        out = np.split(ids, bounds[:-1])
-        for k in whole:
+        last = np.cumsum(pc.list_value_length(parts).to_numpy())
+        out = np.split(ids, past[last][:-1])
+        whole.extend(np.searchsorted(last, np.flatnonzero(self.unusual[rows]), side="right").tolist())
+        for k in set(whole):
             out[k] = np.array(self.tokenizer.encode(texts[k].as_py(), add_special_tokens=False).ids, np.uint32)
         return out
 

@@ -6,6 +6,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -155,6 +156,16 @@ def test_packed_pieces_give_back_each_document(spark, odd):
     assert packing.pack(odd.limit(0), file).count() == 0
 
 
+def test_packed_ids_equal_the_tokenizers():
+    encoder = packing.WordEncoder(jobs.tokenizer_file(jobs.WORD_TOKENS))
+    draw = random.Random(4)
+    letters = [*"abDEé'’._-!?09 \t\n\x00\x07\x1b\x1c\x1f\x7f\x85\xa0", "\u2028", "\u200b", "İ", "ſ", "Σ", "ß", "²", "½", "Ⅷ", "日", "😀", "'s", "'LL", "<|", "the "]
+    texts = ["".join(draw.choices(letters, k=draw.randrange(1, 14))) for _ in range(20_000)]
+    wanted = encoder.tokenizer.encode_batch(texts, add_special_tokens=False)
+    wrong = [t for t, own, w in zip(texts, encoder.encode(pa.array(texts)), wanted) if own.tolist() != w.ids]
+    assert not wrong, wrong[:5]
+
+
 def test_mix_meets_targets(spark, medium):
     docs = spark.read.parquet(f"{medium}/documents.parquet")
     found = mixing.mix(docs, block_rows=50).toPandas().merge(docs.select("doc_id", "source", "text").toPandas(), on="doc_id")
