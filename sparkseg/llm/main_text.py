@@ -52,6 +52,8 @@ OTHER_PARTS = re.compile(
     r"|masthead|complementary|contentinfo|search|pagination|pager|toolbar)(?:$|[\s_-])",
     re.IGNORECASE,
 )
+#: Words that turn a name into a state of the page, as in "has-sidebar" or "comments-open".
+STATES = re.compile(r"(?:^|[_-])(?:has|have|with|without|no|not|is|enabled|disabled|open|closed|on|off)(?:$|[_-])", re.IGNORECASE)
 SAME_SHARE = 0.8  # of a host's pages, for text that belongs to the template
 LEAST_PAGES = 8  # of a host, before repeated text says anything
 
@@ -61,25 +63,68 @@ class Node(NamedTuple):
     label: str
 
 
+class Opened(NamedTuple):
+    tag: str
+    node: int  # the innermost one around its text, or -1
+    number: int  # among the page's start tags
+
+
 class Page(HTMLParser):
-    """The tree of a page, with runs of like text blocks as one node, and its text blocks.
+    """The tree of a page, with like parts of one parent as one node, and its text blocks.
 
-    Parts that are never article text, by tag or by name, are left out.
+    Parts that are never article text, by tag or by name, are left out. Names
+    say nothing about an element that holds the page's ``main`` element.
     """
 
     def __init__(self, html: str) -> None:
         super().__init__(convert_charrefs=True)
+        self.around_main: set[int] = set()
+        self._read(html)
+        if self.around_main:
+            self._read(html)
+        self._merge_like_parts()
+
+    def _read(self, html: str) -> None:
+        self.reset()
         self.nodes: list[Node] = []
         self.blocks: list[tuple[int, str]] = []
-        self.open: list[tuple[str, int]] = []  # tag, and node number or -1
+        self.open: list[Opened] = []
+        self.tags = 0
         self.left_out: int | None = None  # place in ``open`` of the outermost part that is left out
         self.words: list[str] = []
         self.feed(html)
         self.close()
         self._end_block()
 
+    def _merge_like_parts(self) -> None:
+        """Make elements of one parent with equal labels and equal contents one node, such as a table's rows."""
+        children: list[list[int]] = [[] for _ in range(len(self.nodes) + 1)]
+        path = [0]
+        for n, node in enumerate(self.nodes, 1):
+            del path[node.depth + 1 :]
+            children[path[-1]].append(n)
+            path.append(n)
+        kinds: dict[tuple, int] = {}
+        kind = [0] * len(children)
+        for n in range(len(self.nodes), 0, -1):
+            inner = tuple(dict.fromkeys(kind[c] for c in children[n]))
+            kind[n] = kinds.setdefault((self.nodes[n - 1].label, inner), len(kinds))
+        merged: list[Node] = []
+        known: dict[tuple[int, int], int] = {}
+        place = [-1] * len(children)
+        waiting = [(c, -1) for c in reversed(children[0])]
+        while waiting:
+            n, parent = waiting.pop()
+            if (parent, kind[n]) not in known:
+                known[parent, kind[n]] = len(merged)
+                merged.append(self.nodes[n - 1])
+            place[n] = known[parent, kind[n]]
+            waiting.extend((c, place[n]) for c in reversed(children[n]))
+        self.nodes = merged
+        self.blocks = [(place[n + 1], text) for n, text in self.blocks]
+
     def _node(self) -> int:
-        return next((n for _, n in reversed(self.open) if n >= 0), -1)
+        return self.open[-1].node if self.open else -1
 
     def _end_block(self) -> None:
         text = " ".join("".join(self.words).split())
@@ -88,7 +133,7 @@ class Page(HTMLParser):
             self.blocks.append((self._node(), text))
 
     def _close_to(self, place: int) -> None:
-        if any(tag in BLOCKS for tag, _ in self.open[place : self.left_out]):
+        if any(o.tag in BLOCKS for o in self.open[place : self.left_out]):
             self._end_block()
         del self.open[place:]
         if self.left_out is not None and place <= self.left_out:
@@ -96,11 +141,11 @@ class Page(HTMLParser):
 
     def _close_before(self, tag: str) -> None:
         """Close the elements whose end tags may be missing before a start tag."""
-        if self.open and self.open[-1][0] == "head" and tag not in HEAD_PARTS:
+        if self.open and self.open[-1].tag == "head" and tag not in HEAD_PARTS:
             self._close_to(len(self.open) - 1)
         if tag in ENDS_PARAGRAPH:
             for place in range(len(self.open) - 1, -1, -1):
-                other = self.open[place][0]
+                other = self.open[place].tag
                 if other == "p" or (other in HEADINGS and tag in HEADINGS):
                     self._close_to(place)
                     break
@@ -110,14 +155,15 @@ class Page(HTMLParser):
             closed, limits = CLOSES[tag]
             outermost = None
             for place in range(len(self.open) - 1, -1, -1):
-                if self.open[place][0] in closed:
+                if self.open[place].tag in closed:
                     outermost = place
-                elif self.open[place][0] in limits:
+                elif self.open[place].tag in limits:
                     break
             if outermost is not None:
                 self._close_to(outermost)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        self.tags += 1
         self._close_before(tag)
         if tag in VOID:
             if self.left_out is None:
@@ -127,30 +173,34 @@ class Page(HTMLParser):
                     self.words.append(" ")
             return
         if self.left_out is not None:
-            self.open.append((tag, -1))
+            self.open.append(Opened(tag, -1, self.tags))
+            if tag == "main" and self.open[self.left_out].tag not in UNREAD:
+                self.around_main.update(o.number for o in self.open)
             return
-        named = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
-        if tag in UNREAD or (named and tag not in ("html", "body") and OTHER_PARTS.search(named)):
+        names = [w for k, v in attrs if v and k in ("class", "id", "role") for w in v.split()]
+        other = tag not in ("html", "body", "main") and any(OTHER_PARTS.search(w) and not STATES.search(w) for w in names)
+        if tag in UNREAD or (other and self.tags not in self.around_main):
             if tag in CONTAINERS:
                 self._end_block()
             self.left_out = len(self.open)
-            self.open.append((tag, -1))
+            self.open.append(Opened(tag, -1, self.tags))
             return
         if tag not in BLOCKS:
-            self.open.append((tag, -1))
+            self.open.append(Opened(tag, self._node(), self.tags))
             return
         self._end_block()
-        depth = sum(n >= 0 for _, n in self.open)
+        around = self._node()
+        depth = self.nodes[around].depth + 1 if around >= 0 else 0
         label = tag + "." + ".".join(sorted(next((v for k, v in attrs if k == "class" and v), "").split()))
         last = self.nodes[-1] if self.nodes else None
         # a list of paragraphs or items is one slot, however long
         if not (last == Node(depth, label) and tag in TEXT_BLOCKS):
             self.nodes.append(Node(depth, label))
-        self.open.append((tag, len(self.nodes) - 1))
+        self.open.append(Opened(tag, len(self.nodes) - 1, self.tags))
 
     def handle_endtag(self, tag: str) -> None:
         for place in range(len(self.open) - 1, -1, -1):
-            other = self.open[place][0]
+            other = self.open[place].tag
             if other == tag:
                 self._close_to(place)
                 return
@@ -160,7 +210,7 @@ class Page(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
-        if self.open and self.open[-1][0] == "head" and data.strip():
+        if self.open and self.open[-1].tag == "head" and data.strip():
             self._close_to(len(self.open) - 1)
         if self.left_out is None:
             self.words.append(data)
@@ -192,35 +242,58 @@ def align(page: str, template: str) -> tuple[int, ...]:
     """
     labels, children = _children(page)
     other_labels, other_children = _children(template)
-    known: dict[tuple[int, int], tuple[int, list[tuple[int, int]]]] = {}
-
-    def match(a: int, b: int) -> int:
-        if (a, b) not in known:
-            own, others = children[a], other_children[b]
-            best = [[0] * (len(others) + 1) for _ in range(len(own) + 1)]
-            for i, x in enumerate(own):
-                for j, y in enumerate(others):
-                    fits = best[i][j] + match(x, y) if labels[x] == other_labels[y] else 0
-                    best[i + 1][j + 1] = max(best[i][j + 1], best[i + 1][j], fits)
-            pairs, i, j = [], len(own), len(others)
-            while i and j:
-                if best[i][j] == best[i - 1][j]:
-                    i -= 1
-                elif best[i][j] == best[i][j - 1]:
-                    j -= 1
-                else:
-                    i, j = i - 1, j - 1
-                    pairs.append((own[i], others[j]))
-            known[a, b] = 1 + best[len(own)][len(others)], pairs
-        return known[a, b][0]
-
-    match(0, 0)
-    found, waiting = [-1] * (len(labels) - 1), [(0, 0)]
+    pairs = [(0, 0)]
+    inner: list[list[int]] = []  # for each pair, the pairs of its children
+    for a, b in pairs:  # grows while it is read, and holds parents before their children
+        alike: dict[str, list[int]] = {}
+        for y in reversed(other_children[b]):
+            alike.setdefault(other_labels[y], []).append(y)
+        first = len(pairs)
+        pairs.extend((x, y) for x in children[a] for y in alike.get(labels[x], ()))
+        inner.append(list(range(first, len(pairs))))
+    size = [1] * len(pairs)
+    chosen: list[list[int]] = [[]] * len(pairs)
+    for k in range(len(pairs) - 1, -1, -1):
+        if inner[k]:
+            chosen[k] = _heaviest_in_order([(pairs[c][1], size[c]) for c in inner[k]], inner[k])
+            size[k] += sum(size[c] for c in chosen[k])
+    found, waiting = [-1] * len(labels), [0]
     while waiting:
-        for x, y in known[waiting.pop()][1]:
-            found[x - 1] = y - 1
-            waiting.append((x, y))
-    return tuple(found)
+        k = waiting.pop()
+        found[pairs[k][0]] = pairs[k][1] - 1
+        waiting.extend(chosen[k])
+    return tuple(found[1:])
+
+
+def _heaviest_in_order(pairs: list[tuple[int, int]], names: list[int]) -> list[int]:
+    """Of ``(place, weight)`` entries, the names of those with rising places that weigh most together.
+
+    Entries of one element follow each other with falling places, so at most
+    one of them is taken. A tree of running maxima finds the best beginning
+    before each entry.
+    """
+    places = {p: i for i, p in enumerate(sorted({p for p, _ in pairs}), 1)}
+    best = [(0, -1)] * (len(places) + 1)
+    before = []
+    for k, (place, weight) in enumerate(pairs):
+        i, top = places[place] - 1, (0, -1)
+        while i:
+            top = max(top, best[i])
+            i &= i - 1
+        before.append(top[1])
+        i, total = places[place], (top[0] + weight, k)
+        while i < len(best):
+            best[i] = max(best[i], total)
+            i += i & -i
+    i, top = len(places), (0, -1)
+    while i:
+        top = max(top, best[i])
+        i &= i - 1
+    k, taken = top[1], []
+    while k >= 0:
+        taken.append(names[k])
+        k = before[k]
+    return taken
 
 
 def _mark(node: int, text: str) -> str:
@@ -301,7 +374,8 @@ def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", h
     Blocks such as headings, paragraphs and list items are joined by a line
     break in page order; white space inside a block becomes one space. Menus,
     headers, footers, sidebars, notices, adverts, forms and readers' comments
-    are left out. Null or empty html, and pages without an article, give an
+    are left out; so is a headline inside a header element. Depth and length of a
+    page do not matter. Null or empty html, and pages without an article, give an
     empty text. A host with few pages is read by tags and names alone.
     """
     rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.col(html_col).alias("html"), host(url_col).alias("host"))

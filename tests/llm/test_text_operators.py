@@ -245,6 +245,53 @@ def test_left_out_parts_without_end_tags(html):
     assert [text for _, text in main_text.Page(html).blocks] == ["Article"]
 
 
+@pytest.mark.parametrize(
+    "html",
+    [
+        "<main class=has-sidebar><p>Article</main>",
+        "<article class='post share-enabled'><p>Article</article>",
+        "<div class='page sidebar'><div class=sidebar>Side</div><main><p>Article</main></div>",
+        "<div class=comments-open><p>Article</div><div class=comments>I disagree</div>",
+    ],
+)
+def test_names_of_elements_around_the_article(html):
+    assert [text for _, text in main_text.Page(html).blocks] == ["Article"]
+
+
+def test_deep_and_long_pages(spark):
+    cells = "".join(f"<tr class={'ab'[k % 2]}><td>Row {k}<td>x" for k in range(20_000))
+    numbered = "".join(f"<tr id=r{k} class=r{k}><td>Row {k}" for k in range(5_000))
+    pages = {"deep": "<div>" * 5000 + "<p>Article" + "</div>" * 5000, "long": f"<table>{cells}</table>", "numbered": f"<table>{numbered}</table>"}
+    assert len(main_text.Page(pages["long"]).nodes) < 10
+    rows = [(k, f"https://{k}.example/", html) for k, html in pages.items()] + [("short", f"https://{k}.example/", "<p>Text") for k in pages]
+    found = main_text.main_text(spark.createDataFrame(rows, "page_id string, url string, html string")).collect()
+    texts = {r["page_id"]: r["text"].split("\n") for r in found}
+    assert texts["deep"] == ["Article"] and texts["numbered"] == [f"Row {k}" for k in range(5_000)]
+    assert texts["long"] == [t for k in range(20_000) for t in (f"Row {k}", "x")]
+    assert main_text.main_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+
+
+def test_alignment_matches_as_many_nodes_as_possible():
+    def most(a, b):  # the definition, for lists of (label, children)
+        if not a or not b:
+            return 0
+        both = 1 + most(a[0][1], b[0][1]) + most(a[1:], b[1:]) if a[0][0] == b[0][0] else 0
+        return max(both, most(a[1:], b), most(a, b[1:]))
+
+    def tree(draw, depth):
+        return [(draw.choice("ab"), tree(draw, depth - 1)) for _ in range(draw.randrange(4))] if depth else []
+
+    def skeleton(nodes, depth=0):
+        return [w for label, inner in nodes for w in (f"{depth}:{label}", *skeleton(inner, depth + 1))]
+
+    draw = random.Random(2)
+    for _ in range(300):
+        a, b = tree(draw, 3), tree(draw, 3)
+        matched = main_text.align(" ".join(skeleton(a)), " ".join(skeleton(b)))
+        found = [m for m in matched if m >= 0]
+        assert len(found) == most(a, b) and found == sorted(set(found))
+
+
 def test_folds(spark):
     ids = spark.createDataFrame([(k,) for k in (1, 20, 300, None)], "doc_id long")
     found = [r[0] for r in ids.select(language.in_fold("doc_id", 4, 2)).collect()]
