@@ -241,27 +241,30 @@ def _row_runs(labels: DataFrame, height: int, width: int) -> DataFrame:
 
 
 def _row_boxes(labels: DataFrame, height: int, width: int) -> DataFrame:
-    """``(image_id, x1, y1, x2, y2)``: the inclusive box of every ship row that covers a pixel.
+    """``(image_id, box)``: the inclusive ``x1, y1, x2, y2`` of every ship row, nulls in it if the row covers no pixel.
 
-    A run over a column's end covers the last row of one column and the first
-    of the next, so its box has the full height.
+    One pass over a row's runs keeps the four extremes. A run over a column's
+    end covers the last row of one column and the first of the next, so its
+    box has the full height. Rows without a pixel are not filtered out here:
+    Spark would build the runs a second time for the filter.
     """
-    first, last = f"_r.lo div {height}", f"(_r.hi - 1) div {height}"
-    ends = {
-        "x1": f"array_min(transform(runs, _r -> {first}))",
-        "y1": f"array_min(transform(runs, _r -> if({first} = {last}, _r.lo % {height}, 0L)))",
-        "x2": f"array_max(transform(runs, _r -> {last}))",
-        "y2": f"array_max(transform(runs, _r -> if({first} = {last}, (_r.hi - 1) % {height}, {height - 1}L)))",
-    }
-    rows = _row_runs(labels, height, width)
-    return rows.select("image_id", *[F.expr(e).cast("int").alias(name) for name, e in ends.items()])
+    tokenised = R.with_tokens(ship_rows(labels).select("image_id", "encoded_pixels"))
+    rows = tokenised.select("image_id", R.runs_from_tokens(R.TOKENS, height, width).alias("runs"))
+    first, last = f"(_r.lo div {height})", f"((_r.hi - 1) div {height})"
+    nothing = ", ".join(f"CAST(NULL AS BIGINT) AS {name}" for name in ("x1", "y1", "x2", "y2"))
+    box = F.expr(
+        f"aggregate(runs, struct({nothing}), (_s, _r) -> struct(least(_s.x1, {first}) AS x1, "
+        f"least(_s.y1, if({first} = {last}, _r.lo % {height}, 0L)) AS y1, greatest(_s.x2, {last}) AS x2, "
+        f"greatest(_s.y2, if({first} = {last}, (_r.hi - 1) % {height}, {height - 1}L)) AS y2))"
+    )
+    return rows.select("image_id", box.cast("struct<x1:int,y1:int,x2:int,y2:int>").alias("box"))
 
 
 def bounding_boxes(labels: DataFrame, height: int = H, width: int = H) -> DataFrame:
     """Inclusive box of each image's whole mask; ``[0,0,1,1]`` and ``is_empty`` without one."""
     ids = labels.where(F.col("image_id").isNotNull()).select("image_id").distinct()
     boxes = _row_boxes(labels, height, width).groupBy("image_id").agg(
-        F.min("x1").alias("x1"), F.min("y1").alias("y1"), F.max("x2").alias("x2"), F.max("y2").alias("y2")
+        F.min("box.x1").alias("x1"), F.min("box.y1").alias("y1"), F.max("box.x2").alias("x2"), F.max("box.y2").alias("y2")
     )
     out = ids.join(boxes, "image_id", "left")
     return out.select(
@@ -282,8 +285,9 @@ def box_prompts(labels: DataFrame, height: int = H, width: int = H) -> DataFrame
     """
     ids = labels.where(F.col("image_id").isNotNull()).select("image_id").distinct()
     per_image = _row_boxes(labels, height, width).groupBy("image_id").agg(
-        F.array_sort(F.collect_list(F.struct("x1", "y1", "x2", "y2"))).alias("boxes")
+        F.array_sort(F.collect_list(F.when(F.col("box.x1").isNotNull(), F.col("box")))).alias("boxes")
     )
+    per_image = per_image.where(F.size("boxes") > 0)
     out = ids.join(per_image, "image_id", "left")
     empty_box = F.array(F.struct(F.lit(0).alias("x1"), F.lit(0).alias("y1"), F.lit(1).alias("x2"), F.lit(1).alias("y2")))
     return out.select(
