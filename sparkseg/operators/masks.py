@@ -240,16 +240,18 @@ def _row_runs(labels: DataFrame, height: int, width: int) -> DataFrame:
     return rows.where(F.size("runs") > 0)
 
 
-def _row_boxes(labels: DataFrame, height: int, width: int) -> DataFrame:
-    """``(image_id, box)``: the inclusive ``x1, y1, x2, y2`` of every ship row, nulls in it if the row covers no pixel.
+def ship_boxes(ships: DataFrame, keep: Sequence[str | Column] = ("image_id",), height: int = H, width: int = H) -> DataFrame:
+    """``(keep..., runs, box)`` of every row of ``ships``: its runs and their inclusive ``x1, y1, x2, y2``.
+
+    The box of a row that covers no pixel holds nulls.
 
     One pass over a row's runs keeps the four extremes. A run over a column's
     end covers the last row of one column and the first of the next, so its
     box has the full height. Rows without a pixel are not filtered out here:
     Spark would build the runs a second time for the filter.
     """
-    tokenised = R.with_tokens(ship_rows(labels).select("image_id", "encoded_pixels"))
-    rows = tokenised.select("image_id", R.runs_from_tokens(R.TOKENS, height, width).alias("runs"))
+    tokenised = R.with_tokens(ships.select(*keep, "encoded_pixels")).drop("encoded_pixels")
+    rows = tokenised.select("*", R.runs_from_tokens(R.TOKENS, height, width).alias("runs"))
     first, last = f"(_r.lo div {height})", f"((_r.hi - 1) div {height})"
     nothing = ", ".join(f"CAST(NULL AS BIGINT) AS {name}" for name in ("x1", "y1", "x2", "y2"))
     box = F.expr(
@@ -257,13 +259,13 @@ def _row_boxes(labels: DataFrame, height: int, width: int) -> DataFrame:
         f"least(_s.y1, if({first} = {last}, _r.lo % {height}, 0L)) AS y1, greatest(_s.x2, {last}) AS x2, "
         f"greatest(_s.y2, if({first} = {last}, (_r.hi - 1) % {height}, {height - 1}L)) AS y2))"
     )
-    return rows.select("image_id", box.cast("struct<x1:int,y1:int,x2:int,y2:int>").alias("box"))
+    return rows.withColumn("box", box.cast("struct<x1:int,y1:int,x2:int,y2:int>")).drop(R.TOKENS)
 
 
 def bounding_boxes(labels: DataFrame, height: int = H, width: int = H) -> DataFrame:
     """Inclusive box of each image's whole mask; ``[0,0,1,1]`` and ``is_empty`` without one."""
     ids = labels.where(F.col("image_id").isNotNull()).select("image_id").distinct()
-    boxes = _row_boxes(labels, height, width).groupBy("image_id").agg(
+    boxes = ship_boxes(ship_rows(labels), height=height, width=width).groupBy("image_id").agg(
         F.min("box.x1").alias("x1"), F.min("box.y1").alias("y1"), F.max("box.x2").alias("x2"), F.max("box.y2").alias("y2")
     )
     out = ids.join(boxes, "image_id", "left")
@@ -284,7 +286,7 @@ def box_prompts(labels: DataFrame, height: int = H, width: int = H) -> DataFrame
     any gets ``[{0,0,1,1}]`` and ``[0]``.
     """
     ids = labels.where(F.col("image_id").isNotNull()).select("image_id").distinct()
-    per_image = _row_boxes(labels, height, width).groupBy("image_id").agg(
+    per_image = ship_boxes(ship_rows(labels), height=height, width=width).groupBy("image_id").agg(
         F.array_sort(F.collect_list(F.when(F.col("box.x1").isNotNull(), F.col("box")))).alias("boxes")
     )
     per_image = per_image.where(F.size("boxes") > 0)

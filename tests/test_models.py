@@ -63,7 +63,7 @@ def test_rows_of_promptable_outputs():
     import numpy as np
     import pytest
 
-    from sparkseg.operators.models import mask_rows
+    from sparkseg.operators.prompts import mask_rows
 
     two = np.arange(24.0).reshape(2, 3, 4)
     first, second = mask_rows({"masks": two, "scores": [0.9, 0.1], "extra": {"steps": 2}})
