@@ -80,20 +80,63 @@ def _copy_files(folder: str):
     return run
 
 
+#: Whether the files behind a table hold any JPEG contents, by their names; looked up once per session.
+_holds_jpegs: dict[tuple[str, ...], bool] = {}
+
+
+def holds_jpegs(files: DataFrame) -> bool:
+    """Whether a listing, or the table files it is read from, may hold complete JPEG contents.
+
+    The look ends at the first JPEG found. What it finds is remembered for the
+    table's files, so that later jobs of the session read no contents while
+    they are planned.
+    """
+    names = tuple(sorted(files.inputFiles()))
+    if not names:
+        return not files.where(is_jpeg()).isEmpty()
+    if names not in _holds_jpegs:
+        table = files.sparkSession.read.parquet(*names) if all(n.endswith(".parquet") for n in names) else files
+        if table is files or "content" not in table.columns:
+            return not files.where(is_jpeg()).isEmpty()
+        _holds_jpegs[names] = not table.where(is_jpeg()).isEmpty()
+    return _holds_jpegs[names]
+
+
+def read_scene_folder(spark: SparkSession, folder: str, recursive: bool = False) -> DataFrame:
+    """The images of a folder as a listing whose pixels Spark's image source decodes as it reads the files.
+
+    Every operator that takes a listing takes this one too. Each file is read
+    once and nothing is copied, which suits folders of JPEG files better than
+    a table of their contents. Files that do not decode are left out; they are
+    those of :func:`list_folder` that are missing here.
+    """
+    options = {"recursiveFileLookup": str(recursive).lower(), "ignoreCorruptFiles": "true"}
+    images = spark.read.format("image").options(**options).load(folder)
+    return images.where("image.height > 0").select(
+        F.col("image.origin").alias("path"),
+        F.col("_metadata.file_modification_time").alias("modification_time"),
+        F.col("_metadata.file_size").alias("length"),
+        F.lit(None).cast("binary").alias("content"),
+        "image.height", "image.width", F.col("image.nChannels").alias("n_channels"), F.col("image.data").alias("raw"),
+    )
+
+
 def opened(files: DataFrame) -> DataFrame:
     """The listing with what :func:`rgb_of` needs to give each file's pixels.
 
     Adds ``height, width, n_channels, raw``: the pixels of JPEG files. Spark
     decodes JPEG only when it reads files, so JPEG contents held in a table
-    are first copied to files on shared storage; a listing without any costs
-    one look at the first and last bytes. All other files keep their
-    ``content``, with nulls beside it.
+    are first copied to files on shared storage. All other files keep their
+    ``content``, with nulls beside it. A listing of :func:`read_scene_folder`
+    has its pixels already and stays as it is.
     """
+    if "raw" in files.columns:
+        return files
     spark = files.sparkSession
     listed = [c for c in ("path", "length", "modification_time", "digest") if c in files.columns]
     pixels = ["int", "int", "int", "binary"]
     nulls = [F.lit(None).cast(t).alias(n) for n, t in zip(("height", "width", "n_channels", "raw"), pixels)]
-    if not files.agg(F.bool_or(is_jpeg())).first()[0]:
+    if not holds_jpegs(files):
         return files.select(*listed, "content", *nulls)
     # the row id keeps repeated rows of a listing apart
     told = [F.unix_micros(c).alias(c) if c == "modification_time" else F.col(c) for c in listed]
@@ -101,6 +144,8 @@ def opened(files: DataFrame) -> DataFrame:
     folder = new_output_dir(spark, "jpeg_files")
     jpegs = files.where(is_jpeg()).select(key, "content")
     copied = stored(jpegs.mapInArrow(_copy_files(folder), "key string"), "jpeg_keys")
+    if copied.isEmpty():
+        return files.select(*listed, "content", *nulls)
 
     anchor = folder.rsplit("/", 1)[-1] + "/"
     below = F.substring_index("image.origin", anchor, -1)
@@ -125,7 +170,10 @@ def opened(files: DataFrame) -> DataFrame:
 def rgb_of(row: dict) -> tuple[str, np.ndarray]:
     """``(kind, rgb)`` of a row of :func:`opened`; raises ``png.DecodeError`` if the file is no complete image."""
     if row["raw"] is None:
-        return png.decode(row["content"] or b"")
+        content = row["content"] or b""
+        if len(content) > 4 and content[:2] == b"\xff\xd8" and content[-2:] == b"\xff\xd9":
+            raise RuntimeError("a table without JPEG contents got some after it was first read; start a new session")
+        return png.decode(content)
     return {1: "grey", 3: "rgb", 4: "rgba"}[row["n_channels"]], _rgb(row["raw"], row["height"], row["width"], row["n_channels"])
 
 

@@ -105,3 +105,26 @@ def test_channel_statistics(spark, files):
     assert [rows[c]["mean"] for c in ("red", "green", "blue")] == pytest.approx([1, 0.25, 0.25], abs=0.01)
     assert rows["green"]["std"] == pytest.approx(np.std([0, 0, 0, 1]), abs=0.01)
     assert I.channel_statistics(files.where("path LIKE '%text%'")).count() == 0
+
+
+def test_folders_are_decoded_where_they_lie(spark, files, tmp_path):
+    for r in files.where("content IS NOT NULL AND length(path) < 99").collect():
+        (tmp_path / r["path"].rsplit("/", 1)[1]).write_bytes(r["content"])
+    listing = S.read_scene_folder(spark, str(tmp_path))
+    found = {r["image_id"]: r for r in S.decode_scenes(listing).collect()}
+    told = {r["image_id"]: r for r in S.decode_scenes(files).where("decoded").collect()}
+    for name in ("red.jpg", "grey.jpg", "plain.jpg"):
+        assert [found[name][c] for c in ("kind", "height", "width", "length", "data")] == [told[name][c] for c in ("kind", "height", "width", "length", "data")]
+    assert "text.jpg" not in found and "empty.jpg" not in found
+    labels = spark.createDataFrame([("red.jpg", "1 294912"), ("plain.jpg", None)], "image_id string, encoded_pixels string")
+    assert {r["image_id"]: sum(r["mask"]) for r in I.build_samples(labels, listing, 4).collect()} == {"red.jpg": 8, "plain.jpg": 0}
+
+
+def test_contents_are_looked_at_once_per_table(spark, files, tmp_path):
+    files.where("path LIKE '%plain%'").write.parquet(str(tmp_path / "lossless"))
+    files.write.parquet(str(tmp_path / "mixed"))
+    lossless, mixed = (spark.read.parquet(str(tmp_path / name)) for name in ("lossless", "mixed"))
+    assert not S.holds_jpegs(lossless) and S.holds_jpegs(mixed)
+    # a part of a table is judged by the whole, so it is safe to remember
+    assert S.holds_jpegs(mixed.where("path LIKE '%plain%'")) and S.decode_scenes(mixed.where("path LIKE '%plain%'")).where("decoded").count() == 1
+    assert S.decode_scenes(mixed).where("decoded").count() == S.decode_scenes(files).where("decoded").count()
