@@ -7,21 +7,20 @@ worker, not per row, and feeds the callable Arrow batches of samples.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 import math
+from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, predict_batch_udf, vector_to_array
+import pyarrow as pa
+from pyspark.ml.functions import predict_batch_udf
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, FloatType
 
 from sparkseg.operators import metrics as E
 from sparkseg.operators import sampling as S
-from sparkseg.sources.writers import write_table
+from sparkseg.operators.images import arrow_rows
+from sparkseg.sources.writers import stored
 
 PATCH = 5
 
@@ -65,49 +64,83 @@ def score_images(
     )
 
 
-def patch_features(samples: DataFrame, patch: int = PATCH, carry: Sequence[str] = ()) -> DataFrame:
-    """One row per sample pixel: its zero-padded ``patch x patch x 3`` neighbourhood and mask label.
+class PixelClassifier(NamedTuple):
+    """A linear classifier of single pixels by their neighbourhood."""
 
-    The ``carry`` columns of a sample are repeated on each of its pixel rows.
-    """
+    weights: np.ndarray  # of the neighbourhood's values, row-major and channel-last, and of the constant
+    patch: int
+
+    def logits(self, pixels: np.ndarray, height: int, width: int) -> np.ndarray:
+        return neighbourhoods(pixels, height, width, self.patch) @ self.weights
+
+
+def neighbourhoods(pixels: np.ndarray, height: int, width: int, patch: int = PATCH) -> np.ndarray:
+    """One row per pixel: its zero-padded ``patch x patch x 3`` surroundings, and a one for the constant."""
     r = patch // 2
-    carry = list(carry)
-
-    def run(frames):
-        for pdf in frames:
-            out = []
-            for row in pdf.itertuples(index=False):
-                h, w = row.height, row.width
-                img = np.asarray(row.pixels, dtype=np.float32).reshape(h, w, 3)
-                padded = np.pad(img, ((r, r), (r, r), (0, 0)))
-                win = np.lib.stride_tricks.sliding_window_view(padded, (patch, patch), axis=(0, 1))
-                feats = win.transpose(0, 1, 3, 4, 2).reshape(h * w, patch * patch * 3)
-                mask = np.asarray(row.mask, dtype=np.int32)
-                out.append(
-                    pd.DataFrame(
-                        {
-                            "image_id": row.image_id,
-                            "path": row.path,
-                            "height": h,
-                            "width": w,
-                            "idx": np.arange(h * w, dtype=np.int32),
-                            "features": list(feats),
-                            "label": mask.astype(np.float64),
-                            **{c: getattr(row, c) for c in carry},
-                        }
-                    )
-                )
-            if out:
-                yield pd.concat(out, ignore_index=True)
-
-    extra = "".join(f", {c} {samples.schema[c].dataType.simpleString()}" for c in carry)
-    return samples.select("image_id", "path", "height", "width", "pixels", "mask", *carry).mapInPandas(
-        run,
-        "image_id string, path string, height int, width int, idx int, features array<float>, label double" + extra,
-    )
+    padded = np.pad(np.asarray(pixels, np.float64).reshape(height, width, 3), ((r, r), (r, r), (0, 0)))
+    windows = np.lib.stride_tricks.sliding_window_view(padded, (patch, patch), axis=(0, 1))
+    found = windows.transpose(0, 1, 3, 4, 2).reshape(height * width, patch * patch * 3)
+    return np.hstack([found, np.ones((len(found), 1))])
+
 
+def _loss_sums(samples: DataFrame, model: PixelClassifier) -> tuple[float, float, float, np.ndarray, np.ndarray]:
+    """Pixels, foreground pixels, and the loss with its first and second derivatives, summed over all samples.
 
-def fit_segmenter(samples: DataFrame, fraction: float = 0.2, seed: int = S.SEED, max_iter: int = 30):
+    Each task adds up its samples and returns one number per place of the
+    result, so that no pixel leaves the worker.
+    """
+    n = len(model.weights)
+
+    def run(batches):
+        total = np.zeros(3 + n + n * n)
+        for batch in batches:
+            for row in arrow_rows(batch):
+                x = neighbourhoods(row["pixels"], row["height"], row["width"], model.patch)
+                y = np.asarray(row["mask"], np.float64)
+                z = x @ model.weights
+                p = 1 / (1 + np.exp(-np.clip(z, -500, 500)))
+                total[:3] += len(y), y.sum(), (np.logaddexp(0, z) - z * y).sum()
+                total[3 : 3 + n] += x.T @ (p - y)
+                total[3 + n :] += ((x * (p * (1 - p))[:, None]).T @ x).ravel()
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)], ["place", "value"])
+
+    sums = samples.select("height", "width", "pixels", "mask").mapInArrow(run, "place bigint, value double")
+    total = np.zeros(3 + n + n * n)
+    for place, value in sums.groupBy("place").agg(F.sum("value")).collect():  # a few thousand numbers
+        total[place] = value
+    return total[0], total[1], total[2], total[3 : 3 + n], total[3 + n :].reshape(n, n)
+
+
+def fit_pixel_classifier(samples: DataFrame, patch: int = PATCH, penalty: float = 1e-4, max_iter: int = 30) -> tuple[PixelClassifier, float]:
+    """Logistic regression over all pixels of the samples by Newton's method, and their share of foreground.
+
+    ``penalty`` times half the squared weights, the constant's left out, is
+    added to the mean loss. Every step is one pass over the samples.
+    """
+    model = before = PixelClassifier(np.zeros(patch * patch * 3 + 1), patch)
+    shrink = np.full(len(model.weights), penalty)
+    shrink[-1] = 0.0
+    lowest, rate = math.inf, 0.0
+    for _ in range(max_iter):
+        pixels, foreground, loss, slope, bend = _loss_sums(samples, model)
+        if not pixels:
+            return model, 0.0
+        rate = foreground / pixels
+        loss = loss / pixels + shrink @ model.weights**2 / 2
+        if loss > lowest + 1e-9:  # the step went too far
+            model = model._replace(weights=(model.weights + before.weights) / 2)
+            continue
+        if lowest - loss < 1e-7:
+            break
+        lowest, before = loss, model
+        step = np.linalg.lstsq(bend / pixels + np.diag(shrink + 1e-9), slope / pixels + shrink * model.weights, rcond=None)[0]
+        model = model._replace(weights=model.weights - step)
+    return before, rate
+
+
+def fit_segmenter(
+    samples: DataFrame, fraction: float = 0.2, seed: int = S.SEED, max_iter: int = 30
+) -> tuple[PixelClassifier, DataFrame]:
     """Fit a per-pixel logistic regression on 5x5 neighbourhoods and score held-out samples.
 
     Samples are split by image (exact unstratified split). Returns the fitted
@@ -115,46 +148,35 @@ def fit_segmenter(samples: DataFrame, fraction: float = 0.2, seed: int = S.SEED,
     counts, IoU, mean cross-entropy and the cross-entropy of a constant
     predictor at the training foreground rate, for comparison.
     """
-    spark = samples.sparkSession
-    ids = samples.select("image_id").distinct()
-    split = S.random_split(ids, fraction, seed)
-    # the solver passes over the pixels many times: store them once, lineage cut
-    # the split joins the samples, not their pixel rows, and rides along the patch explosion
-    stored = write_table(patch_features(samples.join(split, "image_id"), carry=["split"]), "segmenter_pixels")
-    pixels = spark.read.parquet(stored).withColumn("features", array_to_vector("features"))
-    train = pixels.where(F.col("split") == "train")
-    held = pixels.where(F.col("split") == "validation")
-    rate = train.agg(F.avg("label")).first()[0] or 0.0
-    lr = LogisticRegression(maxIter=max_iter, regParam=1e-4, featuresCol="features", labelCol="label")
-    model = lr.fit(train)
-    scored = model.transform(held).select(
-        "image_id", "path", "height", "width", "idx", "label",
-        vector_to_array("rawPrediction").getItem(1).cast("float").alias("logit"),
-    )
-    # one grid per held-out sample: at most height*width cells per group
-    grids = scored.groupBy("image_id", "path", "height", "width").agg(
-        F.array_sort(F.collect_list(F.struct("idx", "logit", "label"))).alias("_c")
-    )
-    logits = F.transform("_c", lambda c: c["logit"])
-    truth = F.transform(F.filter("_c", lambda c: c["label"] > 0), lambda c: c["idx"])
-    per_sample = grids.select("image_id", "path", "height", "width", logits.alias("logits"), truth.alias("truth"))
-    stats = E.with_cell_stats(per_sample)
+    split = S.random_split(samples.select("image_id").distinct(), fraction, seed)
+    # the solver passes over the samples several times, so they are built once
+    held_apart = stored(samples.join(split, "image_id"), "segmenter_samples")
+    model, rate = fit_pixel_classifier(held_apart.where(F.col("split") == "train"), max_iter=max_iter)
+
+    def score(batches):
+        for batch in batches:
+            rows = list(arrow_rows(batch))
+            logits = [model.logits(r["pixels"], r["height"], r["width"]).astype(np.float32) for r in rows]
+            truth = [np.flatnonzero(r["mask"]).astype(np.int32) for r in rows]
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(c) for c in kept), pa.array(logits, pa.list_(pa.float32())), pa.array(truth, pa.list_(pa.int32()))],
+                [*kept, "logits", "truth"],
+            )
+
+    kept = ["image_id", "path", "height", "width"]
+    held = held_apart.where(F.col("split") == "validation").select(*kept, "pixels", "mask")
+    scored = held.mapInArrow(score, "image_id string, path string, height int, width int, logits array<float>, truth array<int>")
+    stats = E.with_cell_stats(scored)
     p = min(max(rate, 1e-6), 1 - 1e-6)
-    const_pos, const_neg = -math.log(p), -math.log(1 - p)
-    result = stats.select(
-        "image_id",
-        "path",
-        "height",
-        "width",
+    foreground = F.col("tp") + F.col("fn")
+    constant = (foreground * -math.log(p) + (F.col("cells") - foreground) * -math.log(1 - p)) / F.col("cells")
+    return model, stats.select(
+        *kept,
         "logits",
         "tp",
         "fp",
         "fn",
         E.iou_of(F.col("tp"), F.col("fp"), F.col("fn")).alias("iou"),
         (F.col("bce_sum") / F.col("cells")).alias("bce"),
-        (
-            ((F.col("tp") + F.col("fn")) * const_pos + (F.col("cells") - F.col("tp") - F.col("fn")) * const_neg)
-            / F.col("cells")
-        ).alias("constant_bce"),
+        constant.alias("constant_bce"),
     )
-    return model, result

@@ -33,6 +33,28 @@ def test_fitted_segmenter_beats_a_constant(spark, medium):
     assert held_out["model"] < held_out["constant"]
 
 
+def test_classifier_meets_the_best_weights(spark):
+    import numpy as np
+
+    from sparkseg.operators import models as Mo
+
+    draw = np.random.default_rng(3)
+    rows = []
+    for k in range(40):
+        pixels = draw.random((6, 5, 3)).astype(np.float32)
+        chance = 1 / (1 + np.exp(6 - 12 * pixels[..., 0]))
+        rows.append((str(k), 6, 5, pixels.ravel().tolist(), (draw.random((6, 5)) < chance).astype(int).ravel().tolist()))
+    samples = spark.createDataFrame(rows, "image_id string, height int, width int, pixels array<float>, mask array<tinyint>")
+    model, rate = Mo.fit_pixel_classifier(samples.repartition(4), patch=1)
+    assert rate == np.mean([r[4] for r in rows])
+    # at the minimum the slope of the loss is zero
+    x = np.vstack([Mo.neighbourhoods(np.array(r[3]), 6, 5, 1) for r in rows])
+    y = np.concatenate([r[4] for r in rows])
+    slope = x.T @ (1 / (1 + np.exp(-x @ model.weights)) - y) / len(y) + 1e-4 * model.weights * [1, 1, 1, 0]
+    assert abs(slope).max() < 1e-3 and model.weights[0] > 5 * abs(model.weights[1:3]).max()
+    assert Mo.fit_pixel_classifier(samples.limit(0))[1] == 0.0
+
+
 def test_score_images_applies_the_model_to_each_sample(spark, small):
     import numpy as np
 
