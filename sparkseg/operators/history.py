@@ -38,6 +38,18 @@ def effective_history(history: DataFrame) -> DataFrame:
     )
 
 
+def join_histories(effective: DataFrame) -> DataFrame:
+    """One row per (run_id, epoch) from effective histories of several log deliveries, in one table.
+
+    The later log entry wins. An epoch is ``resumed`` if it was within one
+    delivery, or if two of them hold different entries for it.
+    """
+    latest = F.max_by(F.struct("train_loss", "val_loss", "logged_at"), "logged_at")
+    again = F.bool_or("resumed") | (F.min("logged_at") < F.max("logged_at"))
+    grouped = effective.groupBy("run_id", "epoch").agg(latest.alias("_l"), again.alias("resumed"))
+    return grouped.select("run_id", "epoch", "_l.train_loss", "_l.val_loss", "_l.logged_at", "resumed")
+
+
 def best_epoch(effective: DataFrame, run: str = "run_id") -> DataFrame:
     """Per run, the epoch with the smallest valid validation loss (earliest on a tie)."""
     ok = effective.where(valid_loss(F.col("val_loss")))

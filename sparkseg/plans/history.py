@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sparkseg.operators import history as H
+from sparkseg.session import new_output_dir
+from sparkseg.sources.merged import merge_into, read_merged
 from sparkseg.sources.tables import read_history
-from sparkseg.sources.writers import write_table
 
 
 def _effective(spark: SparkSession, root: str) -> DataFrame:
@@ -40,13 +40,13 @@ def monitor_training_runs(spark: SparkSession, root: str, patience: int = H.PATI
 
 
 def resume_history_after_restart(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
-    """Rebuild each run's effective history and store it as a table.
+    """Merge the training logs into the table of each run's effective history.
 
-    The table is written under ``target`` (by default a new folder below the
-    checkpoint root) and read back, so later runs can merge into it.
+    The table lies at ``target``, by default in a new folder below the
+    checkpoint root. Logs that arrive later are merged into the same target
+    and rewrite only the partitions of runs that they change.
     """
-    effective = _effective(spark, root).select(
-        "run_id", "epoch", "train_loss", "val_loss", "logged_at", "resumed"
-    )
-    path = write_table(effective, "effective_history", target, partition_by=None)
-    return spark.read.parquet(path)
+    path = target or new_output_dir(spark, "effective_history")
+    effective = _effective(spark, root).select("run_id", "epoch", "train_loss", "val_loss", "logged_at", "resumed")
+    merge_into(path, effective, ["run_id"], H.join_histories)
+    return read_merged(spark, path)

@@ -8,8 +8,9 @@ from sparkseg.operators import metrics as E
 from sparkseg.operators import predictions as P
 from sparkseg.operators import ships as D
 from sparkseg.session import new_output_dir
+from sparkseg.sources.merged import merge_into, read_merged
 from sparkseg.sources.tables import read_labels, read_models, read_predictions
-from sparkseg.sources.writers import stored, write_table
+from sparkseg.sources.writers import stored
 
 
 def _scored(spark: SparkSession, root: str) -> DataFrame:
@@ -133,25 +134,21 @@ def score_ship_detection(spark: SparkSession, root: str) -> DataFrame:
 LATEST_COLUMNS = ["prediction_id", "scored_at", "height", "width", "score"]
 
 
-def merge_latest_predictions(spark: SparkSession, batch: DataFrame, target: str | None) -> str:
+def merge_latest_predictions(batch: DataFrame, target: str) -> int:
     """Merge a batch of outputs into the latest-per-(image, model) table at ``target``.
 
-    Returns the path of the merged table: a new folder, since Spark cannot
-    overwrite a table while reading it. Merging is idempotent and does not
-    depend on the order of batches.
+    Returns the number of partitions that changed. The order in which batches
+    arrive makes no difference, and a repeated batch changes nothing.
     """
-    current = spark.read.parquet(target) if target else None
-    merged = P.merge_latest(current, batch, LATEST_COLUMNS)
-    return write_table(merged, "latest_predictions")
+    rows = batch.select("image_id", "model_id", *LATEST_COLUMNS)
+    return merge_into(target, rows, ["image_id", "model_id"], lambda both: P.merge_latest(None, both, LATEST_COLUMNS))
 
 
-def upsert_latest_predictions(spark: SparkSession, root: str) -> DataFrame:
-    """Merge all model outputs into a stored latest-per-(image, model) table.
+def upsert_latest_predictions(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Merge all model outputs into a stored latest-per-(image, model) table and return the table.
 
-    The outputs are merged once, and the same batch is merged again to show
-    the repeat is a no-op; the stored table is returned.
+    It lies at ``target``, by default in a new folder below the checkpoint root.
     """
-    batch = read_predictions(spark, root)
-    first = merge_latest_predictions(spark, batch, None)
-    second = merge_latest_predictions(spark, batch, first)
-    return spark.read.parquet(second).select("image_id", "model_id", *LATEST_COLUMNS)
+    path = target or new_output_dir(spark, "latest_predictions")
+    merge_latest_predictions(read_predictions(spark, root), path)
+    return read_merged(spark, path).select("image_id", "model_id", *LATEST_COLUMNS)
