@@ -212,15 +212,18 @@ def mixed_documents(
     rows = _copies(docs, weights, share, ceiling, block_rows, id_col, text_col, source_col)
     # rows that are equal in id and text are told apart by a number
     chosen = rows.select(
-        F.col("id").alias("_id"), F.col("check").alias("_of"), F.col("source").alias("_source"), F.col("copies").alias("_copies"),
-        F.row_number().over(Window.partitionBy("id", "check", "source").orderBy("copies")).alias("_at"),
-    ).where("_copies > 0")
-    check, source = F.xxhash64(text_col), F.col(source_col).cast("string")
-    marked = docs.withColumn("_check", check).withColumn("_from", source)
-    marked = marked.withColumn("_nth", F.row_number().over(Window.partitionBy(id_col, "_check", "_from").orderBy("_check")))
+        F.col("id").alias("of_id"), F.col("check").alias("of_check"), F.col("source").alias("of_source"), "copies",
+        F.row_number().over(Window.partitionBy("id", "check", "source").orderBy("copies")).alias("of_number"),
+    ).where("copies > 0")
+    # the caller's columns travel in one struct, so that their names cannot clash
+    marked = docs.select(
+        F.struct(*docs.columns).alias("doc"), F.col(id_col).alias("id"), F.xxhash64(text_col).alias("check"),
+        F.col(source_col).cast("string").alias("source"),
+    )
+    marked = marked.withColumn("number", F.row_number().over(Window.partitionBy("id", "check", "source").orderBy("check")))
     same = (
-        F.col(id_col).eqNullSafe(F.col("_id")) & (F.col("_check") == F.col("_of"))
-        & F.col("_from").eqNullSafe(F.col("_source")) & (F.col("_nth") == F.col("_at"))
+        F.col("id").eqNullSafe(F.col("of_id")) & (F.col("check") == F.col("of_check"))
+        & F.col("source").eqNullSafe(F.col("of_source")) & (F.col("number") == F.col("of_number"))
     )
-    repeated = marked.join(chosen, same).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-    return repeated.select(*docs.columns)
+    repeated = marked.join(chosen, same).select("doc", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+    return repeated.select("doc.*")

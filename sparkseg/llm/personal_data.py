@@ -192,7 +192,7 @@ class SpanClassifier:
 def train(counts: Mapping[tuple[str, int, int, int], int], rounds: int = 300) -> SpanClassifier:
     """A logistic classifier of candidates, trained on the estimated chances as soft labels."""
     chances = estimate(counts)
-    x = np.array([_features(p) for p in chances]).reshape(len(chances), -1)
+    x = np.array([_features(p) for p in chances]).reshape(len(chances), len(KINDS) + 6)
     y, n = np.array(list(chances.values())), np.array([counts[p] for p in chances], float)
     # a first belief where nothing was seen: votes for or against decide, and no vote is not enough
     start = np.r_[np.full(len(KINDS), -0.5), np.tile([-1.0, 1.0], 3)]

@@ -17,6 +17,7 @@ from sparkseg.sources.writers import stored
 BITS = 64
 SEED = 42
 TILE = 1024
+LARGE = 16_384  # fingerprints of one key, from which on several tasks compare them
 
 
 def text_fingerprint(text: bytes | None, shingle_words: int) -> int:
@@ -115,7 +116,8 @@ def links(distinct_prints: DataFrame, radius: int) -> DataFrame:
     Fingerprints meet only where they share a key of :func:`_block_keys`, so
     the work follows the table and not its square, and no link is missed.
     Within a key the comparison is exact. Of the links inside a key only a
-    spanning forest is returned: it connects the same fingerprints.
+    spanning forest is returned: it connects the same fingerprints. The keys of
+    large families are compared by several tasks, see :func:`_split_large_keys`.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -141,9 +143,31 @@ def links(distinct_prints: DataFrame, radius: int) -> DataFrame:
     keyed = distinct_prints.select(
         F.explode(_block_keys(F.col("fingerprint"), radius)).alias("key"), "fingerprint"
     )
+    keyed = _split_large_keys(keyed, radius)
     return keyed.repartition("key").sortWithinPartitions("key").mapInArrow(run, "a bigint, b bigint").distinct()
 
 
+def _split_large_keys(keyed: DataFrame, radius: int) -> DataFrame:
+    """``keyed`` with each key of more than ``LARGE`` fingerprints replaced by keys for pairs of blocks.
+
+    A block holds fingerprints of one population count, about ``LARGE`` / 2 at
+    most. Only blocks whose counts differ by ``radius`` or less can hold
+    links, and each such pair becomes a key, which both blocks are sent to.
+    """
+    large = stored(keyed.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > LARGE).select("key"), "large_keys")
+    if large.isEmpty():
+        return keyed
+    members = keyed.join(large, "key").withColumn("ones", F.bit_count("fingerprint"))
+    counts = stored(members.groupBy("key", "ones").agg(F.ceil(F.count(F.lit(1)) / (LARGE // 2)).cast("int").alias("blocks")), "blocks")
+    blocks = counts.select("key", "ones", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("place"))
+    blocks = blocks.select("key", F.struct("ones", "place").alias("block"))
+    pairs = blocks.join(blocks.withColumnRenamed("block", "other"), "key").where(F.abs(F.col("block.ones") - F.col("other.ones")) <= radius)
+    pairs = pairs.select("key", "block", F.xxhash64("key", F.least("block", "other"), F.greatest("block", "other")).alias("pair"))
+    place = F.pmod(F.xxhash64("fingerprint"), F.col("blocks")).cast("int").alias("place")
+    split = members.join(counts, ["key", "ones"]).select("key", F.struct("ones", place).alias("block"), "fingerprint").join(pairs, ["key", "block"])
+    return keyed.join(large, "key", "left_anti").unionByName(split.select(F.col("pair").alias("key"), "fingerprint"))
+
+
 def _grouped(docs: DataFrame, shingle_words: int, radius: int, id_col: str, text_col: str) -> DataFrame:
     """``(id, check, fingerprint, root, first)``: ``root`` names a group, ``first`` is its least (id, check)."""
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("check"))
@@ -186,9 +210,9 @@ def keep_one(
     """
     groups = _grouped(docs, shingle_words, radius, id_col, text_col)
     kept = groups.groupBy("root").agg(F.min("first").alias("first")).select(
-        F.col("first.id").alias("_kept_id"), F.col("first.check").alias("_kept_check")
+        F.col("first.id").alias("kept_id"), F.col("first.check").alias("kept_check")
     )
-    check = F.xxhash64(F.col(text_col))
-    found = docs.join(kept, docs[id_col].eqNullSafe(F.col("_kept_id")) & (check == F.col("_kept_check")), "left_semi")
-    marked = found.withColumn("_check", check)
-    return marked.dropDuplicates([id_col, "_check"]).drop("_check")
+    # the caller's columns travel in one struct, so that their names cannot clash
+    rows = docs.select(F.struct(*docs.columns).alias("doc"), F.col(id_col).alias("id"), F.xxhash64(text_col).alias("check"))
+    found = rows.join(kept, F.col("id").eqNullSafe(F.col("kept_id")) & (F.col("check") == F.col("kept_check")), "left_semi")
+    return found.dropDuplicates(["id", "check"]).select("doc.*")

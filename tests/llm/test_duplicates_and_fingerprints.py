@@ -56,6 +56,24 @@ def test_near_duplicates_equal_brute_force(spark):
     assert kept.columns == ["doc_id", "text", "fingerprint", "id"]
 
 
+def test_large_families_are_compared_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(simhash, "LARGE", 40)
+    draw = random.Random(6)
+    prints = {draw.getrandbits(64) for _ in range(50)}
+    for start in list(prints)[:2]:
+        for _ in range(400):  # light edits of edits change few bits, all in one block of the keys
+            prints.add(start ^ (1 << draw.randrange(12)) ^ (1 << draw.randrange(12)) ^ (draw.getrandbits(1) << draw.randrange(12)))
+    signed = {p - (p >> 63 << 64): p for p in prints}
+    table = spark.createDataFrame([(p,) for p in signed], "fingerprint long")
+    keys = spark.createDataFrame([(1, p) for p in signed], "key long, fingerprint long")
+    split = simhash._split_large_keys(keys, 2).groupBy("key").count().collect()
+    assert len(split) > 20 and max(r["count"] for r in split) < 100
+    groups = slow_groups(signed)
+    found = {r["node"]: r["root"] for r in connected_components(simhash.links(table, 2)).collect()}
+    assert {n: groups[r] for n, r in found.items()} == {n: g for n, g in groups.items() if n in found}
+    assert len({found.get(n, n) for n in signed}) == len(set(groups.values()))
+
+
 def test_one_of_repeated_rows_stays_and_empty_tables_work(spark):
     twice = spark.createDataFrame([(1, "a b c d", "", ""), (1, "a b c d", "", ""), (None, "x", "", "")], DOCS)
     assert sorted(simhash.keep_one(twice).select("text").toPandas()["text"]) == ["a b c d", "x"]

@@ -64,3 +64,19 @@ def test_languages_with_letters_outside_the_vocabulary_stay(spark):
     rows = [("the end of the day " * 9, "en")] * 9 + [("这座城市位于河边每天早上居民都去市场买面包水果和新鲜的鱼", "zh")] * 9
     docs = spark.createDataFrame([(k, t, lang, "s", len(t)) for k, (t, lang) in enumerate(rows)], "doc_id long, text string, lang string, source string, n_chars long")
     assert corpus_pipeline.keep_known_languages(spark, docs, "").count() == len(rows)
+
+
+def test_stages_on_odd_tables(spark, medium):
+    """Columns with clashing names stay as they are, repeated and null rows and empty tables pass."""
+    names = ["_id", "_check", "id", "check", "copies", "number", "doc", "score"]
+    docs = spark.read.parquet(f"{medium}/documents.parquet").limit(80)
+    wide = docs.select("*", *(F.lit(k).alias(name) for k, name in enumerate(names)))
+    odd = wide.limit(5).withColumn("text", F.lit(None).cast("string")).withColumn("doc_id", F.lit(None).cast("long"))
+    before = wide.union(wide.limit(9)).union(odd)
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        after = stage(spark, before, medium).cache()
+        assert after.columns == wide.columns and after.count() > 0
+        assert after.select(*names).distinct().collect() == [tuple(range(len(names)))]
+        assert stage(spark, before.limit(0), medium).count() == 0
+        before = after
+    assert corpus_pipeline.pack_sequences(spark, before, medium).count() >= before.count()
