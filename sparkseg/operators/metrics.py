@@ -273,6 +273,57 @@ def evaluate_predictions(preds: DataFrame, labels: DataFrame) -> DataFrame:
     )
 
 
+def calibration_report(preds: DataFrame, labels: DataFrame, bins: int = 10) -> DataFrame:
+    """Per model and range of predicted probability: cells, those that are ships, and the mean probability.
+
+    A model's probabilities can be trusted where the share of ships is close to
+    the mean probability. Latest outputs of labelled images count; ranges
+    without a cell have no row.
+    """
+    cells = attach_truth(latest_labelled(preds, labels), labels).select(
+        "model_id",
+        F.inline(
+            F.expr(
+                "concat(transform(logits, _z -> struct(double(_z) AS logit, 1L AS cell, 0L AS ship)), "
+                "transform(truth, _i -> struct(double(element_at(logits, _i + 1)) AS logit, 0L AS cell, 1L AS ship)))"
+            )
+        ),
+    )
+    chance = 1 / (1 + F.exp(-F.col("logit")))
+    binned = cells.withColumn("chance", chance).withColumn("bin", F.least(F.floor(F.col("chance") * bins), F.lit(bins - 1)).cast("int"))
+    return binned.groupBy("model_id", "bin").agg(
+        F.sum("cell").alias("cells"),
+        F.sum("ship").alias("ships"),
+        (F.sum(F.col("chance") * F.col("cell")) / F.sum("cell")).alias("mean_probability"),
+    )
+
+
+def compare_models(preds: DataFrame, labels: DataFrame) -> DataFrame:
+    """Every two models on the images for which both have a valid latest output.
+
+    Each image weighs the same in the mean IoUs. ``a_better`` and ``b_better``
+    compare exact fractions, so equal shares on grids of different size tie.
+    An image's outputs meet in one short list, one entry per model.
+    """
+    scored = scored_outputs(latest_labelled(preds, labels), labels)
+    either = F.col("tp") + F.col("fp") + F.col("fn")
+    entry = F.struct(
+        F.col("model_id").alias("model"),
+        iou_of(F.col("tp"), F.col("fp"), F.col("fn")).alias("iou"),
+        F.when(either == 0, 1).otherwise(F.col("tp")).alias("part"),
+        F.when(either == 0, 1).otherwise(either).alias("whole"),
+    )
+    found = scored.groupBy("image_id").agg(F.collect_list(entry).alias("m")).select(F.explode("m").alias("a"), "m")
+    pairs = found.select("a", F.explode("m").alias("b")).where("a.model < b.model")
+    return pairs.groupBy(F.col("a.model").alias("model_a"), F.col("b.model").alias("model_b")).agg(
+        F.count(F.lit(1)).alias("images"),
+        F.avg("a.iou").alias("mean_iou_a"),
+        F.avg("b.iou").alias("mean_iou_b"),
+        F.count_if(F.expr("a.part * b.whole > b.part * a.whole")).alias("a_better"),
+        F.count_if(F.expr("a.part * b.whole < b.part * a.whole")).alias("b_better"),
+    )
+
+
 def tune_threshold(preds: DataFrame, labels: DataFrame) -> DataFrame:
     """Per model, a logit threshold with the best pooled pixel F2 over all real thresholds.
 

@@ -106,6 +106,16 @@ def evaluate_predictions(spark: SparkSession, root: str) -> DataFrame:
     return E.evaluate_predictions(read_predictions(spark, root), read_labels(spark, root))
 
 
+def calibration_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per model, predicted probability against how often a ship is there."""
+    return E.calibration_report(read_predictions(spark, root), read_labels(spark, root))
+
+
+def compare_models(spark: SparkSession, root: str) -> DataFrame:
+    """Every two models on the images that both have scored."""
+    return E.compare_models(read_predictions(spark, root), read_labels(spark, root))
+
+
 def tune_threshold(spark: SparkSession, root: str) -> DataFrame:
     """Per model, the logit threshold with the best pixel F2 over its latest outputs."""
     return E.tune_threshold(read_predictions(spark, root), read_labels(spark, root))

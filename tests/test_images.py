@@ -221,3 +221,31 @@ def test_format_profile_from_png_headers(spark, medium):
         size[kind] += r["length"]
     got = {r["kind"]: (r["files"], r["bytes"]) for r in scenes.image_format_profile(spark, medium).collect()}
     assert got == {k: (files[k], size[k]) for k in files}
+
+
+def test_scenes_as_floats_and_antialiased(spark):
+    """A picture made up for the test, taller than wide, halved without and with neighbours outside the cell."""
+    rgb = np.random.default_rng(2).integers(0, 256, (8, 4, 3)).astype(np.uint8)
+    decoded = spark.createDataFrame([("p", 8, 4, bytearray(rgb.tobytes()))], "path string, height int, width int, data binary")
+    row = I.normalize_pixels(decoded).first()
+    assert (row["height"], row["width"]) == (8, 4) and np.allclose(row["pixels"], rgb.ravel() / 255)
+
+    def weights(source, target):  # a triangle as wide as two target cells, cut off at the picture's edge
+        centres, places = (np.arange(target) + 0.5) * source / target, np.arange(source) + 0.5
+        found = np.maximum(0, 1 - abs(places - centres[:, None]) * min(target / source, 1))
+        return found / found.sum(axis=1, keepdims=True)
+
+    expected = np.einsum("ys,xt,stc->yxc", weights(8, 2), weights(4, 2), rgb.astype(float))
+    small = I.resize_images_antialiased(decoded, 2).first()
+    assert abs(np.frombuffer(small["data"], np.uint8).reshape(2, 2, 3).astype(int) - expected).max() <= 1
+
+
+def test_brightness_and_clipping_of_samples(spark):
+    rows = [(f"p{k}", [0.0, 0.5, 0.9, 1.0], [0, 1, 1, 0]) for k in range(200)]
+    samples = spark.createDataFrame(rows, "path string, pixels array<float>, mask array<tinyint>")
+    lit = I.adjust_brightness(samples).collect()
+    assert all(np.allclose(r["pixels"], np.array([0, 0.5, 0.9, 1]) + r["delta"], atol=1e-6) and r["mask"] == [0, 1, 1, 0] for r in lit)
+    deltas = [r["delta"] for r in lit]
+    assert -0.2 <= min(deltas) < -0.15 and 0.15 < max(deltas) <= 0.2 and abs(np.mean(deltas)) < 0.04
+    clipped = I.clip_pixels(samples).first()
+    assert clipped["pixels"] == pytest.approx([0.15, 0.65, 1, 1]) and clipped["clipped"] == 2 and clipped["mask"] == [0, 1, 1, 0]
