@@ -272,7 +272,9 @@ def build_samples(labels: DataFrame, files: DataFrame, target: int = 32, carry:
     ids = labels.where(F.col("image_id").isNotNull()).select("image_id").distinct()
     grids = ids.select("image_id", F.lit(target).alias("h"), F.lit(target).alias("w"))
     truth = M.grid_truth(labels, grids).select("image_id", "truth")
-    with_truth = small.join(ids.join(truth, "image_id", "left"), "image_id")
+    # samples weigh more than the files they come from, which Spark judges their size by: without
+    # the hint it broadcasts them, and few tasks are left for the steps that follow
+    with_truth = small.hint("merge").join(ids.join(truth, "image_id", "left"), "image_id")
 
     def fn(row):
         return {
