@@ -128,11 +128,24 @@ def export_predicted_ships(spark: SparkSession, root: str, target: str | None =
     ``model_id=...`` per model below ``target``, or below a new folder.
     """
     ships = stored(D.predicted_ships(D.latest_valid(read_predictions(spark, root))), "predicted_ships")
+    _write_label_files(ships, target or new_output_dir(spark, "predicted_label_files"), ["model_id"])
+    return ships
+
+
+def _write_label_files(ships: DataFrame, target: str, partition_by: list[str]) -> None:
+    """CSV with the label file's header, white space kept."""
     named = ships.withColumnsRenamed({"image_id": "ImageId", "encoded_pixels": "EncodedPixels"})
-    named.write.mode("overwrite").partitionBy("model_id").csv(
-        target or new_output_dir(spark, "predicted_label_files"),
-        header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False,
-    )
+    writer = named.write.mode("overwrite").partitionBy(*partition_by)
+    writer.csv(target, header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+
+
+def ensemble_models(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Write the ships that all models see together as one label file; return them with the number of models.
+
+    The file is a folder of CSV parts at ``target``, or in a new folder.
+    """
+    ships = stored(D.ensemble_ships(D.latest_valid(read_predictions(spark, root))), "ensemble_ships")
+    _write_label_files(ships.select("image_id", "encoded_pixels"), target or new_output_dir(spark, "ensemble_label_file"), [])
     return ships
 
 
@@ -141,6 +154,16 @@ def score_ship_detection(spark: SparkSession, root: str) -> DataFrame:
     return D.ship_detection(D.latest_valid(read_predictions(spark, root)), read_labels(spark, root))
 
 
+def score_submission(spark: SparkSession, root: str) -> DataFrame:
+    """Per model, F2 over matched ships, averaged over overlap thresholds and images."""
+    return D.detection_scores(D.latest_valid(read_predictions(spark, root)), read_labels(spark, root))
+
+
+def find_label_errors(spark: SparkSession, root: str) -> DataFrame:
+    """Labelled ships that no model sees, and ships that all models see but nobody labelled."""
+    return D.label_errors(D.latest_valid(read_predictions(spark, root)), read_labels(spark, root))
+
+
 LATEST_COLUMNS = ["prediction_id", "scored_at", "height", "width", "score"]
 
 

@@ -46,7 +46,7 @@ def drawn(ship, h, w):
 @pytest.mark.parametrize("h,w", [(5, 7), (32, 16), (1, 1), (3, 900), (900, 2)])
 def test_predicted_ships_cover_their_cells(h, w):
     mask = np.random.default_rng(h).random((h, w)) < 0.55
-    got = [D.canvas_rle(runs, h, w) for runs in D.connected_runs(mask)]
+    got = [D.canvas_rle(runs, D.cell_edges(h), D.cell_edges(w)) for runs in D.connected_runs(mask)]
     want = [p for p in (drawn(ship, h, w) for ship in flooded(mask)) if p]
     texts = [t for t in got if t]
     assert sorted(map(sorted, map(pixels, texts))) == sorted(map(sorted, want))
@@ -104,6 +104,106 @@ def test_ship_detection(spark, outputs, labels):
     assert nulls == [3]
 
 
+def latest_masks(outputs):
+    """Per image and model, the canvas as an array of logits."""
+    found = {}
+    for r in D.latest_valid(outputs).collect():
+        rows, columns = np.arange(CANVAS) * r["height"] // CANVAS, np.arange(CANVAS) * r["width"] // CANVAS
+        grid = np.reshape(r["logits"], (r["height"], r["width"]))
+        found.setdefault(r["image_id"], {})[r["model_id"]] = grid[np.ix_(rows, columns)]
+    return found
+
+
+def connected(mask):
+    """Connected sets of canvas positions; blocks of equal rows and columns are joined before the slow search."""
+    rows = np.flatnonzero(np.r_[True, (mask[1:] != mask[:-1]).any(axis=1)])
+    columns = np.flatnonzero(np.r_[True, (mask[:, 1:] != mask[:, :-1]).any(axis=0)])
+    low, right = np.r_[rows[1:], CANVAS], np.r_[columns[1:], CANVAS]
+    return [
+        {x * CANVAS + y for i, j in ship for x in range(columns[j], right[j]) for y in range(rows[i], low[i])}
+        for ship in flooded(mask[np.ix_(rows, columns)])
+    ]
+
+
+def real_ships(labels):
+    """Per image, the pixels of each label row that covers any."""
+    found = {}
+    for r in labels.collect():
+        if r["image_id"]:
+            own = found.setdefault(r["image_id"], [])
+            if r["encoded_pixels"] and "x" not in r["encoded_pixels"]:
+                numbers = r["encoded_pixels"].split()
+                own.append({p for p in pixels(" ".join(numbers[: len(numbers) // 2 * 2])) if p < CANVAS * CANVAS})
+    return found
+
+
+@pytest.fixture(scope="module")
+def finer(spark, outputs):
+    """More outputs, of grids of other sizes, and one output that sees what nobody labelled."""
+    import datetime as dt
+
+    rng = np.random.default_rng(8)
+    day = dt.datetime(2026, 4, 1)
+    grids = [("a", 3, rng.normal(0, 1, (5, 7))), ("b", 3, rng.normal(0, 1, (16, 9))), ("d", 1, np.full((1, 1), -1.0)), ("d", 2, np.full((2, 2), -1.0))]
+    rows = [(100 + i, image, model, day, *g.shape, g.ravel().tolist(), None, None) for i, (image, model, g) in enumerate(grids)]
+    return outputs.union(spark.createDataFrame(rows, PREDS))
+
+
+def test_ensemble(finer):
+    want = []
+    for image, canvases in latest_masks(finer).items():
+        ships = connected(np.mean([c.astype(float) for c in canvases.values()], axis=0) > 0)
+        want += [(image, len(canvases), sorted(s)) for s in ships or [()]]
+    got = [(r["image_id"], r["models"], sorted(pixels(r["encoded_pixels"] or ""))) for r in D.ensemble_ships(D.latest_valid(finer)).collect()]
+    assert sorted(got) == sorted(want)
+
+
+def test_detection_scores(spark, finer, labels):
+    good = [("a", "1 98304"), ("b", "5 9")]  # the first covers whole cells of a grid with six columns
+    labels = labels.union(spark.createDataFrame(good, labels.schema))
+    real, want = real_ships(labels), {}
+    for image, canvases in latest_masks(finer).items():
+        for model, canvas in canvases.items() if image in real else ():
+            predicted, own = connected(canvas > 0), real[image]
+            score = 0
+            for t in range(10, 20):
+                match = [[20 * len(a & b) > t * len(a | b) for b in predicted] for a in own]
+                tp = sum(map(any, match))
+                fp = sum(not any(m[k] for m in match) for k in range(len(predicted)))
+                score += (5 * tp / (tp + 4 * len(own) + fp) if own or predicted else 1) / 10
+            want.setdefault(model, []).append((score, bool(own)))
+    got = D.detection_scores(D.latest_valid(finer), labels).collect()
+    assert {r["model_id"] for r in got} == set(want)
+    for r in got:
+        scores, with_ship = [s for s, _ in want[r["model_id"]]], [s for s, own in want[r["model_id"]] if own]
+        assert (r["images"], r["ship_images"]) == (len(scores), len(with_ship))
+        assert r["score"] == pytest.approx(np.mean(scores)) and r["ship_score"] == (pytest.approx(np.mean(with_ship)) if with_ship else None)
+
+
+def test_a_perfect_output_scores_one(spark, outputs):
+    own = D.latest_valid(outputs).where("model_id = 1")
+    scores = D.detection_scores(own, D.predicted_ships(own).drop("model_id")).collect()
+    assert [(r["score"], r["ship_score"]) for r in scores] == [(1.0, 1.0)]
+
+
+def test_label_errors(spark, finer, labels):
+    same = [("d", "1 2 3 3"), ("d", "1 5"), ("d", "1 5")]  # three ways to state the ship that "d" has already
+    labels = labels.union(spark.createDataFrame(same, labels.schema))
+    want = []
+    for image, own in real_ships(labels).items():
+        canvases = latest_masks(finer).get(image, {})
+        if len(canvases) > 1:
+            seen = [set(np.flatnonzero((c > 0).T.ravel()).tolist()) for c in canvases.values()]
+            unseen = {frozenset(s) for s in own if not s & set.union(*seen)}
+            agreed = connected(np.all([c > 0 for c in canvases.values()], axis=0))
+            suspects = [("unseen", s) for s in unseen] + [("unlabelled", s) for s in agreed if not any(s & o for o in own)]
+            for kind, s in suspects:
+                x, y = [p // CANVAS for p in s], [p % CANVAS for p in s]
+                want.append((image, kind, len(canvases), len(s), min(x), max(x), min(y), max(y)))
+    got = sorted(map(tuple, D.label_errors(D.latest_valid(finer), labels).collect()))
+    assert got == sorted(want) and {"unseen", "unlabelled"} == {k for _, k, *_ in got}
+
+
 def test_tuned_threshold_is_the_best_of_all(outputs, labels):
     cells = {}
     for r in E.attach_truth(E.latest_labelled(outputs, labels), labels).collect():
