@@ -9,6 +9,9 @@ many runs there are.
 
 from __future__ import annotations
 
+from math import isnan
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -149,3 +152,36 @@ def monitor_training_runs(effective: DataFrame, patience: int = PATIENCE) -> Dat
         F.col("_b.val_loss").alias("best_val_loss"),
         "stop_epoch",
     )
+
+
+def learning_rates(
+    effective: DataFrame, start: float = 0.003, factor: float = 0.5, patience: int = 4, min_delta: float = 0.0001
+) -> DataFrame:
+    """``(run_id, epoch, learning_rate, reduced)``: the rate at which each epoch was trained.
+
+    Training multiplies the rate by ``factor`` after ``patience`` epochs in a
+    row whose validation loss is not below the best one minus ``min_delta``; a
+    missing or NaN loss is no improvement. ``reduced`` marks the epochs right
+    after which that happened. What counts as best depends on all epochs
+    before, so each run is followed in order, one run in memory at a time.
+    """
+    schema = pa.schema({"run_id": pa.string(), "epoch": pa.int32(), "learning_rate": pa.float64(), "reduced": pa.bool_()})
+
+    def follow(run: pa.Table) -> pa.Table:
+        run = run.sort_by("epoch")
+        rate, best, waited = start, None, 0
+        rates, reduced = [], []
+        for loss in run["val_loss"].to_pylist():
+            rates.append(rate)
+            known = loss is not None and not isnan(loss)
+            if known and (best is None or loss < best - min_delta):
+                best, waited = loss, 0
+            else:
+                waited += 1
+            reduced.append(waited == patience)
+            if waited == patience:
+                rate, waited = rate * factor, 0
+        return pa.Table.from_arrays([run["run_id"], run["epoch"], pa.array(rates), pa.array(reduced)], schema=schema)
+
+    losses = effective.select("run_id", "epoch", "val_loss")
+    return losses.groupBy("run_id").applyInArrow(follow, "run_id string, epoch int, learning_rate double, reduced boolean")

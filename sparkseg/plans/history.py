@@ -29,6 +29,11 @@ def training_curves(spark: SparkSession, root: str) -> DataFrame:
     return H.training_curves(_effective(spark, root))
 
 
+def learning_rate_history(spark: SparkSession, root: str) -> DataFrame:
+    """Per run and epoch, the learning rate that the plateaus of the validation loss led to."""
+    return H.learning_rates(_effective(spark, root))
+
+
 def run_restart_report(spark: SparkSession, root: str) -> DataFrame:
     """Runs that were stopped and resumed."""
     return H.run_restart_report(read_history(spark, root))
