@@ -322,6 +322,26 @@ def check_sample_shapes(samples: DataFrame, channels: int = 3) -> DataFrame:
     )
 
 
+def files_with_masks(labels: DataFrame, files: DataFrame) -> DataFrame:
+    """Scene files of labelled images with their union masks as interval ``starts`` and ``ends``, null without ships."""
+    ids = labels.where(F.col("image_id").isNotNull()).select("image_id").distinct()
+    masks = M.union_masks(labels).groupBy("image_id").agg(F.collect_list("lo").alias("starts"), F.collect_list("hi").alias("ends"))
+    named = S.opened(files).select("path", file_name().alias("image_id"), *S.PIXEL_SOURCE)
+    return named.join(ids.join(masks, "image_id", "left"), "image_id")
+
+
+def native_mask(row: dict, height: int, width: int, canvas: int = R.CANVAS_SIZE) -> np.ndarray:
+    """Which pixels of a scene show a ship: the label mask at each pixel's centre."""
+    if row["starts"] is None:
+        return np.zeros((height, width), dtype=bool)
+    change = np.zeros(canvas * canvas + 1, dtype=np.int8)
+    np.add.at(change, row["starts"], 1)
+    np.add.at(change, row["ends"], -1)
+    covered = np.cumsum(change[:-1], dtype=np.int8).reshape(canvas, canvas)  # column, row
+    columns, rows = ((2 * np.arange(n) + 1) * canvas // (2 * n) for n in (width, height))
+    return covered[np.ix_(columns, rows)].T > 0
+
+
 def overlay_masks_uint8(labels: DataFrame, files: DataFrame, colour=(255, 0, 0), canvas: int = R.CANVAS_SIZE) -> DataFrame:
     """8-bit review images at native size: ``(3*colour + 7*v) div 10`` on ship pixels.
 
@@ -330,9 +350,6 @@ def overlay_masks_uint8(labels: DataFrame, files: DataFrame, colour=(255, 0, 0),
     blended in one pass. A mask has at most half as many intervals as the
     canvas has pixels.
     """
-    ids = labels.where(F.col("image_id").isNotNull()).select("image_id").distinct()
-    masks = M.union_masks(labels).groupBy("image_id").agg(F.collect_list("lo").alias("starts"), F.collect_list("hi").alias("ends"))
-    named = S.opened(files).select("path", file_name().alias("image_id"), *S.PIXEL_SOURCE)
     col = np.array(colour, dtype=np.int32)
 
     def fn(row):
@@ -343,23 +360,56 @@ def overlay_masks_uint8(labels: DataFrame, files: DataFrame, colour=(255, 0, 0),
         h, w = rgb.shape[:2]
         img = rgb.astype(np.int32)
         if row["starts"] is not None:
-            change = np.zeros(canvas * canvas + 1, dtype=np.int8)
-            np.add.at(change, row["starts"], 1)
-            np.add.at(change, row["ends"], -1)
-            covered = np.cumsum(change[:-1], dtype=np.int8).reshape(canvas, canvas)  # column, row
-            columns, rows = ((2 * np.arange(n) + 1) * canvas // (2 * n) for n in (w, h))
-            mask = covered[np.ix_(columns, rows)].T > 0
+            mask = native_mask(row, h, w, canvas)
             img[mask] = (3 * col + 7 * img[mask]) // 10
         return {"path": row["path"], "height": h, "width": w, "data": img.astype(np.uint8).tobytes()}
 
     return _map_images(
-        named.join(ids.join(masks, "image_id", "left"), "image_id"),
+        files_with_masks(labels, files),
         fn,
         "path string, height int, width int, data binary",
         [pa.field("path", pa.string()), pa.field("height", pa.int32()), pa.field("width", pa.int32()), pa.field("data", pa.binary())],
     )
 
 
+def tile_scenes(labels: DataFrame, files: DataFrame, tiles: int = 3) -> DataFrame:
+    """Labelled scenes at full resolution, cut into ``tiles`` x ``tiles`` tiles with their masks.
+
+    Pixel (x, y) lies in tile ``(floor(tiles*x/width), floor(tiles*y/height))``;
+    tiles without a pixel are left out, those without a ship stay. Returns
+    ``(path, image_id, tile_x, tile_y, height, width, data, mask, has_ship)``:
+    RGB bytes and one 0/1 value per pixel, row-major. Each scene's tiles leave
+    the task before the next scene is decoded.
+    """
+    fields = [
+        pa.field("path", pa.string()), pa.field("image_id", pa.string()),
+        *(pa.field(n, pa.int32()) for n in ("tile_x", "tile_y", "height", "width")),
+        pa.field("data", pa.binary()), pa.field("mask", _I8), pa.field("has_ship", pa.bool_()),
+    ]
+
+    def run(batches):
+        for batch in batches:
+            for row in arrow_rows(batch):
+                try:
+                    _, rgb = S.rgb_of(row)
+                except png.DecodeError:
+                    continue
+                mask = native_mask(row, *rgb.shape[:2])
+                across, down = (-(-np.arange(tiles + 1) * n // tiles) for n in (rgb.shape[1], rgb.shape[0]))
+                cols = {f.name: [] for f in fields}
+                for y, x in np.ndindex(tiles, tiles):
+                    place = slice(down[y], down[y + 1]), slice(across[x], across[x + 1])
+                    own = mask[place]
+                    if own.size:
+                        tile = row["path"], row["image_id"], x, y, *own.shape, rgb[place].tobytes(), own.ravel(), bool(own.any())
+                        for values, value in zip(cols.values(), tile):
+                            values.append(value)
+                yield arrow_batch(cols, fields)
+
+    ddl = "path string, image_id string, tile_x int, tile_y int, height int, width int, data binary, mask array<tinyint>, has_ship boolean"
+    return files_with_masks(labels, files).mapInArrow(run, ddl)
+
+
 def channel_statistics(files: DataFrame) -> DataFrame:
     """Mean and standard deviation of each colour channel over all complete JPEG files.
 

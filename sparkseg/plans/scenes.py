@@ -100,6 +100,15 @@ def overlay_masks_uint8(spark: SparkSession, root: str) -> DataFrame:
     return I.overlay_masks_uint8(read_labels(spark, root), read_scene_files(spark, root))
 
 
+def tile_scenes(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Store full-resolution tiles of the labelled scenes with their masks; return the stored table.
+
+    It lies at ``target``, by default in a new folder. A rerun replaces it.
+    """
+    tiles = I.tile_scenes(read_labels(spark, root), read_scene_files(spark, root))
+    return spark.read.parquet(write_table(tiles, "scene_tiles", target))
+
+
 def convert_layout(spark: SparkSession, root: str) -> DataFrame:
     """Samples reordered to channel-first."""
     return I.convert_layout(samples(spark, root))

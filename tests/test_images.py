@@ -249,3 +249,36 @@ def test_brightness_and_clipping_of_samples(spark):
     assert -0.2 <= min(deltas) < -0.15 and 0.15 < max(deltas) <= 0.2 and abs(np.mean(deltas)) < 0.04
     clipped = I.clip_pixels(samples).first()
     assert clipped["pixels"] == pytest.approx([0.15, 0.65, 1, 1]) and clipped["clipped"] == 2 and clipped["mask"] == [0, 1, 1, 0]
+
+
+def test_tiles_put_scenes_back_together(spark, medium, tmp_path):
+    from sparkseg.sources import scenes as SRC
+    from sparkseg.sources.tables import read_labels, read_scene_files
+    from tests import bruteforce as B
+
+    rows = [(r["image_id"], r["encoded_pixels"]) for r in read_labels(spark, medium).collect()]
+    covered, labelled = B.pixels(rows), set(B.images(rows))
+    want = {r["path"]: r for r in SRC.scenes(read_scene_files(spark, medium)).collect() if r["image_id"] in labelled}
+    tiles = {}
+    for r in scenes.tile_scenes(spark, medium, str(tmp_path / "tiles")).collect():
+        tiles.setdefault(r["path"], {})[r["tile_y"], r["tile_x"]] = r
+    assert want and set(tiles) == set(want)
+    for path, scene in want.items():
+        h, w = scene["height"], scene["width"]
+        rgb, mask = np.full((h, w, 3), 99, np.uint8), np.full((h, w), 9)
+        for (ty, tx), t in tiles[path].items():
+            place = np.ix_([y for y in range(h) if 3 * y // h == ty], [x for x in range(w) if 3 * x // w == tx])
+            rgb[place] = np.frombuffer(t["data"], np.uint8).reshape(t["height"], t["width"], 3)
+            mask[place] = np.reshape(t["mask"], (t["height"], t["width"]))
+            assert t["has_ship"] == (1 in t["mask"])
+        assert rgb.tobytes() == bytes(scene["data"])
+        ship = covered.get(scene["image_id"], set())
+        centres = [[int((x + 0.5) * 768 / w) * 768 + int((y + 0.5) * 768 / h) in ship for x in range(w)] for y in range(h)]
+        assert (mask == np.array(centres)).all()
+
+
+def test_files_that_are_no_images_have_no_tiles(spark):
+    files = spark.createDataFrame([("x/a.jpg", None, 3, b"abc")], "path string, modification_time timestamp, length long, content binary")
+    labels = spark.createDataFrame([("a.jpg", None)], "image_id string, encoded_pixels string")
+    assert I.tile_scenes(labels, files).count() == 0
+    assert I.tile_scenes(labels.limit(0), files.limit(0)).count() == 0
