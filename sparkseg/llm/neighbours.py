@@ -1,4 +1,9 @@
-"""Approximate nearest neighbours by multiprobe p-stable hashing."""
+"""Approximate nearest neighbours by multiprobe p-stable hashing.
+
+Most queries find their neighbours in the buckets that suit the table's usual
+likeness. Those that find only less alike ones stand apart from the rest, and
+search once more, as widely as their own neighbours are spread.
+"""
 
 from __future__ import annotations
 
@@ -42,7 +47,7 @@ class HashFamily:
             out.append(bins @ BINS ** np.arange(bins.shape[1]))
         return np.stack(out, axis=1)
 
-    def probes(self, query: np.ndarray) -> list[np.ndarray]:
+    def probes(self, query: np.ndarray, likeness: float) -> list[np.ndarray]:
         """Buckets to visit in each table, the likeliest to hold a neighbour first.
 
         A neighbour's projection is normally distributed around ``likeness``
@@ -52,11 +57,11 @@ class HashFamily:
         to matter are left out as soon as they appear.
         """
         unit = np.r_[query / np.linalg.norm(query), 0.0]
-        spread = sqrt(max(1e-6, 1 - self.likeness**2))
+        spread = sqrt(max(1e-6, 1 - likeness**2))
         out = []
         for directions, shift in zip(self.directions, self.shifts):
             chance, code = np.ones(1), np.zeros(1, np.int64)
-            for k, centre in enumerate(unit @ directions * self.likeness):
+            for k, centre in enumerate(unit @ directions * likeness):
                 edges = (np.arange(-EDGE + 1, EDGE) - shift[k]) * WIDTH
                 below = np.r_[0.0, NORMAL((edges - centre) / spread), 1.0]
                 chance = (chance[:, None] * np.diff(below)[None, :]).ravel()
@@ -99,6 +104,10 @@ def _top(pairs: DataFrame, k: int) -> DataFrame:
     return ranked.select("query_id", "rank", "vec_id", "score")
 
 
+def _norm(vector: str) -> Column:
+    return F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, x: total + x * x))
+
+
 def usable_vectors(table: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     """``(id, vector)`` of vectors that are not null or zero and hold finite numbers only.
 
@@ -122,9 +131,9 @@ def fit(vectors: DataFrame, k: int, tables: int = 2, success: float = 0.85, buck
     probing is made for. Buckets shrink as the table grows, to about
     ``bucket_rows`` vectors.
     """
-    size = F.size("vector")
-    norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
-    told = vectors.agg(F.count(F.lit(1)).alias("n"), F.max(size).alias("size"), F.max(norm).alias("longest")).first()
+    told = vectors.agg(
+        F.count(F.lit(1)).alias("n"), F.max(F.size("vector")).alias("size"), F.max(_norm("vector")).alias("longest")
+    ).first()
     sample = vectors.orderBy(F.xxhash64("id"), "id").limit(sampled).collect()
     queries, names = np.array([r["vector"] for r in sample]), np.array([r["id"] for r in sample])
 
@@ -163,9 +172,11 @@ def nearest(
     other row is a candidate. Each row lies in one bucket of each table; a
     query visits buckets in the order of :meth:`HashFamily.probes`, and the
     candidates of all tables are ranked together by exact inner products in
-    double precision. Large buckets, and many queries at one bucket, are cut
-    into blocks that are compared apart, so no task holds more than
-    ``block_rows`` of either.
+    double precision. A query whose last neighbour is less alike than the
+    probing assumed visits the buckets for that likeness too; one that found
+    fewer than ``k`` visits every bucket of a table. Large buckets, and many
+    queries at one bucket, are cut into blocks that are compared apart, so no
+    task holds more than ``block_rows`` of either.
 
     Returns ``(query_id, rank, vec_id, score)``, at most ``k`` rows per query,
     ranks from 1, ties to the smaller id. See :func:`usable_vectors` for the
@@ -189,34 +200,51 @@ def nearest(
     def probed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i, query in enumerate(_matrix(batch.column("vector")) if batch.num_rows else []):
-                for t, buckets in enumerate(family.probes(query)):
+                for t, buckets in enumerate(family.probes(query, batch.column("likeness")[i].as_py())):
                     row = batch.slice(i, 1).take(pa.array(np.zeros(len(buckets), np.int64)))
                     place = [pa.array(np.full(len(buckets), t, np.int32)), pa.array(buckets)]
-                    yield pa.RecordBatch.from_arrays([*place, *row.columns], ["hash_table", "bucket", "id", "vector"])
+                    yield pa.RecordBatch.from_arrays([*place, row.column("id"), row.column("vector")], ["hash_table", "bucket", "id", "vector"])
 
     schema = "hash_table int, bucket bigint, id bigint, vector array<double>"
-    rows = vectors.mapInArrow(hashed, schema)
-    chosen = vectors.withColumnRenamed("id", id_col).where(is_query).withColumnRenamed(id_col, "id")
-    queries = chosen.select("id", "vector").mapInArrow(probed, schema)
-
     key = ["hash_table", "bucket"]
-    count = F.ceil(F.count(F.lit(1)) / block_rows).cast("int")
-    sizes = rows.groupBy(key).agg(count.alias("row_blocks")).join(queries.groupBy(key).agg(count.alias("query_blocks")), key)
-    sizes = stored(sizes, "bucket_sizes")
-
-    def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
-        """Each row in its own block, once for every block of the other side."""
-        mine = F.pmod(F.xxhash64("id"), F.col(f"{own}_blocks")).cast("int").alias(f"{own}_block")
-        every = F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1)).alias(f"{other}_block")
-        return side.join(sizes, key).select(*key, mine, every, "id", "vector")
-
-    cell = [*key, "row_block", "query_block"]
+    rows = vectors.mapInArrow(hashed, schema)
+    filled = stored(rows.groupBy(key).agg(F.count(F.lit(1)).alias("rows")), "bucket_sizes")
+    chosen = vectors.withColumnRenamed("id", id_col).where(is_query).withColumnRenamed(id_col, "id").select("id", "vector")
 
     def compared(queries: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
         if queries.empty or rows.empty:
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
         return best_of(_matrix(queries["vector"]), queries["id"].to_numpy(), _matrix(rows["vector"]), rows["id"].to_numpy(), k)
 
-    pairs = dealt(queries, "query", "row").groupBy(cell).cogroup(dealt(rows, "row", "query").groupBy(cell))
-    found = pairs.applyInPandas(compared, "query_id bigint, vec_id bigint, score double")
-    return _top(found.dropDuplicates(["query_id", "vec_id"]), k)
+    def visited(queries: DataFrame) -> DataFrame:
+        """The best ``(query_id, vec_id, score)`` of each bucket that the queries, with their buckets, visit."""
+        blocks = [F.ceil(F.col(side) / block_rows).cast("int").alias(f"{side}_blocks") for side in ("rows", "queries")]
+        sizes = filled.join(queries.groupBy(key).agg(F.count(F.lit(1)).alias("queries")), key).select(*key, *blocks)
+        sizes = stored(sizes, "visited_buckets")
+
+        def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
+            """Each row in its own block, once for every block of the other side."""
+            mine = F.pmod(F.xxhash64("id"), F.col(f"{own}_blocks")).cast("int").alias(f"{own}_block")
+            every = F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1)).alias(f"{other}_block")
+            return side.join(sizes, key).select(*key, mine, every, "id", "vector")
+
+        cell = [*key, "rows_block", "queries_block"]
+        pairs = dealt(queries, "queries", "rows").groupBy(cell).cogroup(dealt(rows, "rows", "queries").groupBy(cell))
+        return pairs.applyInPandas(compared, "query_id bigint, vec_id bigint, score double")
+
+    def best(pairs: DataFrame) -> DataFrame:
+        return _top(pairs.dropDuplicates(["query_id", "vec_id"]), k)
+
+    usual = chosen.withColumn("likeness", F.lit(family.likeness)).mapInArrow(probed, schema)
+    found = stored(best(visited(usual)), "neighbours")
+    last = found.groupBy(F.col("query_id").alias("id")).agg(F.count(F.lit(1)).alias("found"), F.min("score").alias("score"))
+    cosine = F.col("score") / _norm("vector") / family.longest
+    alone = chosen.join(last, "id", "left").withColumn("likeness", F.greatest(cosine, F.lit(0.0)))
+    alone = stored(alone.where((F.coalesce("found", F.lit(0)) < k) | (F.col("likeness") < family.likeness)), "isolated_queries")
+    if alone.isEmpty():
+        return found
+    short = F.coalesce("found", F.lit(0)) < k
+    wider = alone.where(~short).select("id", "vector", "likeness").mapInArrow(probed, schema)
+    every = filled.where("hash_table = 0").select(*key).join(alone.where(short).select("id", "vector"))
+    more = visited(wider.unionByName(every))
+    return best(found.select("query_id", "vec_id", "score").unionByName(more))

@@ -29,6 +29,34 @@ def test_neighbours_reach_most_of_the_nearest(spark):
     assert neighbours.nearest(table.limit(0), F.col("vec_id") % 20 == 0).count() == 0
 
 
+def recall(table, vectors, queries, **how):
+    """The share of the 20 nearest that is found, for each query."""
+    found = neighbours.nearest(table, F.col("vec_id").isin(queries), k=20, **how).toPandas().groupby("query_id")["score"]
+    shares = []
+    for q in queries:
+        scores = np.delete(vectors @ vectors[q], q)
+        shares.append((found.get_group(q) >= np.sort(scores)[-20] - 1e-9).sum() / 20)
+    return np.mean(shares)
+
+
+def test_isolated_vectors_find_their_neighbours(spark):
+    """Most vectors lie in tight groups, which must not narrow the search of the others."""
+    draw = np.random.default_rng(5)
+    groups = np.repeat(draw.standard_normal((950, 32)), 40, axis=0)
+    vectors = np.concatenate([groups + 0.1 * draw.standard_normal(groups.shape), draw.standard_normal((2000, 32))])
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    table = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    assert recall(table, vectors, list(range(0, 38000, 1000))) >= 0.9
+    assert recall(table, vectors, list(range(38000, 40000, 20))) >= 0.9
+
+
+def test_small_tables_give_every_candidate(spark):
+    vectors = np.random.default_rng(1).standard_normal((15, 8))
+    table = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = neighbours.nearest(table, F.col("vec_id") < 3, k=20).groupBy("query_id").count().collect()
+    assert sorted(map(tuple, found)) == [(0, 14), (1, 14), (2, 14)]
+
+
 def test_each_stage_takes_effect(spark, medium):
     docs = spark.read.parquet(f"{medium}/documents.parquet")
     junk = spark.createDataFrame([(10**9, "12 34 !!", None, "src0", 8)], docs.schema)
