@@ -97,42 +97,6 @@ def rotate_quarter(values: Column, h: Column, w: Column, k: Column, channels: in
     return permute(values, h * w, channels, rotate_source(h, w, k))
 
 
-def symmetry(values: Column, h: Column, w: Column, variant: Column, channels: int = 1) -> Column:
-    """One of the eight flip-and-turn symmetries in a single pass.
-
-    Variant v mirrors left to right when ``v >= 4`` and then applies
-    ``v mod 4`` quarter turns.
-    """
-    rot = rotate_source(h, w, variant % 4)
-    flip = flip_h_source(h, w)
-    return permute(values, h * w, channels, lambda p: F.when(variant >= 4, flip(rot(p))).otherwise(rot(p)))
-
-
-def unsymmetry(values: Column, h: Column, w: Column, variant: Column, channels: int = 1) -> Column:
-    """Inverse of :func:`symmetry`: maps a variant's grid back to the original orientation.
-
-    ``h`` and ``w`` are the original grid's size. Output cell q of the
-    original reads the variant cell that q was sent to.
-    """
-    k = variant % 4
-    oh = F.when(k % 2 == 0, h).otherwise(w)
-    ow = F.when(k % 2 == 0, w).otherwise(h)
-
-    def forward(q):
-        # after the optional mirror, cell q = (x, y) of the h x w grid
-        y0 = F.floor(q / w).cast("int")
-        x0 = q % w
-        x = F.when(variant >= 4, w - 1 - x0).otherwise(x0)
-        y = y0
-        # k turns: (x, y) -> (y, w-1-x) -> (h-1-y, w-1-x)... written per k
-        xt = F.when(k == 0, x).when(k == 1, y).when(k == 2, w - 1 - x).otherwise(h - 1 - y)
-        yt = F.when(k == 0, y).when(k == 1, w - 1 - x).when(k == 2, h - 1 - y).otherwise(x)
-        return yt * ow + xt
-
-    del oh
-    return permute(values, h * w, channels, forward)
-
-
 def turned_size(h: Column, w: Column, k: Column):
     """Grid size after k quarter turns."""
     odd = k % 2 == 1

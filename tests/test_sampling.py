@@ -6,6 +6,7 @@ from __future__ import annotations
 import math
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -176,3 +177,21 @@ def test_stored_samples_keep_every_picture_of_a_name(spark, medium, tmp_path):
     assert list(after.columns) == list(before.columns)
     for _, own in after.groupby("split"):
         assert sorted(32 * own["batch_id"] + own["batch_pos"]) == list(range(len(own)))
+
+
+def test_training_set_augments_only_what_is_trained_on(spark, medium):
+    plain = training.write_dataset(spark, medium).toPandas().set_index("path")
+    ready = training.prepare_training_set(spark, medium).toPandas().set_index("path").loc[plain.index]
+    assert set(plain["split"]) == {"train", "validation"}
+    for column in ("image_id", "has_ship", "split", "batch_id", "batch_pos"):
+        assert (ready[column] == plain[column]).all()
+    changed = 0
+    for path, before in plain.iterrows():
+        after = ready.loc[path]
+        same = np.allclose(after["pixels"], before["pixels"], atol=1e-6)
+        if before["split"] == "validation":
+            assert same and list(after["mask"]) == list(before["mask"])
+        else:  # flips and turns move the ship's cells and lose none
+            assert sum(after["mask"]) == sum(before["mask"]) and 0 <= min(after["pixels"]) <= max(after["pixels"]) <= 1
+            changed += not same
+    assert changed == (plain["split"] == "train").sum()
