@@ -14,38 +14,51 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkseg.session import shuffle_partitions
+from sparkseg.sources.writers import stored
 
-COUNTERS = 1 << 18  # terms share this many document counters
+COUNTERS = 1 << 18  # bits that mark common terms by their hashes
 SUBSETS = 32
 DENSE = 128  # terms that the first lexicon of a text may leave
 DIGITS = 4  # of a subset's hash
 NONE = "-" * DIGITS
 
 
+def _row_key() -> Column:
+    """Tells rows apart; copies of a text under many ids do not meet in one task."""
+    return F.xxhash64("id", "text")
+
+
 def _hashed_terms(text: str) -> str:
     """SQL for the sorted distinct hashes of the lower-case words of ``text``."""
     return f"sort_array(array_distinct(transform(filter(split(lower({text}), '\\\\s+'), w -> w <> ''), w -> xxhash64(w))))"
 
 
-def common_counters(texts: DataFrame, least_idf: float, most_idf: float) -> list[int]:
-    """A bitmap of the counters whose terms lie outside the band, 64 to a number.
+def document_counts(texts: DataFrame) -> DataFrame:
+    """``(term, n, key)`` of ``texts(id, text)``: rows that hold each term, and the row's key if it is one."""
+    terms = texts.select(_row_key().alias("key"), F.explode(F.expr(_hashed_terms("text"))).alias("term"))
+    return terms.groupBy("term").agg(F.count(F.lit(1)).alias("n"), F.min("key").alias("key"))
 
-    ``texts`` has one column ``terms``. Its size is fixed, whatever the number
-    of documents and terms.
-    """
-    total = texts.count()
-    counter = F.explode(F.expr(f"array_distinct(transform(terms, t -> pmod(t, {COUNTERS})))")).alias("counter")
-    counts = texts.select(counter).groupBy("counter").agg(F.count(F.lit(1)).alias("n"))
+
+def common_terms(counts: DataFrame, total: int, least_idf: float) -> list[int]:
+    """A bitmap of the terms below the band, 64 bits to a number. Its size is fixed."""
     idf = F.log(F.lit(float(max(total, 1))) / F.col("n"))
     # tiny corpora give no evidence about frequencies: there a term must be seen a few times to be common
-    outside = counts.where(((idf < least_idf) & (F.col("n") > 3)) | (idf > most_idf))
-    words = outside.groupBy(F.expr("counter div 64").alias("word")).agg(F.expr("bit_or(shiftleft(1L, int(counter % 64)))").alias("bits"))
+    common = counts.where((idf < least_idf) & (F.col("n") > 3)).select(F.expr(f"pmod(term, {COUNTERS})").alias("bit"))
+    words = common.groupBy(F.expr("bit div 64").alias("word")).agg(F.expr("bit_or(shiftleft(1L, int(bit % 64)))").alias("bits"))
     found = {r["word"]: r["bits"] for r in words.collect()}
     return [found.get(k, 0) for k in range(COUNTERS // 64)]
 
 
-def _with_fingerprint(df: DataFrame, text: str, bitmap: list[int], name: str) -> DataFrame:
-    """Add ``name``, the fingerprint of column ``text``, which holds no nulls.
+def _banded(texts: DataFrame, least_idf: float) -> tuple[DataFrame, list[int]]:
+    """``texts`` with ``lone``, the terms that no other row holds, and the bitmap of common terms."""
+    counts = stored(document_counts(texts), "term_counts")
+    lone = counts.where("n = 1").groupBy("key").agg(F.collect_list("term").alias("lone"))
+    known = texts.withColumn("key", _row_key()).join(lone, "key", "left").drop("key")
+    return known.withColumn("lone", F.coalesce("lone", F.expr("array()").cast("array<bigint>"))), common_terms(counts, texts.count(), least_idf)
+
+
+def _with_fingerprint(df: DataFrame, text: str, bitmap: list[int], lone: str, name: str) -> DataFrame:
+    """Add ``name``, the fingerprint of column ``text``, which holds no nulls, without the terms in array ``lone``.
 
     It reads ``level:hashes``, with the hashes of the text's first lexicon and
     of the next sparser one. A text without a term in the band has a hash of
@@ -56,9 +69,9 @@ def _with_fingerprint(df: DataFrame, text: str, bitmap: list[int], name: str) ->
     # the low bits of a hash choose the sparser lexicons, the high ones the subset
     level = f"int(greatest(0, ceil(log(4, size(_terms) / {DENSE}))))"
     dealt = f"transform(sequence(0, {SUBSETS - 1}), k -> filter({{terms}}, t -> shiftrightunsigned(t, {64 - SUBSETS.bit_length() + 1}) = k))"
-    hashed = f"array_join(transform({dealt}, s -> if(size(s) = 0, '{NONE}', right(lpad(hex(xxhash64(s)), {DIGITS}, '0'), {DIGITS}))), '')"
+    hashed = f"array_join(transform({dealt}, s -> if(size(s) = 0, '{NONE}', right(lpad(hex(xxhash64(s)), 16, '0'), {DIGITS}))), '')"
     return (
-        df.withColumn("_terms", F.expr(_hashed_terms(text)))
+        df.withColumn("_terms", F.expr(f"array_except({_hashed_terms(text)}, {lone})"))
         .withColumn("_terms", F.expr(banded))
         .withColumn("_level", F.expr(level))
         .withColumn("_first", F.expr("filter(_terms, t -> t & (shiftleft(1L, 2 * _level) - 1) = 0)"))
@@ -129,21 +142,18 @@ def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:
     return found.where(~F.col("_guest")).drop("_guest")
 
 
-def fingerprints(
-    docs: DataFrame, least_idf: float = 3.0, most_idf: float = 16.0, id_col: str = "doc_id", text_col: str = "text"
-) -> DataFrame:
-    """``(id, text, fingerprint)``, one row per row of ``docs``; null texts count as empty."""
-    texts = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
-    return _with_fingerprint(texts, "text", _bitmap(texts, least_idf, most_idf), "fingerprint")
-
+def fingerprints(docs: DataFrame, least_idf: float = 3.0, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``(id, text, fingerprint)``, one row per row of ``docs``; null texts count as empty.
 
-def _bitmap(texts: DataFrame, least_idf: float, most_idf: float) -> list[int]:
-    return common_counters(texts.select(F.expr(_hashed_terms("text")).alias("terms")), least_idf, most_idf)
+    The band leaves out terms with an inverse document frequency below
+    ``least_idf``, and those that only one row holds, such as typos and numbers.
+    """
+    texts = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
+    known, bitmap = _banded(texts, least_idf)
+    return _with_fingerprint(known, "text", bitmap, "lone", "fingerprint").drop("lone")
 
 
-def compare_with_edits(
-    docs: DataFrame, least_idf: float = 3.0, most_idf: float = 16.0, id_col: str = "doc_id", text_col: str = "text"
-) -> DataFrame:
+def compare_with_edits(docs: DataFrame, least_idf: float = 3.0, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """How fingerprints stand up to a heavy edit: half of each text is replaced.
 
     The last half of each text gives way to the first characters of the next
@@ -154,12 +164,12 @@ def compare_with_edits(
     edited text's and to the next document's. Null texts count as empty.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
-    bitmap = _bitmap(texts, least_idf, most_idf)
-    printed = _with_fingerprint(texts, "text", bitmap, "fingerprint")
-    rows = with_next(printed, ["text", "fingerprint"]).withColumn("n_chars", F.length("text").cast("bigint"))
+    known, bitmap = _banded(texts, least_idf)
+    printed = _with_fingerprint(known, "text", bitmap, "lone", "fingerprint")
+    rows = with_next(printed, ["text", "fingerprint", "lone"]).withColumn("n_chars", F.length("text").cast("bigint"))
     edited = F.expr("concat(left(text, int(n_chars - n_chars div 2)), left(next_text, int(n_chars div 2)))")
-    rows = rows.withColumn("edited", edited).drop("text", "next_text")
-    rows = _with_fingerprint(rows, "edited", bitmap, "edited_fingerprint")
+    rows = rows.select("id", "n_chars", "fingerprint", "next_fingerprint", edited.alias("edited"), F.concat("lone", "next_lone").alias("lone"))
+    rows = _with_fingerprint(rows, "edited", bitmap, "lone", "edited_fingerprint")
     return rows.select(
         F.col("id").alias(id_col),
         "n_chars",

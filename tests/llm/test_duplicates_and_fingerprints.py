@@ -1,7 +1,9 @@
 """Near duplicates and lexicon fingerprints against brute force; all texts are made up for the tests."""
 
 import hashlib
+import math
 import random
+from collections import Counter
 
 import xxhash
 from pyspark.sql import functions as F
@@ -107,3 +109,38 @@ def test_edited_texts_and_likeness(spark):
         assert by_text.setdefault(text, found[i]["fingerprint"]) == found[i]["fingerprint"]
     assert found[rows[-2][0]]["near_next"] == 1.0  # the last two texts are equal
     assert lexicon_fingerprint.compare_with_edits(docs.limit(0)).count() == 0
+
+
+def hashed(value, seed=42):
+    """XXH64 of a text, or of a list of signed numbers one after the other, as a signed number."""
+    for part in value if isinstance(value, list) else [value]:
+        data = part.encode() if isinstance(part, str) else part.to_bytes(8, "little", signed=True)
+        seed = xxhash.xxh64_intdigest(data, seed)
+    return seed - (seed >> 63 << 64)
+
+
+def lexicon_by_hand(terms):
+    """The fingerprint of a text with these terms in the band."""
+    terms = sorted({hashed(t) for t in terms})
+    level = max(0, math.ceil(math.log(len(terms) / 128, 4)))
+    parts = []
+    for sparser in (level, level + 1):
+        own = [t for t in terms if t % 4**sparser == 0]
+        for k in range(32):
+            subset = [t for t in own if (t >> 59) % 32 == k]
+            parts.append(f"{hashed(subset) % 2**16:04x}" if subset else "----")
+    return f"{level}:" + "".join(parts)
+
+
+def test_the_band_leaves_out_common_terms_and_those_of_one_text(spark):
+    draw = random.Random(2)
+    words = [f"w{k}" for k in range(3000)]
+    sizes = [30, 40, 900, 2500] + [60] * 150
+    docs = [[f"only{k}", "common", *draw.sample(words, n)] for k, n in enumerate(sizes)]
+    docs.append(["another", *docs[0][1:]])  # differs from the first in words that no other text has
+    seen = Counter(t for d in docs for t in set(d))
+    table = spark.createDataFrame([(k, " ".join(d)) for k, d in enumerate(docs)], "doc_id long, text string")
+    found = {r["id"]: r["fingerprint"] for r in lexicon_fingerprint.fingerprints(table, least_idf=1.0).collect()}
+    for k, d in enumerate(docs):
+        assert found[k] == lexicon_by_hand([t for t in d if seen[t] > 1 and t != "common"])
+    assert found[0] == found[len(docs) - 1]
