@@ -39,11 +39,16 @@ def document_counts(texts: DataFrame) -> DataFrame:
     return terms.groupBy("term").agg(F.count(F.lit(1)).alias("n"), F.min("key").alias("key"))
 
 
-def common_terms(counts: DataFrame, total: int, least_idf: float) -> list[int]:
-    """A bitmap of the terms below the band, 64 bits to a number. Its size is fixed."""
-    idf = F.log(F.lit(float(max(total, 1))) / F.col("n"))
+def terms_outside_band(texts: DataFrame, least_idf: float) -> DataFrame:
+    """The terms of :func:`document_counts` that are too common or in one row only."""
+    idf = F.log(F.lit(float(max(texts.count(), 1))) / F.col("n"))
     # tiny corpora give no evidence about frequencies: there a term must be seen a few times to be common
-    common = counts.where((idf < least_idf) & (F.col("n") > 3)).select(F.expr(f"pmod(term, {COUNTERS})").alias("bit"))
+    return document_counts(texts).where((F.col("n") == 1) | ((idf < least_idf) & (F.col("n") > 3)))
+
+
+def common_terms(outside: DataFrame) -> list[int]:
+    """A bitmap of the terms below the band, 64 bits to a number. Its size is fixed."""
+    common = outside.where("n > 1").select(F.expr(f"pmod(term, {COUNTERS})").alias("bit"))
     words = common.groupBy(F.expr("bit div 64").alias("word")).agg(F.expr("bit_or(shiftleft(1L, int(bit % 64)))").alias("bits"))
     found = {r["word"]: r["bits"] for r in words.collect()}
     return [found.get(k, 0) for k in range(COUNTERS // 64)]
@@ -51,10 +56,10 @@ def common_terms(counts: DataFrame, total: int, least_idf: float) -> list[int]:
 
 def _banded(texts: DataFrame, least_idf: float) -> tuple[DataFrame, list[int]]:
     """``texts`` with ``lone``, the terms that no other row holds, and the bitmap of common terms."""
-    counts = stored(document_counts(texts), "term_counts")
-    lone = counts.where("n = 1").groupBy("key").agg(F.collect_list("term").alias("lone"))
+    outside = stored(terms_outside_band(texts, least_idf), "terms_outside_band")
+    lone = outside.where("n = 1").groupBy("key").agg(F.collect_list("term").alias("lone"))
     known = texts.withColumn("key", _row_key()).join(lone, "key", "left").drop("key")
-    return known.withColumn("lone", F.coalesce("lone", F.expr("array()").cast("array<bigint>"))), common_terms(counts, texts.count(), least_idf)
+    return known.withColumn("lone", F.coalesce("lone", F.expr("array()").cast("array<bigint>"))), common_terms(outside)
 
 
 def _with_fingerprint(df: DataFrame, text: str, bitmap: list[int], lone: str, name: str) -> DataFrame:
