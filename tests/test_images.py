@@ -282,3 +282,21 @@ def test_files_that_are_no_images_have_no_tiles(spark):
     labels = spark.createDataFrame([("a.jpg", None)], "image_id string, encoded_pixels string")
     assert I.tile_scenes(labels, files).count() == 0
     assert I.tile_scenes(labels.limit(0), files.limit(0)).count() == 0
+
+
+def test_crowded_scene_meets_its_mask_once_per_part(spark, medium, monkeypatch):
+    """Copies of one scene are dealt over several parts, and the mask isn't repeated for every copy."""
+    monkeypatch.setattr(I, "FILES_PER_PART", 4)
+    labels = spark.createDataFrame([("a.jpg", "1 90000"), ("a.jpg", "5000 9"), ("b.jpg", None)], "image_id string, encoded_pixels string")
+    content = next(r.content for r in scenes.read_scene_files(spark, medium).take(50) if len(r.content) > 3000)
+    listing = [(f"{i}/{name}.jpg", bytearray(content)) for name, n in (("a", 40), ("b", 3), ("unlabelled", 9)) for i in range(n)]
+    files = spark.createDataFrame(listing, "path string, content binary")
+    table = I.files_after_masks(labels, files)
+    masks = table.where("is_mask").groupBy("image_id").count()
+    assert {r["image_id"]: r["count"] for r in masks.collect()} == {"a.jpg": 10, "b.jpg": 1}
+    assert table.where("NOT is_mask AND starts IS NOT NULL").isEmpty()
+    blended = I.overlay_masks_uint8(labels, files).collect()
+    assert sorted(r.path for r in blended) == sorted(p for p, _ in listing if "unlabelled" not in p)
+    assert len({bytes(r.data) for r in blended}) == 2
+    tiles = I.tile_scenes(labels, files).groupBy("path").count().collect()
+    assert len(tiles) == 43 and {r["count"] for r in tiles} == {9}
