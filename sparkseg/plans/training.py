@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from sparkseg.operators import images as I
 from sparkseg.operators import labels as L
 from sparkseg.operators import sampling as S
-from sparkseg.session import new_output_dir
+from sparkseg.session import new_output_dir, spread
 from sparkseg.sources.annotations import ingest_annotations as ingest
 from sparkseg.sources.annotations import read_label_table
 from sparkseg.sources.dataset import write_dataset as store
 from sparkseg.sources.tables import read_labels, read_scene_files, table_path
-from sparkseg.sources.writers import write_table
+from sparkseg.sources.writers import stored, write_table
 
 
 def ingest_annotations(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
@@ -30,7 +30,8 @@ def repair_labels(spark: SparkSession, root: str, target: str | None = None) ->
     of a new folder. A rerun replaces both.
     """
     target = target or new_output_dir(spark, "repaired_labels")
-    repaired = L.repaired_labels(read_labels(spark, root))
+    # both tables choose rows by status: found anew in every filter, it would split an RLE once per run
+    repaired = stored(L.repaired_labels(spread(read_labels(spark, root))), "repaired_rows")
     malformed = repaired.where(~F.col("status").isin("ok", "empty"))
     quarantined = malformed.select(
         F.col("written_id").alias("image_id"), F.col("written_pixels").alias("encoded_pixels"), F.col("status").alias("reason")

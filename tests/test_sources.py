@@ -7,7 +7,7 @@ import os
 import tempfile
 import zipfile
 
-from sparkseg.plans import scenes
+from sparkseg.plans import scenes, training
 from sparkseg.sources import archives as A
 from sparkseg.sources.annotations import read_annotations
 from sparkseg.sources.writers import write_table
@@ -70,3 +70,12 @@ def test_scene_ingests_do_not_disturb_each_other(spark, small, medium):
     first = scenes.ingest_scene_files(spark, small)
     n = first.count()
     assert scenes.ingest_scene_files(spark, medium).count() > n == first.count()
+
+
+def test_label_repair_splits_every_rle_once(spark, small, monkeypatch):
+    """The tables are chosen by a stored status: in their filters, an RLE would be split anew for each of its runs."""
+    plans = []
+    write = training.write_table
+    monkeypatch.setattr(training, "write_table", lambda df, *a: plans.append(df._jdf.queryExecution().optimizedPlan().toString()) or write(df, *a))
+    training.repair_labels(spark, small)
+    assert len(plans) == 2 and not any("regexp_extract_all" in plan for plan in plans)
