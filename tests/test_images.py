@@ -6,6 +6,7 @@ from __future__ import annotations
 import colorsys
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -300,3 +301,35 @@ def test_crowded_scene_meets_its_mask_once_per_part(spark, medium, monkeypatch):
     assert len({bytes(r.data) for r in blended}) == 2
     tiles = I.tile_scenes(labels, files).groupBy("path").count().collect()
     assert len(tiles) == 43 and {r["count"] for r in tiles} == {9}
+
+
+@pytest.mark.parametrize(
+    "operator",
+    [
+        I.augment_samples,
+        I.tta_variants,
+        I.rotate_90,
+        I.adjust_contrast,
+        I.normalize_pixels,
+        I.resize_images,
+        I.resize_images_antialiased,
+    ],
+)
+def test_tasks_build_a_few_images_at_a_time(spark, monkeypatch, operator):
+    """However many rows Spark sends at once, results leave the task in small batches."""
+    n = 150
+    columns = {
+        "path": pa.array([f"{i}.jpg" for i in range(n)]), "height": pa.array([2] * n, pa.int32()), "width": pa.array([3] * n, pa.int32()),
+        "data": pa.array([bytes(range(18))] * n), "pixels": pa.array([[0.5] * 18] * n, pa.list_(pa.float32())),
+        "mask": pa.array([[0, 1, 0, 0, 0, 0]] * n, pa.list_(pa.int8())), "k": pa.array([1] * n, pa.int32()),
+        "flip_h": pa.array([True] * n), "flip_v": pa.array([False] * n),
+        **{c: pa.array([0.1] * n) for c in ("factor", "delta", "contrast", "hue", "saturation")},
+    }
+    frame = spark.createDataFrame([], "path string, height int, width int, data binary, pixels array<float>, mask array<tinyint>")
+    bodies = []
+    map_in_arrow = type(frame).mapInArrow
+    monkeypatch.setattr(type(frame), "mapInArrow", lambda df, body, *a: bodies.append(body) or map_in_arrow(df, body, *a))
+    operator(frame)
+    sizes = [b.num_rows for b in bodies[-1]([pa.RecordBatch.from_pydict(columns)])]
+    each = 8 if operator is I.tta_variants else 1
+    assert sum(sizes) == n * each and max(sizes) <= 64 * each
