@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, FloatType
 
+from sparkseg.functions import draws as D
 from sparkseg.operators import metrics as E
 from sparkseg.operators import sampling as S
 from sparkseg.operators.images import arrow_rows
@@ -24,6 +25,9 @@ from sparkseg.sources.writers import stored
 
 PATCH = 5
 
+#: A fit over more samples than this begins at the best weights of about so many of them.
+START_SAMPLES = 4096
+
 
 def score_images(
     samples: DataFrame,
@@ -101,7 +105,8 @@ def _loss_sums(samples: DataFrame, model: PixelClassifier) -> tuple[float, float
                 p = 1 / (1 + np.exp(-np.clip(z, -500, 500)))
                 total[:3] += len(y), y.sum(), (np.logaddexp(0, z) - z * y).sum()
                 total[3 : 3 + n] += x.T @ (p - y)
-                total[3 + n :] += ((x * (p * (1 - p))[:, None]).T @ x).ravel()
+                x *= np.sqrt(p * (1 - p))[:, None]  # a product with itself takes half the work
+                total[3 + n :] += (x.T @ x).ravel()
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)], ["place", "value"])
 
     sums = samples.select("height", "width", "pixels", "mask").mapInArrow(run, "place bigint, value double")
@@ -111,13 +116,32 @@ def _loss_sums(samples: DataFrame, model: PixelClassifier) -> tuple[float, float
     return total[0], total[1], total[2], total[3 : 3 + n], total[3 + n :].reshape(n, n)
 
 
-def fit_pixel_classifier(samples: DataFrame, patch: int = PATCH, penalty: float = 1e-4, max_iter: int = 30) -> tuple[PixelClassifier, float]:
+def fit_pixel_classifier(
+    samples: DataFrame, patch: int = PATCH, penalty: float = 1e-4, max_iter: int = 30, start_samples: int = START_SAMPLES
+) -> tuple[PixelClassifier, float]:
     """Logistic regression over all pixels of the samples by Newton's method, and their share of foreground.
 
     ``penalty`` times half the squared weights, the constant's left out, is
-    added to the mean loss. Every step is one pass over the samples.
+    added to the mean loss. Every step is one pass over the samples. The loss
+    has one minimum, wherever the steps begin: with many samples they begin at
+    the minimum over about ``start_samples`` of them, which leaves a few steps
+    over all instead of a dozen.
     """
-    model = before = PixelClassifier(np.zeros(patch * patch * 3 + 1), patch)
+    model = PixelClassifier(np.zeros(patch * patch * 3 + 1), patch)
+    share = start_samples / max(1, samples.count())
+    if share < 1:
+        # copies of an image differ in their path, so they are drawn one by one
+        told = [c for c in samples.columns if c not in ("pixels", "mask")]
+        drawn = samples.where(D.uniform(S.SEED, "start", F.to_json(F.struct(*told))) < share)
+        start, rate = _newton(stored(drawn, "start_samples"), model, penalty, max_iter)
+        if 0 < rate < 1:  # else the constant has no best weight there
+            model = start
+    return _newton(samples, model, penalty, max_iter)
+
+
+def _newton(samples: DataFrame, model: PixelClassifier, penalty: float, max_iter: int) -> tuple[PixelClassifier, float]:
+    """Newton's steps from ``model`` until the loss over all samples stays, and the share of foreground."""
+    before = model
     shrink = np.full(len(model.weights), penalty)
     shrink[-1] = 0.0
     lowest, rate = math.inf, 0.0

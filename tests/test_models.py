@@ -55,6 +55,32 @@ def test_classifier_meets_the_best_weights(spark):
     assert Mo.fit_pixel_classifier(samples.limit(0))[1] == 0.0
 
 
+def test_a_fit_over_many_samples_takes_few_steps_over_all(spark, monkeypatch):
+    import numpy as np
+
+    from sparkseg.operators import models as Mo
+
+    draw = np.random.default_rng(5)
+    rows = []
+    for k in range(400):
+        pixels = draw.random((6, 5, 3)).astype(np.float32)
+        chance = 1 / (1 + np.exp(9 - 14 * pixels[..., 0]))
+        rows.append((str(k), 6, 5, pixels.ravel().tolist(), (draw.random((6, 5)) < chance).astype(int).ravel().tolist()))
+    samples = spark.createDataFrame(rows, "path string, height int, width int, pixels array<float>, mask array<tinyint>")
+    samples = samples.repartition(2).cache()
+    seen, sums = [], Mo._loss_sums
+    monkeypatch.setattr(Mo, "_loss_sums", lambda *args: seen.append(sums(*args)) or seen[-1])
+    whole, rate = Mo.fit_pixel_classifier(samples, patch=1)
+    steps = len(seen)
+    seen.clear()
+    model, same_rate = Mo.fit_pixel_classifier(samples, patch=1, start_samples=100)
+    over_all = [found for found in seen if found[0] == 400 * 30]
+    assert len(over_all) <= steps / 2 and len(seen) > len(over_all)
+    assert same_rate == rate
+    np.testing.assert_allclose(model.weights, whole.weights, atol=0.02)
+    samples.unpersist()
+
+
 def test_score_images_applies_the_model_to_each_sample(spark, small):
     import numpy as np
 
