@@ -128,3 +128,20 @@ def test_contents_are_looked_at_once_per_table(spark, files, tmp_path):
     # a part of a table is judged by the whole, so it is safe to remember
     assert S.holds_jpegs(mixed.where("path LIKE '%plain%'")) and S.decode_scenes(mixed.where("path LIKE '%plain%'")).where("decoded").count() == 1
     assert S.decode_scenes(mixed).where("decoded").count() == S.decode_scenes(files).where("decoded").count()
+
+
+def test_many_small_files_share_a_task(spark, tmp_path):
+    content = png_file(np.full((2, 3, 3), 7, dtype=np.uint8), [0])
+    cores = spark.sparkContext.defaultParallelism
+    count = 4 * cores + 20
+    for k in range(count):
+        (tmp_path / f"{k}.png").write_bytes(content)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1")  # a task for every file
+    try:
+        for read in (S.read_image_folder, S.read_scene_folder):
+            images = read(spark, str(tmp_path))
+            assert images.rdd.getNumPartitions() == 4 * cores
+            assert images.select("path").distinct().count() == count
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
