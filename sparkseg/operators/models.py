@@ -157,7 +157,10 @@ def _newton(samples: DataFrame, model: PixelClassifier, penalty: float, max_iter
         if lowest - loss < 1e-7:
             break
         lowest, before = loss, model
-        step = np.linalg.lstsq(bend / pixels + np.diag(shrink + 1e-9), slope / pixels + shrink * model.weights, rcond=None)[0]
+        slope = slope / pixels + shrink * model.weights
+        step = np.linalg.lstsq(bend / pixels + np.diag(shrink + 1e-9), slope, rcond=None)[0]
+        if slope @ step / 2 < 1e-7:  # what the step would gain: no need to pass over the samples for it
+            break
         model = model._replace(weights=model.weights - step)
     return before, rate
 
