compare_prompts: a picture that takes one call per kind returns its count, not its pixels

Symptom: Comparing prompts shuffled almost four times the size of the scene files.
Evidence: 269 MB of shuffle written over 0.07 GB of input; 120 MB of it were marked pixels, sent twice to be merged and added up, though only crowded images have several calls that may mark the same pixels. 1427 CPU seconds per GB.
Fix: A call that is the only one of its kind for a picture returns the number of marked pixels. Calls for crowded images still return the pixels, without stretches where nothing is marked.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1480 -> 910 s, shuffle 4.53 -> 1.62 GB, spill 0.00 -> 0.00 GB, read 2.05 -> 2.05 GB, longest task 129 -> 77 s, peak JVM execution memory of a task 706 -> 238 MB; at 6 GB of input CPU 6140 -> 4873 s, shuffle 31.73 -> 9.71 GB, spill 0.00 -> 0.00 GB, read 12.29 -> 12.29 GB, longest task 835 -> 886 s, peak JVM execution memory of a task 807 -> 348 MB; with hot keys, at 1 GB of input CPU 1180 -> 1347 s, shuffle 4.53 -> 1.62 GB, spill 0.00 -> 0.00 GB, read 2.05 -> 2.05 GB, longest task 100 -> 118 s, peak JVM execution memory of a task 706 -> 238 MB.

@@ -37,18 +37,20 @@ Model = Callable[[np.ndarray, Prompts | None], Mapping]
 
 
 def ship_prompts(labels: DataFrame, per_call: int = PER_CALL, height: int = R.CANVAS_SIZE, width: int = R.CANVAS_SIZE) -> DataFrame:
-    """``(image_id, part, ships)``: what models can be told about the ships of each image.
+    """``(image_id, part, parts, ships)``: what models can be told about the ships of each image.
 
     Each ship row that covers a pixel counts; equal rows are one entry with
     their number in ``times``. An image with more than ``per_call`` entries has
-    several rows of about that size, so that no row grows with a crowded image.
+    several rows of about that size, so that no row grows with a crowded image;
+    ``parts`` is 1 for all other images.
     """
     ships = M.ship_rows(labels).groupBy("image_id", "encoded_pixels").agg(F.count(F.lit(1)).alias("times"))
     crowded = ships.groupBy("image_id").agg(F.ceil(F.count(F.lit(1)) / per_call).cast("int").alias("parts")).where("parts > 1")
     part = F.when(F.col("parts").isNull(), 0).otherwise(F.expr("pmod(xxhash64(encoded_pixels), parts)")).cast("int")
-    boxed = M.ship_boxes(ships.join(crowded, "image_id", "left"), ["image_id", part.alias("part"), "times"], height, width)
+    keep = ["image_id", part.alias("part"), F.coalesce("parts", F.lit(1)).alias("parts"), "times"]
+    boxed = M.ship_boxes(ships.join(crowded, "image_id", "left"), keep, height, width)
     entry = F.when(F.col("box.x1").isNotNull(), F.struct("times", "box", "runs"))
-    return boxed.groupBy("image_id", "part").agg(F.collect_list(entry).alias("ships"))
+    return boxed.groupBy("image_id", "part", "parts").agg(F.collect_list(entry).alias("ships"))
 
 
 def told(ships: Sequence[Mapping], kind: str) -> Prompts | None:
@@ -97,7 +99,10 @@ def _pictures(files: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _calls(pictures: DataFrame, labels: DataFrame, make_model: Callable[[], Model], kinds: Sequence[str], per_call: int, rows_of, ddl: str) -> DataFrame:
-    """Run the model on the pictures of labelled images, once per kind and row of prompts."""
+    """Run the model on the pictures of labelled images, once per kind and row of prompts.
+
+    ``rows_of(output, rgb, alone)`` gives the rows of a call; ``alone`` says that no other call has the same picture and kind.
+    """
     ids = labels.where(F.col("image_id").isNotNull()).select("image_id").distinct()
     asked = ids.join(ship_prompts(labels, per_call), "image_id", "left")
     schema = None
@@ -118,7 +123,8 @@ def _calls(pictures: DataFrame, labels: DataFrame, make_model: Callable[[], Mode
                         continue  # one call without prompts is enough
                     count = 0 if kind == "none" else sum(s["times"] for s in ships)
                     output = model(rgb, told(ships, kind))
-                    found += [(row["image_id"], row["digest"], kind, count, *r) for r in rows_of(output, rgb)]
+                    alone = kind == "none" or (row["parts"] or 1) == 1
+                    found += [(row["image_id"], row["digest"], kind, count, *r) for r in rows_of(output, rgb, alone)]
                 columns = list(zip(*found)) if found else [()] * len(schema)
                 yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
 
@@ -132,6 +138,7 @@ def _calls(pictures: DataFrame, labels: DataFrame, make_model: Callable[[], Mode
 
 _ARROW = {
     "int": pa.int32(),
+    "bigint": pa.int64(),
     "float": pa.float32(),
     "array<float>": pa.list_(pa.float32()),
     "array<bigint>": pa.list_(pa.int64()),
@@ -158,7 +165,7 @@ def score_with_prompts(
     pictures, _ = _pictures(files)
     masks = "mask_index int, height int, width int, logits array<float>, score float, extra map<string,string>"
 
-    def rows_of(output: Mapping, rgb: np.ndarray) -> list[tuple]:
+    def rows_of(output: Mapping, rgb: np.ndarray, alone: bool) -> list[tuple]:
         return [(i, h, w, logits, score, list(extra.items())) for i, h, w, logits, score, extra in mask_rows(output)]
 
     return _calls(pictures, labels, make_model, kinds, per_call, rows_of, masks)
@@ -173,17 +180,22 @@ def compare_prompts(files: DataFrame, labels: DataFrame, make_model: Callable[[]
     """
     pictures, paths = _pictures(files)
 
-    def rows_of(output: Mapping, rgb: np.ndarray) -> list[tuple]:
+    def rows_of(output: Mapping, rgb: np.ndarray, alone: bool) -> list[tuple]:
         masks = np.asarray(output["masks"])
         if masks.shape[1:] != rgb.shape[:2]:
             raise ValueError(f"masks must have shape (masks, {rgb.shape[0]}, {rgb.shape[1]}), not {masks.shape}")
-        marked = np.packbits((masks > 0).any(axis=0).ravel())
-        return [(np.pad(marked, (0, -len(marked) % 8)).view(np.int64),)]
+        marked = (masks > 0).any(axis=0).ravel()
+        if alone:
+            return [(int(marked.sum()), None)]
+        marked = np.packbits(marked)
+        return [(None, np.pad(marked, (0, -len(marked) % 8)).view(np.int64))]
 
-    found = _calls(pictures, labels, make_model, KINDS, per_call, rows_of, "marked array<bigint>")
+    found = _calls(pictures, labels, make_model, KINDS, per_call, rows_of, "pixels bigint, marked array<bigint>")
     same = ["image_id", "digest", "kind"]
-    # the calls for one image may mark the same pixels
-    words = found.select(*same, F.posexplode("marked").alias("word", "bits"), F.when(F.col("word") == 0, F.col("prompts")).alias("prompts"))
-    words = words.groupBy(*same, "word").agg(F.bit_or("bits").alias("bits"), F.sum("prompts").alias("prompts"))
-    totals = words.groupBy(*same).agg(F.sum("prompts").alias("prompts"), F.sum(F.bit_count("bits")).cast("bigint").alias("pixels"))
+    # the calls for a crowded image may mark the same pixels; all others have counted theirs
+    words = found.select(*same, "prompts", "pixels", F.posexplode_outer("marked").alias("word", "bits"))
+    words = words.where("word IS NULL OR word = 0 OR bits != 0").withColumn("prompts", F.expr("if(word > 0, NULL, prompts)"))
+    words = words.groupBy(*same, "word").agg(F.bit_or("bits").alias("bits"), F.sum("prompts").alias("prompts"), F.max("pixels").alias("pixels"))
+    pixels = F.coalesce(F.max("pixels"), F.sum(F.bit_count("bits"))).cast("bigint")
+    totals = words.groupBy(*same).agg(F.sum("prompts").alias("prompts"), pixels.alias("pixels"))
     return paths.join(totals, ["image_id", "digest"]).select("path", "kind", "prompts", "pixels")

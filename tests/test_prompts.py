@@ -78,3 +78,17 @@ def test_one_row_per_mask_of_each_picture(scenes):
     )
     assert all(len(r["logits"]) == r["height"] * r["width"] == 48 and r["score"] == 0.5 for r in found)
     assert P.score_with_prompts(files.limit(0), labels, bright_model).count() == 0 == P.compare_prompts(files, labels.limit(0), bright_model).count()
+
+
+@pytest.mark.parametrize("per_call", [2, 500])
+def test_only_calls_for_crowded_images_return_their_pixels(scenes, monkeypatch, per_call):
+    files, labels, _ = scenes
+    calls, run = [], P._calls
+    monkeypatch.setattr(P, "_calls", lambda *a: calls.append(run(*a)) or calls[-1])
+    twice = P.compare_prompts(files.union(files), labels, bright_model, per_call)
+    once = P.compare_prompts(files, labels, bright_model, per_call)
+    assert sorted(twice.collect()) == sorted(r for r in once.collect() for _ in range(2))
+    found = calls[-1].collect()
+    with_pixels = {(r["image_id"], r["kind"]) for r in found if r["marked"] is not None}
+    assert with_pixels == ({("a.jpg", kind) for kind in P.KINDS if kind != "none"} if per_call == 2 else set())
+    assert all((r["pixels"] is None) == (r["marked"] is not None) for r in found)
