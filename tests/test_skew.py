@@ -66,6 +66,18 @@ def test_hot_image_is_spread_over_columns(hot_df):
     assert columns > 100
 
 
+def test_areas_are_exact_and_runs_are_shuffled_in_bands(spark, hot_rows):
+    long_runs = [("long.jpg", "1 589824"), ("long.jpg", "700 5000 3000 10"), ("edge.jpg", "2300 9 3072 1"), (HOT, "3070 3080")]
+    odd = [(None, "1 5"), ("odd.jpg", "5 x"), ("odd.jpg", "0 4"), ("odd.jpg", " "), ("odd.jpg", None), ("past.jpg", "589820 50")]
+    rows = hot_rows + long_runs * 2 + odd
+    areas = M.mask_area(spark.createDataFrame(rows, SCHEMA))
+    assert {r.image_id: r.area for r in areas.collect()} == {i: len(p) for i, p in B.pixels(rows).items() if p}
+    plan = areas._jdf.queryExecution().optimizedPlan().toString().split("\n")
+    assert sum("RepartitionByExpression [image_id" in line and "band" in line for line in plan) == 1
+    physical = areas._jdf.queryExecution().executedPlan().toString()
+    assert not any("Exchange" in line and "col#" in line for line in physical.split("\n"))
+
+
 def test_exact_ranks_within_a_hot_group(spark, hot_df):
     images = S.manifest_flags(L.image_summary(hot_df))
     out = S.shuffle_images(images).collect()
