tune_threshold: the latest outputs are shuffled once, not once more for their grids

Symptom: Finding the latest outputs shuffled all of them twice.
Evidence: Two stages of 31.5 MB each sent the same outputs by image and model, of 126 MB written in all. One scan left out outputs without a model, as a later join needs none; the other kept them, so Spark could not share the shuffle.
Fix: Outputs without a model, which never got a threshold, are left out at the start.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 966 -> 402 s, shuffle 2.47 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.33 GB, longest task 23 -> 8 s, peak JVM execution memory of a task 806 -> 269 MB; at 6 GB of input CPU 5080 -> 989 s, shuffle 12.61 -> 5.65 GB, spill 4.84 -> 0.00 GB, read 3.89 -> 1.99 GB, longest task 135 -> 12 s, peak JVM execution memory of a task 1214 -> 779 MB; with hot keys, at 1 GB of input CPU 861 -> 402 s, shuffle 2.47 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.33 GB, longest task 14 -> 7 s, peak JVM execution memory of a task 806 -> 207 MB.

@@ -370,6 +370,9 @@ def tune_threshold(preds: DataFrame, labels: DataFrame) -> DataFrame:
     which a model has at most 131,073, and inside each range. No task holds
     all logits of a model.
     """
+    # outputs of no model get no threshold; left out at once, the outputs are shuffled alike
+    # for their cells and for their grids, so Spark does it once
+    preds = preds.where(F.col("model_id").isNotNull())
     # an even threshold at 0 is always a candidate, also where no cell has that logit
     cells = attach_truth(latest_labelled(preds, labels), labels).where(F.size("logits") > 0).select(
         "model_id",
