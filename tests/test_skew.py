@@ -72,10 +72,11 @@ def test_areas_are_exact_and_runs_are_shuffled_in_bands(spark, hot_rows):
     rows = hot_rows + long_runs * 2 + odd
     areas = M.mask_area(spark.createDataFrame(rows, SCHEMA))
     assert {r.image_id: r.area for r in areas.collect()} == {i: len(p) for i, p in B.pixels(rows).items() if p}
-    plan = areas._jdf.queryExecution().optimizedPlan().toString().split("\n")
-    assert sum("RepartitionByExpression [image_id" in line and "band" in line for line in plan) == 1
-    physical = areas._jdf.queryExecution().executedPlan().toString()
-    assert not any("Exchange" in line and "col#" in line for line in physical.split("\n"))
+    # one shuffle of runs, with their length; the other has one area per image and task
+    plan = areas._jdf.queryExecution().sparkPlan().toString().split("\n")
+    assert sum("REPARTITION_BY_COL" in line for line in plan) == 1
+    physical = areas._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1]
+    assert physical.count("Exchange hashpartitioning") == 2
 
 
 def test_exact_ranks_within_a_hot_group(spark, hot_df):
